@@ -308,3 +308,85 @@ def capital_gen_reversals(ledger: Ledger, threshold: int = M.CAPITAL_THRESHOLD)
     return j.groupBy("a_fund_seg1", "a_org", "a_object", "j_transact_year").agg(
         F.sum("__n").cast("long").alias("postings"), F.sum("__net").cast(SUM).alias("net")
     )
+
+
+# Plain-SQL statements of the views above (DuckDB, over the raw tables), used
+# to test the DataFrame plans.
+_M = """(SELECT rtrim(a_org) AS a_org, rtrim(a_object) AS a_object, rtrim(a_project) AS a_project,
+  rtrim(a_account_type) AS a_account_type, rtrim(a_charcode) AS a_charcode, rtrim(a_fund_seg1) AS a_fund_seg1,
+  gp_curr_year, gp_deflt_year, d_cy_revised_bud, d_ly1_rev_bud, d_ny_rev_bud, d_bud_ny_level5 FROM gl_master)"""
+_D = """(SELECT j_jnl_number, j_jnl_line, rtrim(a_org) AS a_org, rtrim(a_object) AS a_object, j_transact_year,
+  j_transact_period, rtrim(j_jnl_source) AS j_jnl_source, j_debit_amount, j_credit_amount, j_post_dt, j_desc,
+  j_debit_amount - j_credit_amount AS net FROM gl_detail)"""
+_ACTUAL = "(j_jnl_source IS NOT NULL AND j_jnl_source NOT IN ('COE','COM','POE','POM','POL','COL','BUA','BUC'))"
+
+ACCOUNT_BUDGET_FOR_YEAR_SQL = f"""
+SELECT a_org, a_object, a_project, a_fund_seg1, gp_curr_year,
+  CAST(CASE WHEN 2018 - gp_curr_year = 1 THEN d_ny_rev_bud WHEN 2018 - gp_curr_year = 0 THEN d_cy_revised_bud
+            WHEN 2018 - gp_curr_year = -1 THEN d_ly1_rev_bud ELSE 0 END AS DECIMAL(18,2)),
+  CAST(CASE WHEN 2017 - gp_curr_year = 1 THEN d_ny_rev_bud WHEN 2017 - gp_curr_year = 0 THEN d_cy_revised_bud
+            WHEN 2017 - gp_curr_year = -1 THEN d_ly1_rev_bud ELSE 0 END AS DECIMAL(18,2))
+FROM {_M} WHERE a_account_type <> 'B' AND a_charcode NOT IN ('00')"""
+
+PLANNING_BUDGETS_BY_ACCOUNT_SQL = f"""
+SELECT a_org, a_object, a_project, a_fund_seg1, gp_curr_year, gp_deflt_year,
+  CAST(CASE WHEN gp_curr_year <> gp_deflt_year THEN d_bud_ny_level5 WHEN gp_curr_year = gp_deflt_year THEN d_cy_revised_bud ELSE 0 END AS DECIMAL(18,2)),
+  CAST(CASE WHEN gp_curr_year <> gp_deflt_year THEN d_cy_revised_bud WHEN gp_curr_year = gp_deflt_year THEN d_ly1_rev_bud ELSE 0 END AS DECIMAL(18,2))
+FROM {_M} WHERE a_account_type <> 'B' AND a_charcode NOT IN ('00', 'BF', 'FB')"""
+
+ACCOUNTS_WITHOUT_POSTINGS_SQL = f"""
+SELECT * FROM {_M} m WHERE NOT EXISTS (SELECT 1 FROM {_D} d WHERE d.a_org = m.a_org AND d.a_object = m.a_object)"""
+
+ORPHAN_POSTINGS_SQL = f"""
+SELECT * EXCLUDE (net) FROM {_D} d WHERE NOT EXISTS (SELECT 1 FROM {_M} m WHERE d.a_org = m.a_org AND d.a_object = m.a_object)"""
+
+SHARED_ORG_OBJECT_ACCOUNTS_SQL = f"""
+WITH s AS (SELECT a_org, a_object, count(*) AS accounts, list_sort(list(DISTINCT a_project)) AS projects
+           FROM {_M} GROUP BY ALL HAVING count(*) > 1),
+p AS (SELECT a_org, a_object, count(*) AS n FROM {_D} GROUP BY ALL)
+SELECT s.a_org, s.a_object, s.accounts, s.projects, coalesce(p.n, 0)
+FROM s LEFT JOIN p USING (a_org, a_object)"""
+
+CONCAT_KEY_COLLISIONS_SQL = f"""
+WITH a AS (SELECT DISTINCT a_org, a_object FROM {_M}),
+p AS (SELECT a_org, a_object, count(*) AS n FROM {_D} GROUP BY ALL)
+SELECT a.a_org, a.a_object, p.a_org, p.a_object, p.n
+FROM a JOIN p ON a.a_org || a.a_object = p.a_org || p.a_object
+WHERE a.a_org <> p.a_org OR a.a_object <> p.a_object"""
+
+TRIAL_BALANCE_BY_FUND_PERIOD_SQL = f"""
+WITH f AS (SELECT DISTINCT a_org, a_object, a_fund_seg1 FROM {_M})
+SELECT f.a_fund_seg1, d.j_transact_year, d.j_transact_period,
+  CAST(sum(d.j_debit_amount) AS DECIMAL(28,2)), CAST(sum(d.j_credit_amount) AS DECIMAL(28,2)),
+  CAST(sum(d.net) AS DECIMAL(29,2)), count(*)
+FROM {_D} d LEFT JOIN f USING (a_org, a_object) GROUP BY ALL"""
+
+FUND_NET_POSITION_BY_YEAR_SQL = f"""
+SELECT m.a_fund_seg1, d.j_transact_year,
+  CAST(coalesce(sum(d.net) FILTER (WHERE m.a_account_type = 'R'), 0) AS DECIMAL(29,2)) AS r,
+  CAST(coalesce(sum(d.net) FILTER (WHERE m.a_account_type = 'E'), 0) AS DECIMAL(29,2)) AS e,
+  CAST(-coalesce(sum(d.net) FILTER (WHERE m.a_account_type = 'R'), 0) - coalesce(sum(d.net) FILTER (WHERE m.a_account_type = 'E'), 0) AS DECIMAL(30,2))
+FROM {_M} m JOIN {_D} d USING (a_org, a_object)
+WHERE m.a_account_type IN ('R', 'E') AND m.a_charcode NOT IN ('00') AND {_ACTUAL}
+GROUP BY ALL"""
+
+SOURCE_MIX_BY_FUND_SQL = f"""
+WITH j AS (SELECT m.a_fund_seg1, d.* FROM {_D} d LEFT JOIN {_M} m USING (a_org, a_object))
+SELECT a_fund_seg1, j_transact_year,
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source = 'API'), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source = 'CRP'), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source = 'GEN'), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source = 'PAC'), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source = 'PAJ'), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source IN ('POE','POM','POL','COE','COM','COL')), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source IN ('BUA','BUC')), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(net) FILTER (WHERE j_jnl_source IS NULL OR j_jnl_source NOT IN
+       ('API','CRP','GEN','PAC','PAJ','POE','POM','POL','COE','COM','COL','BUA','BUC')), 0) AS DECIMAL(29,2))
+FROM j GROUP BY ALL"""
+
+CAPITAL_GEN_REVERSALS_SQL = f"""
+SELECT m.a_fund_seg1, m.a_org, m.a_object, d.j_transact_year, count(*), CAST(sum(d.net) AS DECIMAL(29,2))
+FROM {_M} m JOIN {_D} d USING (a_org, a_object)
+WHERE m.a_account_type <> 'B' AND m.a_charcode NOT IN ('00') AND CAST(m.a_object AS INTEGER) >= 640000
+  AND d.j_jnl_source = 'GEN'
+GROUP BY ALL"""

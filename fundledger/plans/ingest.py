@@ -199,3 +199,34 @@ def quality_gate(spark: SparkSession, ledger: Ledger, log_path: str) -> DataFram
     if bad:
         raise QualityGateError("gl_master holds repeated (org, object, project) keys; load stopped")
     return result
+
+
+# Plain-SQL statements of the loads above (DuckDB, over the raw tables), used
+# to test the DataFrame plans.
+INGEST_ACCOUNTS_SQL = """
+WITH m AS (
+  SELECT rtrim(a_org) AS a_org, rtrim(a_object) AS a_object, rtrim(a_project) AS a_project,
+    rtrim(a_account_type) AS a_account_type, rtrim(a_charcode) AS a_charcode, rtrim(a_fund_seg1) AS a_fund_seg1,
+    gp_curr_year, gp_deflt_year, d_cy_revised_bud, d_ly1_rev_bud, d_ny_rev_bud, d_bud_ny_level5
+  FROM gl_master),
+k AS (SELECT *, count(*) OVER (PARTITION BY a_org, a_object, a_project) AS n FROM m)
+SELECT * EXCLUDE (n) FROM k
+WHERE regexp_full_match(a_object, '[0-9]{6}') AND a_account_type IN ('R', 'E', 'B') AND n = 1"""
+
+INGEST_POSTINGS_SQL = """
+SELECT j_jnl_number, j_jnl_line, rtrim(a_org), rtrim(a_object), j_transact_year, j_transact_period,
+  rtrim(j_jnl_source), j_debit_amount, j_credit_amount, j_post_dt, j_desc
+FROM gl_detail
+WHERE j_transact_period BETWEEN 1 AND 13 AND j_debit_amount IS NOT NULL AND j_credit_amount IS NOT NULL"""
+
+QUARANTINE_POSTINGS_SQL = """
+SELECT * FROM (
+  SELECT *, CASE WHEN j_transact_period IS NULL THEN 'null_period'
+                 WHEN j_transact_period NOT BETWEEN 1 AND 13 THEN 'bad_period'
+                 WHEN j_debit_amount IS NULL OR j_credit_amount IS NULL THEN 'null_amount' END AS reason
+  FROM gl_detail) WHERE reason IS NOT NULL"""
+
+INGEST_PROJECT_LEDGER_SQL = """
+SELECT rtrim(a_project), rtrim(jl_source_code), jl_transaction_amt, jl_comment, jl_effective_dt,
+  rtrim(jl_gl_obj), rtrim(jl_jnl_ref1)
+FROM pa_transact_detail WHERE jl_transaction_amt IS NOT NULL"""

@@ -190,3 +190,71 @@ def audit_sample_postings(ledger: Ledger, fraction: float = 0.01, seed: int = 42
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in raw.columns])
     u = (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
     return raw.filter(u < F.lit(fraction))
+
+
+# Plain-SQL statements of the analyses above (DuckDB, over the raw tables),
+# used to test the DataFrame plans.
+_P = """(SELECT j_jnl_number, j_jnl_line, rtrim(a_org) AS a_org, rtrim(a_object) AS a_object, j_transact_year,
+  j_transact_period, rtrim(j_jnl_source) AS j_jnl_source, j_debit_amount, j_credit_amount, j_post_dt, j_desc,
+  j_debit_amount - j_credit_amount AS net FROM gl_detail)"""
+_ACTUAL = "(j_jnl_source IS NOT NULL AND j_jnl_source NOT IN ('COE','COM','POE','POM','POL','COL','BUA','BUC'))"
+
+ACCOUNT_YTD_ACTUALS_SQL = f"""
+SELECT a_org, a_object,
+  CAST(sum(CASE WHEN j_transact_year = 2019 AND j_transact_period <= 3 AND {_ACTUAL} THEN net ELSE 0 END) AS DECIMAL(29,2)),
+  CAST(sum(CASE WHEN j_transact_year = 2018 AND j_transact_period <= 3 AND {_ACTUAL} THEN net ELSE 0 END) AS DECIMAL(29,2)),
+  count(*)
+FROM {_P} GROUP BY a_org, a_object"""
+
+ACCOUNT_ACTIVITY_PROFILE_SQL = f"""
+SELECT a_org, a_object, count(*),
+  CAST(min(j_transact_year * 100 + j_transact_period) AS INTEGER),
+  CAST(max(j_transact_year * 100 + j_transact_period) AS INTEGER),
+  coalesce(list_sort(list(DISTINCT j_jnl_source) FILTER (WHERE j_jnl_source IS NOT NULL)), []),
+  max(j_post_dt), CAST(sum(j_debit_amount) AS DECIMAL(28,2))
+FROM {_P} GROUP BY a_org, a_object"""
+
+CUMULATIVE_ACTUALS_BY_PERIOD_SQL = f"""
+WITH p AS (
+  SELECT a_org, a_object, j_transact_year, j_transact_period,
+    CAST(coalesce(sum(CASE WHEN {_ACTUAL} THEN net END), 0) AS DECIMAL(29,2)) AS period_net
+  FROM {_P} WHERE j_transact_period IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(sum(period_net) OVER (PARTITION BY a_org, a_object, j_transact_year ORDER BY j_transact_period) AS DECIMAL(38,2))
+FROM p"""
+
+PERIOD13_ADJUSTMENTS_SQL = f"""
+SELECT a_org, a_object, j_transact_year, j_jnl_source, count(*), CAST(sum(net) AS DECIMAL(29,2)),
+  min(j_post_dt), max(j_post_dt)
+FROM {_P} WHERE j_transact_period = 13 GROUP BY ALL"""
+
+COMMITMENT_BALANCES_BY_ACCOUNT_SQL = f"""
+SELECT a_org, a_object, j_transact_year,
+  CAST(coalesce(sum(CASE WHEN j_jnl_source IN ('POE','POM','POL') THEN net END), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(CASE WHEN j_jnl_source IN ('COE','COM','COL') THEN net END), 0) AS DECIMAL(29,2)),
+  CAST(coalesce(sum(CASE WHEN j_jnl_source IN ('BUA','BUC') THEN net END), 0) AS DECIMAL(29,2))
+FROM {_P} WHERE j_jnl_source IN ('POE','POM','POL','COE','COM','COL','BUA','BUC') GROUP BY ALL"""
+
+LATE_POSTINGS_BY_PERIOD_SQL = """
+WITH d AS (
+  SELECT *, j_debit_amount - j_credit_amount AS net,
+    date_diff('day', last_day(make_date(j_transact_year, CASE WHEN j_transact_period = 13 THEN 12 ELSE j_transact_period END, 1)),
+              CAST(j_post_dt AS DATE)) AS delay
+  FROM gl_detail WHERE j_transact_period IS NOT NULL)
+SELECT j_transact_year, j_transact_period, count(*), count(*) FILTER (WHERE delay > 30),
+  CAST(coalesce(sum(net) FILTER (WHERE delay > 30), 0) AS DECIMAL(29,2)), CAST(max(delay) AS INTEGER)
+FROM d GROUP BY ALL"""
+
+DUPLICATE_POSTINGS_SQL = """
+SELECT *, count(*) AS copies FROM gl_detail GROUP BY ALL HAVING count(*) > 1"""
+
+UNBALANCED_JOURNAL_ENTRIES_SQL = """
+WITH l AS (
+  SELECT j_jnl_number, j_jnl_line, v.d AS d, v.c AS c FROM (
+    SELECT j_jnl_number, j_jnl_line, arg_max({'d': j_debit_amount, 'c': j_credit_amount}, j_post_dt) AS v
+    FROM gl_detail GROUP BY ALL)),
+e AS (
+  SELECT j_jnl_number, count(*) AS line_count, CAST(sum(coalesce(d, 0)) AS DECIMAL(28,2)) AS td,
+    CAST(sum(coalesce(c, 0)) AS DECIMAL(28,2)) AS tc, count(*) FILTER (WHERE d IS NULL OR c IS NULL) AS null_sides
+  FROM l GROUP BY ALL)
+SELECT j_jnl_number, line_count, td, tc, CAST(td - tc AS DECIMAL(29,2)), null_sides
+FROM e WHERE td - tc <> 0 OR null_sides > 0"""
