@@ -324,3 +324,86 @@ def ledger_quality_report(spark: SparkSession, source: str) -> DataFrame:
     log = job_folder(spark, "ledger_quality_log")
     counts.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(log)
     return spark.read.parquet(log).drop("run_at")
+
+
+# ------------------------------------------------------- upserts and streams
+
+
+def merge_posting_versions(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans.versions import merge_posting_versions as merge
+
+    return merge(spark, read_ledger(spark, source).gl_detail, job_folder(spark, "merge_posting_versions"))
+
+
+def _stream(spark: SparkSession, source: str, table: str) -> DataFrame:
+    from fundledger.sources.ledger import stream_table
+
+    return stream_table(spark, source, table, files_per_batch=1)
+
+
+def _folders(spark: SparkSession, name: str):
+    from fundledger.streaming.feeds import StreamFolders
+
+    return StreamFolders(job_folder(spark, name))
+
+
+def stream_account_period_totals(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.account_period_totals(_stream(spark, source, "gl_detail"), _folders(spark, "stream_account_period_totals"))
+
+
+def stream_posting_upserts(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.posting_upserts(_stream(spark, source, "gl_detail"), _folders(spark, "stream_posting_upserts"))
+
+
+def stream_dedupe_postings(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.dedupe_postings(_stream(spark, source, "gl_detail"), _folders(spark, "stream_dedupe_postings"))
+
+
+def stream_late_posting_split(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.late_posting_split(_stream(spark, source, "gl_detail"), _folders(spark, "stream_late_posting_split"))
+
+
+def stream_fund_ytd_actuals(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    accounts = read_ledger(spark, source).accounts
+    return feeds.fund_ytd_actuals(_stream(spark, source, "gl_detail"), accounts, _folders(spark, "stream_fund_ytd_actuals"))
+
+
+def stream_project_running_totals(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.project_running_totals(
+        _stream(spark, source, "pa_transact_detail"), _folders(spark, "stream_project_running_totals")
+    )
+
+
+def stream_vendor_monthly_spend(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    return feeds.vendor_monthly_spend(
+        _stream(spark, source, "pa_transact_detail"), _folders(spark, "stream_vendor_monthly_spend")
+    )
+
+
+def stream_budget_overrun_alerts(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.streaming import feeds
+
+    accounts = read_ledger(spark, source).accounts
+    return feeds.budget_overrun_alerts(
+        _stream(spark, source, "gl_detail"), accounts, _folders(spark, "stream_budget_overrun_alerts")
+    )
+
+
+def incremental_category_refresh(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans.incremental import incremental_category_refresh as refresh
+
+    return refresh(spark, read_ledger(spark, source), job_folder(spark, "incremental_category_refresh"))

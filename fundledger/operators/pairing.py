@@ -108,10 +108,26 @@ def replicate_hot_accounts(accounts: DataFrame, hot: DataFrame, keys: Sequence[s
     return tagged.withColumn(_BUCKET, F.coalesce(F.col(_BUCKET), F.lit(0).cast("long")))
 
 
+def collect_hot_years(
+    sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK, keys: Sequence[str] = PAIR_KEYS
+) -> DataFrame | None:
+    """The hot (key, year) table as a small driver-built frame, or None if no key is hot.
+
+    Its size is bounded by the years times total rows / ``rows_per_task``, so
+    taking it to the driver is safe; planning with it lets a ledger without
+    hot keys skip the bucket machinery altogether.
+    """
+    hot = hot_years(sizes, rows_per_task, keys)
+    rows = hot.collect()
+    if not rows:
+        return None
+    return sizes.sparkSession.createDataFrame(rows, hot.schema)
+
+
 def pair_postings(
     accounts: DataFrame,
     postings: DataFrame,
-    sizes: DataFrame,
+    hot: DataFrame,
     rows_per_task: int = ROWS_PER_TASK,
     keys: Sequence[str] = PAIR_KEYS,
 ) -> DataFrame:
@@ -122,7 +138,6 @@ def pair_postings(
     needs no second shuffle.
     """
     keys = list(keys)
-    hot = hot_years(sizes, rows_per_task, keys)
     return with_buckets(postings, hot, keys).join(replicate_hot_accounts(accounts, hot, keys), keys + [_BUCKET], "inner")
 
 
@@ -134,7 +149,7 @@ def unposted_accounts(accounts: DataFrame, sizes: DataFrame, keys: Sequence[str]
 
 def bucket_offsets(
     postings: DataFrame,
-    sizes: DataFrame,
+    hot: DataFrame,
     rows_per_task: int = ROWS_PER_TASK,
     keys: Sequence[str] = PAIR_KEYS,
 ) -> DataFrame:
@@ -145,7 +160,6 @@ def bucket_offsets(
     into several ranges need a counting pass over their postings.
     """
     keys = list(keys)
-    hot = hot_years(sizes, rows_per_task, keys)
     single = hot.filter(F.col("__ranges") == 1).select(
         *keys, YEAR, F.when(F.col(YEAR).isNull(), F.lit(0).cast("long")).otherwise(
             F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT)
@@ -171,7 +185,7 @@ def bucket_offsets(
 
 def number_account_rows(
     paired: DataFrame,
-    offsets: DataFrame,
+    offsets: DataFrame | None,
     account_keys: Sequence[str],
     keys: Sequence[str] = PAIR_KEYS,
 ) -> DataFrame:
@@ -191,6 +205,8 @@ def number_account_rows(
     w_year = Window.partitionBy(*part, YEAR)
     df = paired.withColumn("__r2", F.row_number().over(w_account))
     df = df.withColumn("__r1", F.col("__r2") - F.min("__r2").over(w_year) + 1)
+    if offsets is None:
+        return df.withColumn("row2", F.col("__r2").cast("long")).withColumn("row1", F.col("__r1").cast("long"))
     df = df.join(F.broadcast(offsets), keys + [_BUCKET], "left")
     return df.withColumn("row2", (F.col("__r2") + F.coalesce(F.col("__off_all"), F.lit(0))).cast("long")).withColumn(
         "row1", (F.col("__r1") + F.coalesce(F.col("__off_year"), F.lit(0))).cast("long")

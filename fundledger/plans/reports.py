@@ -24,6 +24,7 @@ from fundledger.operators.pairing import (
     POSTING_ORDER,
     ROWS_PER_TASK,
     bucket_offsets,
+    collect_hot_years,
     distinct_where_shared,
     key_sizes,
     number_account_rows,
@@ -167,11 +168,21 @@ def report_postings(ledger: Ledger) -> DataFrame:
 
 
 def _numbered_rows(accounts: DataFrame, postings: DataFrame, rows_per_task: int) -> DataFrame:
-    """Accounts paired with postings and numbered, plus unposted accounts as row 1."""
+    """Accounts paired with postings and numbered, plus unposted accounts as row 1.
+
+    The hot keys are found first; their list is small (at most the years
+    times total rows / ``rows_per_task``) and is taken to the driver.  With no
+    hot key the plan is one join and one window per account; otherwise hot
+    keys are split into buckets.
+    """
     sizes = key_sizes(postings)
-    paired = pair_postings(accounts, postings, sizes, rows_per_task)
-    offsets = bucket_offsets(postings, sizes, rows_per_task)
-    numbered = number_account_rows(paired, offsets, ACCOUNT_KEYS)
+    hot = collect_hot_years(sizes, rows_per_task)
+    if hot is None:
+        paired = postings.join(accounts, list(PAIR_KEYS), "inner").withColumn("__bucket", F.lit(0).cast("long"))
+        numbered = number_account_rows(paired, None, ACCOUNT_KEYS)
+    else:
+        paired = pair_postings(accounts, postings, hot, rows_per_task)
+        numbered = number_account_rows(paired, bucket_offsets(postings, hot, rows_per_task), ACCOUNT_KEYS)
     lonely = unposted_accounts(accounts, sizes).withColumns(
         {"row1": F.lit(1).cast("long"), "row2": F.lit(1).cast("long")}
     )
@@ -294,20 +305,26 @@ def planning_account_totals(
     return _account_totals(accounts, per_key, {"cy_net_amount": "__cy", "ly_net_amount": "__ly"}, ("cy_budget3", "ly_budget2"))
 
 
-def quarterly_account_totals(
-    accounts: DataFrame, postings: DataFrame, year: int, period: int, threshold: int
-) -> DataFrame:
-    """Per account, the totals of its quarterly report rows (unshared keys only)."""
+def quarterly_key_totals(postings: DataFrame, year: int, period: int, threshold: int) -> DataFrame:
+    """Postings totalled per (org, object) into the quarterly report's measures.
+
+    Sums of these partial totals (for example over monthly batches) give the
+    same totals, NULL rules included.
+    """
     net = M.net_amount()
     # The object of a key is the account's object; a key no account has is
     # dropped by the join, so a non-numeric posting object cannot fail here.
     eligible = M.capital_eligible(F.col("a_object").try_cast("int"), F.lit(True), threshold)
-    per_key = postings.groupBy(*PAIR_KEYS).agg(
+    return postings.groupBy(*PAIR_KEYS).agg(
         F.count(F.lit(1)).alias("__rows"),
         _sum(M.capital_adjusted_actual(year, period, eligible, net)).alias("__cy"),
         _sum(M.capital_adjusted_actual(year - 1, period, eligible, net)).alias("__ly"),
         _sum(M.prior_full_year_actual(year, eligible, net)).alias("__ly_ye"),
     )
+
+
+def quarterly_totals_from_keys(accounts: DataFrame, per_key: DataFrame) -> DataFrame:
+    """Per-account quarterly totals from per-key partial totals (unshared keys only)."""
     totals = _account_totals(
         accounts,
         per_key,
@@ -321,6 +338,13 @@ def quarterly_account_totals(
     )
 
 
+def quarterly_account_totals(
+    accounts: DataFrame, postings: DataFrame, year: int, period: int, threshold: int
+) -> DataFrame:
+    """Per account, the totals of its quarterly report rows (unshared keys only)."""
+    return quarterly_totals_from_keys(accounts, quarterly_key_totals(postings, year, period, threshold))
+
+
 def _account_totals(accounts: DataFrame, per_key: DataFrame, measures: dict, budget_names) -> DataFrame:
     joined = accounts.join(per_key, list(PAIR_KEYS), "left")
     rows = F.coalesce(F.col("__rows"), F.lit(1))

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 KEY_BUCKET = "key_bucket"
 
@@ -56,7 +57,7 @@ def upsert_by_key(
     path: str,
     keys: Sequence[str],
     order: Sequence[Column] = (),
-    buckets: int = 64,
+    buckets: int = 16,
     staging_root: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path``: one row per key survives.
@@ -72,10 +73,12 @@ def upsert_by_key(
     schema = updates.schema
     new = updates.withColumn(KEY_BUCKET, key_bucket(keys, buckets)).withColumn("__new", F.lit(1))
     touched = new.select(KEY_BUCKET).distinct()
-    stored = read_or_empty(spark, path, schema.add(KEY_BUCKET, "int"))
+    stored = read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())]))
     stored = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi").withColumn("__new", F.lit(0))
-    both = stored.unionByName(new)
-    w = Window.partitionBy(*keys).orderBy(*order, F.col("__new").desc())
+    # One task per bucket: the window needs no second shuffle and each bucket
+    # is written as one file.
+    both = stored.unionByName(new).repartition(KEY_BUCKET)
+    w = Window.partitionBy(KEY_BUCKET, *keys).orderBy(*order, F.col("__new").desc())
     merged = both.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank", "__new")
     staging = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     replace_table(merged, staging, [KEY_BUCKET])
