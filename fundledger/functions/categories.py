@@ -5,7 +5,9 @@ and label it assigns.  Rules are tried in order and the first match wins; an
 account that no rule matches gets NULL code and label.  A rule that tests a
 NULL field does not match, so later rules may still catch the account.
 
-Two rule sets ship with the library:
+Conditions are SQL predicates over five placeholders - ``{obj}``, ``{type}``,
+``{charcode}``, ``{fund}`` and ``{project}`` - which a rule set binds to typed
+expressions.  Two rule sets ship with the library:
 
 * ``MONTHLY_RULES`` - the broad categories of the department planning report,
   comparing all codes as text;
@@ -14,48 +16,41 @@ Two rule sets ship with the library:
   as text.
 
 Users with another chart of accounts pass their own list to :func:`classify`.
+The whole list becomes one ``CASE`` expression, built in a single call and
+evaluated inside whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundledger.functions.codes import code_as_int, project_as_int
-from fundledger.schemas import CATEGORY_CODE
-
 
 @dataclass(frozen=True)
 class Codes:
-    """The account codes a rule may test, already typed for comparison."""
+    """SQL expressions for the codes a rule may test, typed for comparison."""
 
-    obj: Column
-    type: Column
-    charcode: Column
-    fund: Column
-    project: Column
+    obj: str
+    type: str
+    charcode: str
+    fund: str
+    project: str
 
 
 @dataclass(frozen=True)
 class Rule:
     code: str
     label: str
-    when: Callable[[Codes], Column]
+    when: str
 
 
 def text_codes() -> Codes:
     """All codes as text (the planning report's comparisons)."""
-    return Codes(
-        obj=F.col("a_object"),
-        type=F.col("a_account_type"),
-        charcode=F.col("a_charcode"),
-        fund=F.col("a_fund_seg1"),
-        project=F.col("a_project"),
-    )
+    return Codes("a_object", "a_account_type", "a_charcode", "a_fund_seg1", "a_project")
 
 
 def numeric_codes() -> Codes:
@@ -66,126 +61,122 @@ def numeric_codes() -> Codes:
     project rule.
     """
     return Codes(
-        obj=code_as_int(F.col("a_object")),
-        type=F.col("a_account_type"),
-        charcode=F.col("a_charcode"),
-        fund=code_as_int(F.col("a_fund_seg1")),
-        project=project_as_int(F.col("a_project")),
+        obj="CAST(a_object AS INT)",
+        type="a_account_type",
+        charcode="a_charcode",
+        fund="CAST(a_fund_seg1 AS INT)",
+        project="CASE WHEN rtrim(a_project) = '' THEN 0 ELSE try_cast(a_project AS INT) END",
     )
 
 
-def _range(lo, hi):
-    return lambda c: c.obj.between(lo, hi)
-
-
 # Planning (monthly) categories: object, type and character code compared as
 # text; code, label and condition in the report's order.
 MONTHLY_RULES: tuple[Rule, ...] = (
-    Rule("31.1", "Property Tax", lambda c: c.obj.between("311100", "311104") & (c.type == "R")),
-    Rule("31.2", "Sales Taxes", lambda c: c.obj.between("313110", "313710") & (c.type == "R")),
-    Rule("31.61", "Business and Occupation Tax", lambda c: (c.obj == "316100") & (c.type == "R")),
-    Rule("31.64", "Solid Waste Utility Tax", lambda c: c.obj.between("316401", "316470") & (c.type == "R")),
-    Rule("31.68", "Gambling Taxes", lambda c: c.obj.between("316800", "316840") & (c.type == "R")),
-    Rule("31.9", "Parking Tax", lambda c: c.obj.between("317200", "318120") & (c.type == "R")),
-    Rule("31.8", "Real Estate Excise Taxes", lambda c: c.obj.between("318340", "318350") & (c.type == "R")),
-    Rule("32", "Licenses and Permits", lambda c: c.charcode == "32"),
-    Rule("33", "Intergovernmental Revenue", lambda c: c.charcode == "33"),
-    Rule("34", "Charges for Goods and Services", lambda c: c.charcode == "34"),
-    Rule("36", "Miscellaneous Revenue", lambda c: c.charcode.between("35", "39") & (c.obj != "397000")),
-    Rule("397", "Transfers In", lambda c: c.obj == "397000"),
-    Rule("10", "Salaries and Benefits", lambda c: c.charcode.between("10", "20")),
-    Rule("30", "Supplies", lambda c: c.charcode == "30"),
-    Rule("41", "Professional Services", lambda c: c.obj.between("410000", "419999")),
-    Rule("40", "Other Services", lambda c: (c.obj > "420000") & (c.charcode == "40")),
-    Rule("50", "Intergovernmental Services", lambda c: (c.charcode == "50") & (c.obj != "590000")),
-    Rule("60", "Capital Outlay", lambda c: c.charcode == "60"),
-    Rule("70", "Debt Services", lambda c: c.charcode.between("70", "80")),
-    Rule("90", "Other Financing Uses", lambda c: (c.charcode == "90") & (c.obj != "597000")),
-    Rule("597", "Transfers Out", lambda c: c.obj.isin("590000", "597000")),
+    Rule("31.1", "Property Tax", "{obj} BETWEEN '311100' AND '311104' AND {type} = 'R'"),
+    Rule("31.2", "Sales Taxes", "{obj} BETWEEN '313110' AND '313710' AND {type} = 'R'"),
+    Rule("31.61", "Business and Occupation Tax", "{obj} = '316100' AND {type} = 'R'"),
+    Rule("31.64", "Solid Waste Utility Tax", "{obj} BETWEEN '316401' AND '316470' AND {type} = 'R'"),
+    Rule("31.68", "Gambling Taxes", "{obj} BETWEEN '316800' AND '316840' AND {type} = 'R'"),
+    Rule("31.9", "Parking Tax", "{obj} BETWEEN '317200' AND '318120' AND {type} = 'R'"),
+    Rule("31.8", "Real Estate Excise Taxes", "{obj} BETWEEN '318340' AND '318350' AND {type} = 'R'"),
+    Rule("32", "Licenses and Permits", "{charcode} = '32'"),
+    Rule("33", "Intergovernmental Revenue", "{charcode} = '33'"),
+    Rule("34", "Charges for Goods and Services", "{charcode} = '34'"),
+    Rule("36", "Miscellaneous Revenue", "{charcode} BETWEEN '35' AND '39' AND {obj} <> '397000'"),
+    Rule("397", "Transfers In", "{obj} = '397000'"),
+    Rule("10", "Salaries and Benefits", "{charcode} BETWEEN '10' AND '20'"),
+    Rule("30", "Supplies", "{charcode} = '30'"),
+    Rule("41", "Professional Services", "{obj} BETWEEN '410000' AND '419999'"),
+    Rule("40", "Other Services", "{obj} > '420000' AND {charcode} = '40'"),
+    Rule("50", "Intergovernmental Services", "{charcode} = '50' AND {obj} <> '590000'"),
+    Rule("60", "Capital Outlay", "{charcode} = '60'"),
+    Rule("70", "Debt Services", "{charcode} BETWEEN '70' AND '80'"),
+    Rule("90", "Other Financing Uses", "{charcode} = '90' AND {obj} <> '597000'"),
+    Rule("597", "Transfers Out", "{obj} IN ('590000', '597000')"),
 )
 
 # Quarterly categories: object, fund and project compared as integers, type and
 # character code as text; code, label and condition in the report's order.
 QUARTERLY_RULES: tuple[Rule, ...] = (
-    Rule("311", "Property Tax", lambda c: c.obj.between(311100, 311104) & (c.type == "R")),
-    Rule("313", "Sales Tax", lambda c: c.obj.between(313110, 313710) & (c.type == "R")),
-    Rule("316.1", "Business and Occupation Tax", lambda c: (c.obj == 316100) & (c.type == "R")),
-    Rule("316.41", "Utility Tax", lambda c: c.obj.between(316401, 316470) & (c.type == "R") & (c.fund == 1)),
-    Rule("316.42", "Solid Waste Utility Tax", lambda c: c.obj.between(316401, 316470) & (c.type == "R") & (c.fund == 101)),
-    Rule("316.8", "Other Taxes", lambda c: c.obj.between(316800, 318110) & (c.type == "R") & (c.fund == 1)),
-    Rule("317", "TBD Vehicle Fee", lambda c: c.obj == 317600),
-    Rule("318.1", "Parking Tax", lambda c: c.obj == 318120),
-    Rule("318.3", "Real Estate Excise Tax", lambda c: c.obj.between(318340, 318350) & (c.type == "R")),
-    Rule("321", "Miscellaneous Licenses and Receipts", lambda c: c.obj.isin(321700, 321991, 322300)),
-    Rule("321.91", "Franchise Fees", _range(321910, 321912)),
-    Rule("321.99", "Business Licenses", lambda c: c.obj == 321990),
-    Rule("322.1", "Permits - Building Related", _range(322101, 322104)),
-    Rule("322.2", "Permits - Electrical", lambda c: c.obj == 322106),
-    Rule("322.4", "Permits - Right of Way", lambda c: c.obj == 322400),
-    Rule("333", "Federal Grants", _range(331000, 333999)),
-    Rule("334", "State Grants", _range(334000, 334999)),
-    Rule("336.1", "State Shared Revenues", lambda c: (c.obj == 336060) & c.project.between(21, 93)),
-    Rule("336.2", "Liquor Tax and Profits", lambda c: (c.obj == 336060) & c.project.between(94, 95)),
-    Rule("337", "Intergovernmental Revenues", lambda c: c.obj.between(337100, 337220) & (c.obj != 337110)),
-    Rule("337.1", "Seattle City Light Franchise Fee", lambda c: c.obj == 337110),
-    Rule("341", "Government and Public Safety Fees", _range(341000, 342999)),
-    Rule("343", "Storm Drainage Fees and Charges", _range(343000, 343999)),
-    Rule("345.1", "Planning and Development Fees", lambda c: c.obj.isin(345830, 345892, 345893, 345894)),
-    Rule("345.2", "Building Plan Review Fees", lambda c: c.obj.isin(345810, 345831, 345832, 345833, 345834)),
-    Rule("345.8", "Mitigation Fees", lambda c: c.obj.isin(345811, 345820, 345850, 345851)),
-    Rule("347", "Recreation Fees", _range(347000, 347999)),
-    Rule("35", "Fines and Penalties", lambda c: c.charcode == "35"),
-    Rule("361", "Investment Income", lambda c: c.obj.between(361000, 361410) & ~c.obj.isin(361402, 361403)),
-    Rule("362", "Rental Income", _range(362000, 362999)),
-    Rule("363", "Miscellaneous Revenue", lambda c: c.obj.between(367000, 393100) & ~c.obj.isin(361402, 361403, 368100, 368102)),
-    Rule("368", "Special Assessment LID Revenue", lambda c: c.obj.isin(361402, 361403, 368100, 368102)),
-    Rule("395.1", "Sale of Capital Assets", lambda c: c.obj == 395100),
-    Rule("395.2", "Compensation for Loss of Assets", lambda c: c.obj == 395200),
-    Rule("397", "Transfers In", lambda c: c.obj.isin(344100, 348000, 397000)),
-    Rule("395.2", "Insurance Recoveries", lambda c: c.obj == 398000),
-    Rule("10", "Salaries and Wages", _range(110000, 120000)),
-    Rule("20", "Personnel Benefits", _range(210000, 299999)),
-    Rule("30", "Supplies", lambda c: c.obj.between(300000, 399999) & (c.type == "E")),
-    Rule("41", "Professional Services", _range(410000, 419999)),
-    Rule("42", "Telephone/Internet", _range(420000, 429999)),
-    Rule("43", "Travel", _range(430000, 439999)),
-    Rule("44", "Taxes and Assessments", lambda c: c.obj == 440000),
-    Rule("45", "Operating Rents and Leases", lambda c: c.obj == 450000),
-    Rule("46", "Insurance", lambda c: c.obj == 460000),
-    Rule("47", "Utilities", lambda c: c.obj == 470000),
-    Rule("48", "Repairs and Maintenance", _range(480000, 489999)),
-    Rule("49", "Admissions and Trips", lambda c: c.obj == 494900),
-    Rule("49.1", "Memberships and Dues", lambda c: c.obj == 494910),
-    Rule("49.2", "Printing/Binding/Copying", lambda c: c.obj == 494920),
-    Rule("49.3", "Registration and Training", lambda c: c.obj == 494930),
-    Rule("49.4", "Subscriptions and Publications", lambda c: c.obj == 494940),
-    Rule("49.5", "Miscellaneous Services", lambda c: c.obj.isin(494010, 494020, 494030, 494950, 494960, 494970, 494980, 494990, 494995)),
-    Rule("50", "Intergovernmental Services", lambda c: c.obj.between(500000, 589999) & ~c.obj.isin(510100, 510300, 510350)),
-    Rule("50.1", "Police Services", lambda c: c.obj == 510100),
-    Rule("50.2", "Jail Services", lambda c: c.obj == 510300),
-    Rule("50.3", "Municipal Court Services", lambda c: c.obj == 510350),
-    Rule("60", "Capital Outlay", _range(600000, 699999)),
-    Rule("70", "Debt Service Principal", _range(700000, 799999)),
-    Rule("80", "Debt Service Interest", _range(800000, 899999)),
-    Rule("90", "Transfers Out", lambda c: c.obj.isin(590000, 597000)),
+    Rule("311", "Property Tax", "{obj} BETWEEN 311100 AND 311104 AND {type} = 'R'"),
+    Rule("313", "Sales Tax", "{obj} BETWEEN 313110 AND 313710 AND {type} = 'R'"),
+    Rule("316.1", "Business and Occupation Tax", "{obj} = 316100 AND {type} = 'R'"),
+    Rule("316.41", "Utility Tax", "{obj} BETWEEN 316401 AND 316470 AND {type} = 'R' AND {fund} = 1"),
+    Rule("316.42", "Solid Waste Utility Tax", "{obj} BETWEEN 316401 AND 316470 AND {type} = 'R' AND {fund} = 101"),
+    Rule("316.8", "Other Taxes", "{obj} BETWEEN 316800 AND 318110 AND {type} = 'R' AND {fund} = 1"),
+    Rule("317", "TBD Vehicle Fee", "{obj} = 317600"),
+    Rule("318.1", "Parking Tax", "{obj} = 318120"),
+    Rule("318.3", "Real Estate Excise Tax", "{obj} BETWEEN 318340 AND 318350 AND {type} = 'R'"),
+    Rule("321", "Miscellaneous Licenses and Receipts", "{obj} IN (321700, 321991, 322300)"),
+    Rule("321.91", "Franchise Fees", "{obj} BETWEEN 321910 AND 321912"),
+    Rule("321.99", "Business Licenses", "{obj} = 321990"),
+    Rule("322.1", "Permits - Building Related", "{obj} BETWEEN 322101 AND 322104"),
+    Rule("322.2", "Permits - Electrical", "{obj} = 322106"),
+    Rule("322.4", "Permits - Right of Way", "{obj} = 322400"),
+    Rule("333", "Federal Grants", "{obj} BETWEEN 331000 AND 333999"),
+    Rule("334", "State Grants", "{obj} BETWEEN 334000 AND 334999"),
+    Rule("336.1", "State Shared Revenues", "{obj} = 336060 AND {project} BETWEEN 21 AND 93"),
+    Rule("336.2", "Liquor Tax and Profits", "{obj} = 336060 AND {project} BETWEEN 94 AND 95"),
+    Rule("337", "Intergovernmental Revenues", "{obj} BETWEEN 337100 AND 337220 AND {obj} <> 337110"),
+    Rule("337.1", "Seattle City Light Franchise Fee", "{obj} = 337110"),
+    Rule("341", "Government and Public Safety Fees", "{obj} BETWEEN 341000 AND 342999"),
+    Rule("343", "Storm Drainage Fees and Charges", "{obj} BETWEEN 343000 AND 343999"),
+    Rule("345.1", "Planning and Development Fees", "{obj} IN (345830, 345892, 345893, 345894)"),
+    Rule("345.2", "Building Plan Review Fees", "{obj} IN (345810, 345831, 345832, 345833, 345834)"),
+    Rule("345.8", "Mitigation Fees", "{obj} IN (345811, 345820, 345850, 345851)"),
+    Rule("347", "Recreation Fees", "{obj} BETWEEN 347000 AND 347999"),
+    Rule("35", "Fines and Penalties", "{charcode} = '35'"),
+    Rule("361", "Investment Income", "{obj} BETWEEN 361000 AND 361410 AND {obj} NOT IN (361402, 361403)"),
+    Rule("362", "Rental Income", "{obj} BETWEEN 362000 AND 362999"),
+    Rule("363", "Miscellaneous Revenue", "{obj} BETWEEN 367000 AND 393100 AND {obj} NOT IN (361402, 361403, 368100, 368102)"),
+    Rule("368", "Special Assessment LID Revenue", "{obj} IN (361402, 361403, 368100, 368102)"),
+    Rule("395.1", "Sale of Capital Assets", "{obj} = 395100"),
+    Rule("395.2", "Compensation for Loss of Assets", "{obj} = 395200"),
+    Rule("397", "Transfers In", "{obj} IN (344100, 348000, 397000)"),
+    Rule("395.2", "Insurance Recoveries", "{obj} = 398000"),
+    Rule("10", "Salaries and Wages", "{obj} BETWEEN 110000 AND 120000"),
+    Rule("20", "Personnel Benefits", "{obj} BETWEEN 210000 AND 299999"),
+    Rule("30", "Supplies", "{obj} BETWEEN 300000 AND 399999 AND {type} = 'E'"),
+    Rule("41", "Professional Services", "{obj} BETWEEN 410000 AND 419999"),
+    Rule("42", "Telephone/Internet", "{obj} BETWEEN 420000 AND 429999"),
+    Rule("43", "Travel", "{obj} BETWEEN 430000 AND 439999"),
+    Rule("44", "Taxes and Assessments", "{obj} = 440000"),
+    Rule("45", "Operating Rents and Leases", "{obj} = 450000"),
+    Rule("46", "Insurance", "{obj} = 460000"),
+    Rule("47", "Utilities", "{obj} = 470000"),
+    Rule("48", "Repairs and Maintenance", "{obj} BETWEEN 480000 AND 489999"),
+    Rule("49", "Admissions and Trips", "{obj} = 494900"),
+    Rule("49.1", "Memberships and Dues", "{obj} = 494910"),
+    Rule("49.2", "Printing/Binding/Copying", "{obj} = 494920"),
+    Rule("49.3", "Registration and Training", "{obj} = 494930"),
+    Rule("49.4", "Subscriptions and Publications", "{obj} = 494940"),
+    Rule("49.5", "Miscellaneous Services", "{obj} IN (494010, 494020, 494030, 494950, 494960, 494970, 494980, 494990, 494995)"),
+    Rule("50", "Intergovernmental Services", "{obj} BETWEEN 500000 AND 589999 AND {obj} NOT IN (510100, 510300, 510350)"),
+    Rule("50.1", "Police Services", "{obj} = 510100"),
+    Rule("50.2", "Jail Services", "{obj} = 510300"),
+    Rule("50.3", "Municipal Court Services", "{obj} = 510350"),
+    Rule("60", "Capital Outlay", "{obj} BETWEEN 600000 AND 699999"),
+    Rule("70", "Debt Service Principal", "{obj} BETWEEN 700000 AND 799999"),
+    Rule("80", "Debt Service Interest", "{obj} BETWEEN 800000 AND 899999"),
+    Rule("90", "Transfers Out", "{obj} IN (590000, 597000)"),
 )
 
 
-def category_column(rules: Sequence[Rule], codes: Codes) -> Column:
-    """One struct-valued CASE: the first matching rule's (code, label), else NULL.
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
 
-    A single expression keeps the whole rule list inside whole-stage codegen
-    and evaluates each condition at most once per account.
-    """
-    expr = None
+
+def category_sql(rules: Sequence[Rule], columns: dict[str, str]) -> str:
+    """One struct-valued CASE: the first matching rule's (code, label), else NULL."""
+    arms = []
     for rule in rules:
-        value = F.struct(
-            F.lit(Decimal(rule.code)).cast(CATEGORY_CODE).alias("code"),
-            F.lit(rule.label).alias("label"),
+        cond = rule.when.format(**columns)
+        code = Decimal(rule.code)
+        arms.append(
+            f"WHEN coalesce(({cond}), false) THEN named_struct('code', CAST({code} AS DECIMAL(5,2)), "
+            f"'label', {_sql_text(rule.label)})"
         )
-        cond = F.coalesce(rule.when(codes), F.lit(False))
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
+    return "CASE " + " ".join(arms) + " END"
 
 
 def classify(
@@ -195,13 +186,20 @@ def classify(
     code_name: str,
     label_name: str,
 ) -> DataFrame:
-    """Add the category code and label columns to an accounts DataFrame."""
+    """Add the category code and label columns to an accounts DataFrame.
+
+    Each typed code is computed once into a helper column, so the rules
+    compare plain values instead of converting a code once per rule.
+    """
+    helpers = {f"__c_{name}": F.expr(getattr(codes, name)) for name in ("obj", "type", "charcode", "fund", "project")}
+    columns = {name: f"`__c_{name}`" for name in ("obj", "type", "charcode", "fund", "project")}
     tmp = "__category"
     return (
-        accounts.withColumn(tmp, category_column(rules, codes))
+        accounts.withColumns(helpers)
+        .withColumn(tmp, F.expr(category_sql(rules, columns)))
         .withColumn(code_name, F.col(f"{tmp}.code"))
         .withColumn(label_name, F.col(f"{tmp}.label"))
-        .drop(tmp)
+        .drop(tmp, *helpers)
     )
 
 
