@@ -45,7 +45,7 @@ def financial_planning_report(spark: SparkSession, source: str) -> DataFrame:
 
 def quarterly_report(spark: SparkSession, source: str) -> DataFrame:
     report = R.quarterly_report(read_ledger(spark, source), ordered=False)
-    return written(spark, "quarterly_report", report).orderBy("a_object")
+    return R.order_by_object(written(spark, "quarterly_report", report))
 
 
 def project_detail_report(spark: SparkSession, source: str) -> DataFrame:
@@ -407,3 +407,24 @@ def incremental_category_refresh(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.plans.incremental import incremental_category_refresh as refresh
 
     return refresh(spark, read_ledger(spark, source), job_folder(spark, "incremental_category_refresh"))
+
+
+# -------------------------------------------------------------- oversight
+
+
+def budget_entries_vs_master(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import oversight
+
+    return oversight.budget_entries_vs_master(read_ledger(spark, source))
+
+
+def posting_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import oversight
+
+    return oversight.posting_anomaly_scores(read_ledger(spark, source))
+
+
+def year_end_forecast_by_category(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import oversight
+
+    return oversight.year_end_forecast_by_category(read_ledger(spark, source))

@@ -277,7 +277,16 @@ def quarterly_report(
     accounts = with_shared_flag(quarterly_accounts(ledger.accounts, year, fund))
     rows = quarterly_rows(accounts, report_postings(ledger), year, period, threshold, rows_per_task)
     out = distinct_where_shared(rows, "__shared").select(*QUARTERLY_COLUMNS)
-    return out.orderBy("a_object") if ordered else out
+    return order_by_object(out) if ordered else out
+
+
+def order_by_object(rows: DataFrame) -> DataFrame:
+    """Rows in object order.
+
+    Cost center and row numbers break ties so that range partitioning can
+    split an object holding a large share of the rows over many tasks.
+    """
+    return rows.orderBy("a_object", "a_org", "row2", "row1")
 
 
 # ------------------------------------------------------- account-level totals
