@@ -82,4 +82,6 @@ def upsert_by_key(
     merged = both.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank", "__new")
     staging = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
     replace_table(merged, staging, [KEY_BUCKET])
-    replace_partitions(spark.read.parquet(staging), path, [KEY_BUCKET])
+    # An empty batch stages no file; reading with the schema gives no rows.
+    staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
+    replace_partitions(staged, path, [KEY_BUCKET])
