@@ -134,6 +134,11 @@ def planning_budgets() -> tuple[Column, Column]:
     return cy, ly
 
 
+def budget_by_close_state() -> tuple[Column, Column]:
+    """The planning report's budget pair (alias of :func:`planning_budgets`)."""
+    return planning_budgets()
+
+
 def once_per_account(value: Column, row2: Column) -> Column:
     """An account-level value on the account's first report row, 0 elsewhere."""
     return F.when(row2 == 1, value).otherwise(F.lit(0)).cast(BUDGET)

@@ -228,3 +228,40 @@ def distinct_where_shared(rows: DataFrame, flag: str) -> DataFrame:
     plain = rows.filter(~F.col(flag)).drop(flag)
     twins = rows.filter(F.col(flag)).drop(flag).distinct()
     return plain.unionByName(twins)
+
+
+def account_key(org: F.Column, obj: F.Column) -> F.Column:
+    """Org and object glued together with no separator; NULL if either is NULL."""
+    return F.concat(org, obj)
+
+
+def join_account_postings(
+    accounts: DataFrame,
+    postings: DataFrame,
+    key: str = "columns",
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Every account with every posting of equal key; an account without postings keeps one row.
+
+    ``key="columns"`` matches (org, object) as two columns; ``key="concat"``
+    matches the two codes glued together, which also pairs codes such as
+    ('1', '23') with ('12', '3').  Hot keys are split as in the reports.  The
+    posting side's org and object are dropped (the account's are kept).
+    """
+    if key == "concat":
+        accounts = accounts.withColumn("__key", account_key(F.col("a_org"), F.col("a_object")))
+        postings = postings.withColumn("__key", account_key(F.col("a_org"), F.col("a_object"))).drop("a_org", "a_object")
+        keys = ["__key"]
+    elif key == "columns":
+        keys = list(PAIR_KEYS)
+    else:
+        raise ValueError(f"unknown key kind {key!r}")
+    sizes = key_sizes(postings, keys)
+    hot = collect_hot_years(sizes, rows_per_task, keys)
+    if hot is None:
+        paired = postings.join(accounts, keys, "inner")
+    else:
+        paired = pair_postings(accounts, postings, hot, rows_per_task, keys).drop(_BUCKET)
+    lonely = unposted_accounts(accounts, sizes, keys)
+    out = paired.unionByName(lonely, allowMissingColumns=True)
+    return out.drop("__key") if key == "concat" else out

@@ -371,6 +371,49 @@ def _account_totals(accounts: DataFrame, per_key: DataFrame, measures: dict, bud
 # ------------------------------------------------------------ project detail
 
 
+def filter_project(transactions: DataFrame, project: str) -> DataFrame:
+    """Keep one project's transactions."""
+    return transactions.filter(F.col("a_project") == F.lit(project))
+
+
+def exclude_sources(transactions: DataFrame, sources=NON_ACTUAL, column: str = "jl_source_code") -> DataFrame:
+    """Drop commitment and budget entries (by default) and transactions without a source."""
+    src = F.col(column)
+    return transactions.filter(src.isNotNull() & ~src.isin(*sources))
+
+
+def filter_as_of(transactions: DataFrame, as_of=PROJECT_AS_OF, column: str = "jl_effective_dt") -> DataFrame:
+    """Keep transactions effective at or before ``as_of`` (a date means its midnight)."""
+    return transactions.filter(F.col(column) <= lit_timestamp(as_of))
+
+
+def lookup_object(transactions: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add the object description.  The catalogue has a fixed size (a few
+    hundred codes), so it is broadcast; a code stored twice yields both rows."""
+    catalogue = objects.select(F.col("a_object").alias("jl_gl_obj"), "a_object_desc")
+    return transactions.join(F.broadcast(catalogue), "jl_gl_obj", "left")
+
+
+def lookup_vendor(transactions: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Add the vendor name wherever the reference equals a vendor number, for any source.
+
+    Vendors grow with the ledger: adaptive execution broadcasts them when the
+    measured size allows and otherwise sort-merges, splitting skewed parts.
+    """
+    names = vendors.select(F.col("a_vendor_number").alias("jl_jnl_ref1"), "a_vendor_name")
+    return transactions.join(names, "jl_jnl_ref1", "left")
+
+
+def lookup_project(transactions: DataFrame, projects: DataFrame) -> DataFrame:
+    """Add the project title (sized at run time like the vendor lookup)."""
+    return transactions.join(projects.select("a_project", "ma_project_title"), "a_project", "left")
+
+
+def order_by_effective_date(rows: DataFrame) -> DataFrame:
+    """Oldest transaction first."""
+    return rows.orderBy("jl_effective_dt")
+
+
 def project_detail_rows(
     ledger: Ledger,
     project: str | None,
@@ -387,9 +430,8 @@ def project_detail_rows(
     """
     tx = ledger.transactions
     if project is not None:
-        tx = tx.filter(F.col("a_project") == F.lit(project))
-    tx = tx.filter(F.col("jl_source_code").isNotNull() & ~F.col("jl_source_code").isin(*NON_ACTUAL))
-    tx = tx.filter(F.col("jl_effective_dt") <= lit_timestamp(as_of))
+        tx = filter_project(tx, project)
+    tx = filter_as_of(exclude_sources(tx), as_of)
     budget, actual = M.split_budget_actual(F.col("jl_source_code"), F.col("jl_transaction_amt"))
     described = tx.select(
         "a_project",
@@ -403,16 +445,9 @@ def project_detail_rows(
         "jl_gl_obj",
         "jl_jnl_ref1",
     )
-    objects = ledger.clean("gl_object").select(F.col("a_object").alias("jl_gl_obj"), "a_object_desc")
-    vendors = ledger.clean("ap_vendor").select(F.col("a_vendor_number").alias("jl_jnl_ref1"), "a_vendor_name")
-    projects = ledger.clean("pa_project_master").select("a_project", "ma_project_title")
-    # The object catalogue has a fixed size (a few hundred codes): broadcast it.
-    # Vendors and projects grow with the ledger; adaptive execution broadcasts
-    # them when their runtime size is under the threshold, else sort-merges.
-    joined = (
-        described.join(F.broadcast(objects), "jl_gl_obj", "left")
-        .join(vendors, "jl_jnl_ref1", "left")
-        .join(projects, "a_project", "left")
+    joined = lookup_project(
+        lookup_vendor(lookup_object(described, ledger.clean("gl_object")), ledger.clean("ap_vendor")),
+        ledger.clean("pa_project_master"),
     )
     return joined.select(*PROJECT_COLUMNS)
 
@@ -425,4 +460,39 @@ def project_detail_report(
     label: str = CARRIED_FORWARD_LABEL,
 ) -> DataFrame:
     """One project's budget and actual transactions up to ``as_of``, oldest first."""
-    return project_detail_rows(ledger, project, as_of, cutover, label).distinct().orderBy("jl_effective_dt")
+    return order_by_effective_date(project_detail_rows(ledger, project, as_of, cutover, label).distinct())
+
+
+# ------------------------------------------------------------ report runner
+
+# Column names as the original report layouts print them (spaces included).
+DISPLAY_NAMES = {
+    "quarterly": {"current_year_budget": "Current Year Budget", "prior_year_budget": "Prior Year Budget"},
+    "project_detail": {
+        "project_budget": "Project Budget",
+        "project_actual": "Project Actual",
+        "transaction_description": "Transaction Description",
+    },
+    "financial_planning": {},
+}
+
+
+def select_report_columns(df: DataFrame, layout: dict[str, str]) -> DataFrame:
+    """Rename columns for a printed layout; names with spaces survive Parquet."""
+    return df.select(*[F.col(c).alias(layout.get(c, c)) for c in df.columns])
+
+
+def run_report(name: str, ledger: Ledger, display: bool = False, **params) -> DataFrame:
+    """Run one of the three reports by name with its parameters.
+
+    ``name`` is ``financial_planning``, ``quarterly`` or ``project_detail``;
+    ``params`` are that report's keyword arguments (year, period, fund,
+    threshold; or project, as_of, cutover, label).
+    """
+    runners = {
+        "financial_planning": financial_planning_report,
+        "quarterly": quarterly_report,
+        "project_detail": project_detail_report,
+    }
+    df = runners[name](ledger, **params)
+    return select_report_columns(df, DISPLAY_NAMES[name]) if display else df
