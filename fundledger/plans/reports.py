@@ -32,7 +32,7 @@ from fundledger.operators.pairing import (
     shared_keys,
     unposted_accounts,
 )
-from fundledger.sources.ledger import Ledger, lit_timestamp
+from fundledger.sources.ledger import Ledger, lit_timestamp, trimmed
 
 ACCOUNT_KEYS = ("a_org", "a_object", "a_project")
 POSTING_COLUMNS = (
@@ -152,6 +152,18 @@ def quarterly_accounts(accounts: DataFrame, year: int = 2018, fund: str | int |
     )
 
 
+def fund_accounts(ledger: Ledger, fund: str | None) -> DataFrame:
+    """Trimmed accounts, narrowed at the scan to codes starting with ``fund``.
+
+    The prefix test is implied by the exact test on the trimmed code, which
+    callers still apply, and can be pushed into the Parquet reader.
+    """
+    raw = ledger.gl_master
+    if fund is not None:
+        raw = raw.filter(F.col("a_fund_seg1").startswith(str(fund)))
+    return trimmed(raw, "gl_master")
+
+
 def with_shared_flag(accounts: DataFrame) -> DataFrame:
     """Flag accounts whose (org, object) another account of the same set holds."""
     shared = shared_keys(accounts).select(*PAIR_KEYS, F.lit(True).alias("__shared"))
@@ -229,7 +241,7 @@ def financial_planning_report(
     fund-balance accounts; broad categories; budgets by the close-state rule.
     ``fund=None`` runs every fund at once (each account's fund is its own).
     """
-    accounts = with_shared_flag(planning_accounts(ledger.accounts, fund))
+    accounts = with_shared_flag(planning_accounts(fund_accounts(ledger, fund), fund))
     rows = financial_planning_rows(accounts, report_postings(ledger), year, period, rows_per_task)
     return distinct_where_shared(rows, "__shared").select(*PLANNING_COLUMNS)
 
@@ -428,7 +440,13 @@ def project_detail_rows(
     looks up object, vendor and project descriptions.  A lookup key stored
     twice yields both rows.
     """
-    tx = ledger.transactions
+    raw = ledger.pa_transact_detail
+    if project is not None:
+        # A stored code is the project plus trailing spaces: this prefix test
+        # is implied by the exact one and, unlike a test on the trimmed code,
+        # reaches the Parquet scan as a pushed filter.
+        raw = raw.filter(F.col("a_project").startswith(project))
+    tx = trimmed(raw, "pa_transact_detail")
     if project is not None:
         tx = filter_project(tx, project)
     tx = filter_as_of(exclude_sources(tx), as_of)
