@@ -28,11 +28,16 @@ from fundledger.sources.ledger import read_ledger
 def written(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as the table of job ``name`` and return the table as stored.
 
-    The read uses the frame's own schema, so partition columns keep their
-    types (fund ``001`` stays text) and the column order is kept.
+    A partitioned table has only the partitions present in ``df`` replaced,
+    so rerunning one period or fund leaves the others as they were.  The read
+    uses the frame's own schema, so partition columns keep their types (fund
+    ``001`` stays text) and the column order is kept.
     """
     path = job_folder(spark, name)
-    sinks.replace_table(df, path, partition_by)
+    if partition_by:
+        sinks.replace_partitions(df, path, partition_by)
+    else:
+        sinks.replace_table(df, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

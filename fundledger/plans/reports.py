@@ -11,7 +11,6 @@ posting qualifies as an actual.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,13 +200,6 @@ def _numbered_rows(accounts: DataFrame, postings: DataFrame, rows_per_task: int)
     return numbered.unionByName(lonely, allowMissingColumns=True)
 
 
-@dataclass(frozen=True)
-class PlanningParams:
-    year: int = 2019
-    period: int = 3
-    fund: str | None = "101"
-
-
 def financial_planning_rows(
     accounts: DataFrame, postings: DataFrame, year: int, period: int, rows_per_task: int
 ) -> DataFrame:

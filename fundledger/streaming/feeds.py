@@ -12,7 +12,7 @@ micro-batch's output appear exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -244,7 +244,7 @@ ALERT_SCHEMA = T.StructType(
 _ALERT_STATE = T.StructType([T.StructField("running", T.StringType()), T.StructField("fired", T.BooleanType())])
 
 
-def _first_overrun(key, batches, state) -> "Iterator[pd.DataFrame]":
+def _first_overrun(key, batches, state) -> Iterator[pd.DataFrame]:
     """Per account: carry the running actual across micro-batches and fire once."""
     from decimal import Decimal
 

@@ -7,7 +7,6 @@ import tempfile
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from fundledger import read_ledger
 from fundledger.plans import ingest as I

@@ -46,3 +46,15 @@ def test_reports_on_odd_rows(spark, odd):
     assert_same_rows(reports.quarterly_report(ledger, rows_per_task=400), con, sql("quarterly_report"))
     assert_same_rows(reports.financial_planning_report(ledger, rows_per_task=400), con, sql("financial_planning_report"))
     assert_same_rows(reports.project_detail_report(ledger), con, sql("project_detail_report"))
+
+
+def test_reports_survive_repartitioning(spark, tiny):
+    """The same rows come out however the inputs are split into partitions."""
+    from tests.conftest import rows_of
+
+    ledger = read_ledger(spark, tiny)
+    shuffled = ledger.with_table("gl_detail", ledger.gl_detail.repartition(7)).with_table(
+        "gl_master", ledger.gl_master.repartition(3)
+    )
+    assert rows_of(reports.quarterly_report(ledger)) == rows_of(reports.quarterly_report(shuffled, rows_per_task=100))
+    assert rows_of(reports.financial_planning_report(ledger)) == rows_of(reports.financial_planning_report(shuffled))
