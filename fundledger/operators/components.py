@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundledger.session import checkpoint_root
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component.
@@ -20,6 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` (in
     either direction).  Returns ``id`` and ``component``.
     """
+    checkpoint_root(nodes.sparkSession)  # the folder the rounds' checkpoints go to
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint()

@@ -1,9 +1,10 @@
 """Keeping the all-funds category statement current as monthly batches arrive.
 
-Postings arrive in calendar months of their posting time, oldest first.  A
-batch is reduced to per-(org, object) partial totals, which add up over
-batches, and only the postings of keys that several accounts share (which need
-posting-level rows for the report's distinct step) are kept as rows.  The
+Postings arrive in calendar months of their posting time, oldest first.  Each
+month is reduced to per-(org, object) partial totals, which add up over
+months, and only the postings of keys that several accounts share (which need
+posting-level rows for the report's distinct step) are kept as rows; all
+pending months are staged this way in one pass, partitioned by month.  The
 statement of each fund the batch touches is then recomputed from the partial
 totals and replaces that fund's partition; other funds are not read.  Each
 step is keyed by the batch, so a rerun resumes at the first batch missing from
@@ -62,15 +63,21 @@ def incremental_category_refresh(
     if INITIAL not in done:
         sinks.replace_table(statement_for(None, INITIAL), statement, ["a_fund_seg1"])
         record_batch(spark, log, INITIAL)
-    for month in monthly_batches(postings):
-        if month in done:
-            continue
-        batch = postings.filter(F.col("batch") == F.lit(month))
+    pending = [m for m in monthly_batches(postings) if m not in done]
+    if pending:
+        # Stage every pending month's key totals and shared-key postings in
+        # one pass each, partitioned by month; re-staging a month rewrites it.
+        arriving = postings.filter(F.col("batch").isin(pending))
+        key_cols = list(key_schema.names)
         sinks.replace_partitions(
-            R.quarterly_key_totals(batch, year, period, threshold).withColumn("batch", F.lit(month)), key_path, ["batch"]
+            _key_totals_by_batch(arriving, year, period, threshold, key_cols),
+            key_path,
+            ["batch"],
         )
-        sinks.replace_partitions(batch.join(shared, list(PAIR_KEYS), "left_semi"), shared_path, ["batch"])
-        touched = batch.select(*PAIR_KEYS).distinct().join(accounts.select(*PAIR_KEYS, "a_fund_seg1"), list(PAIR_KEYS))
+        sinks.replace_partitions(arriving.join(shared, list(PAIR_KEYS), "left_semi"), shared_path, ["batch"])
+    for month in pending:
+        keys = sinks.read_or_empty(spark, key_path, _with_batch(key_schema)).filter(F.col("batch") == F.lit(month))
+        touched = keys.select(*PAIR_KEYS).join(accounts.select(*PAIR_KEYS, "a_fund_seg1"), list(PAIR_KEYS))
         funds = touched.select("a_fund_seg1").distinct()
         sinks.replace_partitions(statement_for(funds, month), statement, ["a_fund_seg1"])
         record_batch(spark, log, month)
@@ -78,6 +85,19 @@ def incremental_category_refresh(
     return spark.read.schema(schema).parquet(statement).select(*schema.names)
 
 
+def _key_totals_by_batch(postings: DataFrame, year: int, period: int, threshold: int, columns) -> DataFrame:
+    """Per-key partial totals of each month, in one aggregation over all months."""
+    net = M.net_amount()
+    eligible = M.capital_eligible(F.col("a_object").try_cast("int"), F.lit(True), threshold)
+    totals = postings.groupBy(*PAIR_KEYS, "batch").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        F.sum(M.capital_adjusted_actual(year, period, eligible, net)).alias("__cy"),
+        F.sum(M.capital_adjusted_actual(year - 1, period, eligible, net)).alias("__ly"),
+        F.sum(M.prior_full_year_actual(year, eligible, net)).alias("__ly_ye"),
+    )
+    return totals.select(*columns, "batch")
+
+
 def _with_batch(schema):
     from pyspark.sql import types as T
 

@@ -11,6 +11,7 @@ from fundledger.schemas import GL_MASTER
 
 
 def classify(spark, fn, rows):
+    """Classify made-up accounts built from (object, project, type, charcode, fund)."""
     full = [(f"{i:09d}", obj, proj, typ, cc, fund, 2018, 2019, None, None, None, None) for i, (obj, proj, typ, cc, fund) in enumerate(rows)]
     out = fn(spark.createDataFrame(full, GL_MASTER)).orderBy("a_org").collect()
     return [(r[-2], r[-1]) for r in out]

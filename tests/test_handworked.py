@@ -29,6 +29,7 @@ def posting(n, org, obj, year, period, source, debit, credit):
 
 @pytest.fixture(scope="module")
 def ledger(spark):
+    # Made-up accounts and postings, small enough to work out every row by hand.
     accounts = [
         account("10400001", "410000", "E", "40", "104", (1000, 900, 1100, 1200)),
         account("10400001", "640000", "E", "60", "104", (5000, 4000, 6000, 7000)),
@@ -93,6 +94,7 @@ def test_planning_rows(ledger):
 
 
 def test_project_rows(spark):
+    # Made-up project lines covering each description and cut-off rule.
     label = reports.CARRIED_FORWARD_LABEL
 
     def tx(source, amount, comment, when):

@@ -13,6 +13,7 @@ from fundledger.schemas import GL_DETAIL, GL_MASTER
 
 
 def test_concat_key_matches_glued_codes(spark):
+    # Made-up codes whose glued forms coincide: ("1", "23") and ("12", "3").
     accounts = spark.createDataFrame(
         [("1", "23", "", "E", "40", "001", 2018, 2019, None, None, None, None),
          ("9", "99", "", "E", "40", "001", 2018, 2019, None, None, None, None)],
