@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from fundledger.functions import measures as M
 from fundledger.functions.codes import BUDGET_ENTRY
+from fundledger.operators.keys import null_safe_join
 from fundledger.operators.pairing import PAIR_KEYS
 from fundledger.plans import reports as R
 from fundledger.sources.ledger import Ledger
@@ -71,11 +72,15 @@ def posting_anomaly_scores(ledger: Ledger, accuracy: int = 1000) -> DataFrame:
     med = p.groupBy(*keys).agg(
         F.percentile_approx("__net", 0.5, accuracy).alias("__median"), F.count("__net").alias("group_postings")
     )
-    with_med = p.join(med, keys, "left")
-    mad = with_med.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("__net") - F.col("__median")), 0.5, accuracy).alias("__mad")
+    # The deviation sketch needs each posting beside its group's median; the
+    # per-group results then form one small table joined to the postings once.
+    mad = (
+        null_safe_join(p.select(*keys, "__net"), med.select(*keys, "__median"), keys)
+        .groupBy(*keys)
+        .agg(F.percentile_approx(F.abs(F.col("__net") - F.col("__median")), 0.5, accuracy).alias("__mad"))
     )
-    scored = with_med.join(mad, keys, "left")
+    stats = null_safe_join(med, mad, keys, "left")
+    scored = null_safe_join(p, stats, keys, "left")
     dev = F.abs(F.col("__net") - F.col("__median"))
     score = (
         F.when(F.col("__net").isNull(), F.lit(None).cast("double"))

@@ -132,3 +132,15 @@ def test_vendor_clusters_follow_chains(spark):
     frames["ap_vendor"] = spark.createDataFrame(rows, TABLES["ap_vendor"])
     got = {r.a_vendor_number: (r.cluster_id, r.cluster_size) for r in V.vendor_identity_clusters(Ledger(**frames)).collect()}
     assert got == {"1": ("1", 3), "2": ("1", 3), "3": ("1", 3), "4": ("4", 1), "5": ("5", 1)}
+
+
+def test_anomaly_scores_cover_every_posting(spark, odd):
+    from fundledger.plans import oversight
+
+    ledger = read_ledger(spark, odd)
+    scores = oversight.posting_anomaly_scores(ledger)
+    assert scores.count() == ledger.gl_detail.count()
+    unscored = scores.filter(F.col("anomaly_score").isNull() & F.col("net_amount").isNotNull() & (F.col("group_mad") > 0))
+    assert unscored.count() == 0
+    no_source = scores.filter(F.col("j_jnl_source").isNull() & F.col("net_amount").isNotNull())
+    assert no_source.filter(F.col("group_median").isNull()).count() == 0
