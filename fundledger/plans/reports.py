@@ -96,6 +96,8 @@ PROJECT_COLUMNS = (
     "ma_project_title",
 )
 
+# Description the project listing prints for balances carried over from the
+# former accounting system, and the listing's default cut-off dates.
 CARRIED_FORWARD_LABEL = "Prior Year Balance from Springbrook"
 PROJECT_AS_OF = dt.datetime(2018, 12, 31)
 PROJECT_CUTOVER = dt.datetime(2017, 12, 31)
