@@ -390,3 +390,8 @@ FROM {_M} m JOIN {_D} d USING (a_org, a_object)
 WHERE m.a_account_type <> 'B' AND m.a_charcode NOT IN ('00') AND CAST(m.a_object AS INTEGER) >= 640000
   AND d.j_jnl_source = 'GEN'
 GROUP BY ALL"""
+
+ACCOUNT_POSTINGS_ENRICHED_SQL = f"""
+SELECT d.j_jnl_number, d.j_jnl_line, d.a_org, d.a_object, d.j_transact_year, d.j_transact_period, d.j_jnl_source,
+  CAST(d.net AS DECIMAL(19,2)), d.j_post_dt, m.a_project, m.a_account_type, m.a_charcode, m.a_fund_seg1
+FROM {_D} d LEFT JOIN {_M} m ON d.a_org = m.a_org AND d.a_object = m.a_object"""
