@@ -57,10 +57,7 @@ def merge_posting_versions(spark: SparkSession, postings: DataFrame, root: str,
     for month in pending:
         batch = spark.read.schema(_with_batch(GL_DETAIL)).parquet(arrivals)
         batch = batch.filter(F.col("batch") == F.lit(month)).drop("batch")
-        sinks.upsert_by_key(
-            spark, batch, table, VERSION_KEYS, order=[F.col("j_post_dt").desc()], buckets=buckets,
-            staging_root=f"{root}/_staging",
-        )
+        sinks.upsert_by_key(spark, batch, table, VERSION_KEYS, order=[F.col("j_post_dt").desc()], buckets=buckets)
         record_batch(spark, log, month)
     return sinks.read_or_empty(spark, table, GL_DETAIL).select(*GL_DETAIL.names)
 

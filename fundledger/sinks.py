@@ -7,7 +7,6 @@ rerun writes the same rows again instead of adding to them.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -58,16 +57,16 @@ def upsert_by_key(
     keys: Sequence[str],
     order: Sequence[Column] = (),
     buckets: int = 16,
-    staging_root: str | None = None,
 ) -> None:
     """Merge ``updates`` into the table at ``path``: one row per key survives.
 
     The table is partitioned by a hash bucket of the key.  Only buckets that
     ``updates`` touch are read, merged and rewritten.  Among a key's stored and
     new rows the greatest by ``order`` wins, ties going to the new row, so
-    applying the same updates twice leaves the table unchanged.  The merged
-    buckets are staged first because a table cannot be rewritten while it is
-    read.
+    applying the same updates twice leaves the table unchanged.  The touched
+    buckets are read and replaced by one job: dynamic partition overwrite
+    swaps the buckets in only when the job commits, after every read of them
+    (retries included) has finished.
     """
     keys = list(keys)
     schema = updates.schema
@@ -80,8 +79,4 @@ def upsert_by_key(
     both = stored.unionByName(new).repartition(KEY_BUCKET)
     w = Window.partitionBy(KEY_BUCKET, *keys).orderBy(*order, F.col("__new").desc())
     merged = both.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank", "__new")
-    staging = f"{staging_root or path.rstrip('/') + '_staging'}/{uuid.uuid4().hex}"
-    replace_table(merged, staging, [KEY_BUCKET])
-    # An empty batch stages no file; reading with the schema gives no rows.
-    staged = spark.read.schema(merged.schema).parquet(staging).select(*merged.columns)
-    replace_partitions(staged, path, [KEY_BUCKET])
+    replace_partitions(merged, path, [KEY_BUCKET])

@@ -66,7 +66,7 @@ def upsert_aggregate(
     path = folders.table(name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_by_key(spark, batch, path, keys, staging_root=folders.table(f"_staging_{name}"))
+        sinks.upsert_by_key(spark, batch, path, keys)
 
     query = (
         stream.writeStream.outputMode("update")
@@ -112,9 +112,7 @@ def posting_upserts(postings: DataFrame, folders: StreamFolders) -> DataFrame:
     keys = ["j_jnl_number", "j_jnl_line"]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_by_key(
-            spark, batch, path, keys, order=[F.col("j_post_dt").desc()], staging_root=folders.table("_staging")
-        )
+        sinks.upsert_by_key(spark, batch, path, keys, order=[F.col("j_post_dt").desc()])
 
     query = (
         clean_postings(postings)
