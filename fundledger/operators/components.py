@@ -34,10 +34,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .join(proposed.alias("p"), F.col("n.component") == F.col("p.id"), "left")
             .select(F.col("n.id").alias("id"), F.least(F.col("n.component"), F.coalesce(F.col("p.component"), F.col("n.component"))).alias("component"))
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("component", "__old"), "id").filter(
+        settled = jumped.join(labels.withColumnRenamed("component", "__old"), "id").filter(
             F.col("component") != F.col("__old")
-        ).limit(1).count()
+        ).isEmpty()
         labels = jumped
-        if changed == 0:
+        if settled:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

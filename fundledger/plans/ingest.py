@@ -180,7 +180,7 @@ def ledger_quality_report(ledger: Ledger) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    totals = detail.select("table_name", "total_rows").limit(1)
+    totals = detail.select("table_name", "total_rows").distinct()
     unknown = unknown.join(totals, "table_name")
     out = out.unionByName(unknown.select("table_name", "check_name", "bad_rows", "total_rows"))
     return out.select("table_name", "check_name", F.col("bad_rows").cast("long"), F.col("total_rows").cast("long"))
