@@ -9,7 +9,8 @@ task:
   partially aggregated pass, with the year's lowest and highest entry number;
 * a key with more than ``rows_per_task`` postings is *hot*.  Its rows are
   split by year, and a year with more than ``rows_per_task`` rows further
-  into equal-width ranges of entry numbers.  The hot tables have at most
+  into ranges of entry numbers holding about equal row counts (found from
+  counts of fine cells).  The hot tables have at most
   (years + total rows / ``rows_per_task``) rows per hot key and at most
   ``total rows / rows_per_task`` hot keys, so they are safe to broadcast;
 * accounts of hot keys are replicated once per bucket, so the join splits the
@@ -38,6 +39,8 @@ POSTING_ORDER = ("j_jnl_number", "j_jnl_line", "j_post_dt")
 ROWS_PER_TASK = 2_000_000
 # Bucket ids of a hot key are year * 2**20 + range number.
 _YEAR_SHIFT = 1 << 20
+# Fine cells counted per bucket when a hot year is split by entry numbers.
+CELLS_PER_RANGE = 64
 
 _BUCKET = "__bucket"
 
@@ -71,22 +74,61 @@ def hot_years(sizes: DataFrame, rows_per_task: int = ROWS_PER_TASK, keys: Sequen
     )
 
 
-def _bucket_of_posting() -> F.Column:
-    """Bucket id of a posting of a hot key (needs the hot-year columns)."""
+def _fine_cell() -> F.Column:
+    """Fine cell of a posting in its hot year: equal-width entry-number ranges,
+    ``CELLS_PER_RANGE`` of them per bucket the year needs."""
+    cells = F.col("__ranges") * F.lit(CELLS_PER_RANGE)
     span = (F.col("__hi") - F.col("__lo") + F.lit(1)).cast("double")
-    within = F.floor((F.col("j_jnl_number") - F.col("__lo")).cast("double") * F.col("__ranges") / span)
-    within = F.least(F.greatest(within, F.lit(0)), F.col("__ranges") - 1)
-    return F.when(F.col(YEAR).isNull(), F.lit(0).cast("long")).otherwise(
-        F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT) + within.cast("long")
+    cell = F.floor((F.col("j_jnl_number") - F.col("__lo")).cast("double") * cells / span)
+    return F.least(F.greatest(cell, F.lit(0)), cells - 1).cast("long")
+
+
+def range_cells(postings: DataFrame, hot: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
+    """Bucket of every fine cell of the hot years that need several buckets.
+
+    Cells are counted (one pass over those years' postings, partially
+    aggregated) and, in entry-number order, given to buckets of about equal
+    row counts, so a burst of entries does not overfill one bucket.  The
+    table has at most ``CELLS_PER_RANGE`` rows per bucket.
+    """
+    keys = list(keys)
+    multi = hot.filter(F.col("__ranges") > 1).select(*keys, YEAR, "rows", "__lo", "__hi", "__ranges")
+    counted = (
+        postings.select(*keys, YEAR, "j_jnl_number")
+        .join(F.broadcast(multi), keys + [YEAR], "inner")
+        .withColumn("__cell", _fine_cell())
+        .groupBy(*keys, YEAR, "rows", "__ranges", "__cell")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    before = F.coalesce(
+        F.sum("__n").over(Window.partitionBy(*keys, YEAR).orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0),
+    )
+    target = F.ceil(F.col("rows") / F.col("__ranges"))
+    coarse = F.least(F.floor(F.col("__before") / target), F.col("__ranges") - 1)
+    return (
+        counted.withColumn("__before", before)
+        .withColumn("__cell_bucket", F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT) + coarse.cast("long"))
+        .select(*keys, YEAR, "__cell", "__cell_bucket", "__n")
     )
 
 
-def with_buckets(postings: DataFrame, hot: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
+def with_buckets(
+    postings: DataFrame, hot: DataFrame, cells: DataFrame, keys: Sequence[str] = PAIR_KEYS
+) -> DataFrame:
     """Tag each posting with its bucket id (0 for postings of cold keys)."""
     keys = list(keys)
     tagged = postings.join(F.broadcast(hot.select(*keys, YEAR, "__lo", "__hi", "__ranges")), keys + [YEAR], "left")
-    bucket = F.when(F.col("__ranges").isNull(), F.lit(0).cast("long")).otherwise(_bucket_of_posting())
-    return tagged.withColumn(_BUCKET, bucket).drop("__lo", "__hi", "__ranges")
+    tagged = tagged.withColumn("__cell", F.when(F.col("__ranges") > 1, _fine_cell()))
+    tagged = tagged.join(
+        F.broadcast(cells.select(*keys, YEAR, "__cell", "__cell_bucket")), keys + [YEAR, "__cell"], "left"
+    )
+    bucket = (
+        F.when(F.col("__ranges").isNull() | F.col(YEAR).isNull(), F.lit(0).cast("long"))
+        .when(F.col("__ranges") == 1, F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT))
+        .otherwise(F.col("__cell_bucket"))
+    )
+    return tagged.withColumn(_BUCKET, bucket).drop("__lo", "__hi", "__ranges", "__cell", "__cell_bucket")
 
 
 def hot_buckets(hot: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
@@ -128,7 +170,7 @@ def pair_postings(
     accounts: DataFrame,
     postings: DataFrame,
     hot: DataFrame,
-    rows_per_task: int = ROWS_PER_TASK,
+    cells: DataFrame,
     keys: Sequence[str] = PAIR_KEYS,
 ) -> DataFrame:
     """Every posting with every account of equal key (an inner join), split for hot keys.
@@ -138,7 +180,7 @@ def pair_postings(
     needs no second shuffle.
     """
     keys = list(keys)
-    return with_buckets(postings, hot, keys).join(replicate_hot_accounts(accounts, hot, keys), keys + [_BUCKET], "inner")
+    return with_buckets(postings, hot, cells, keys).join(replicate_hot_accounts(accounts, hot, keys), keys + [_BUCKET], "inner")
 
 
 def unposted_accounts(accounts: DataFrame, sizes: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
@@ -147,31 +189,25 @@ def unposted_accounts(accounts: DataFrame, sizes: DataFrame, keys: Sequence[str]
     return accounts.join(sizes.select(*keys), keys, "left_anti")
 
 
-def bucket_offsets(
-    postings: DataFrame,
-    hot: DataFrame,
-    rows_per_task: int = ROWS_PER_TASK,
-    keys: Sequence[str] = PAIR_KEYS,
-) -> DataFrame:
+def bucket_offsets(hot: DataFrame, cells: DataFrame, keys: Sequence[str] = PAIR_KEYS) -> DataFrame:
     """For each bucket of a hot key, the key's postings that come before it.
 
     ``__off_all`` counts postings of earlier years and earlier buckets of the
-    same year, ``__off_year`` only those of the same year.  Only years split
-    into several ranges need a counting pass over their postings.
+    same year, ``__off_year`` only those of the same year.  Years with one
+    bucket take their count from the key sizes, the others from the cell
+    counts; no further pass over the postings is needed.
     """
     keys = list(keys)
     single = hot.filter(F.col("__ranges") == 1).select(
-        *keys, YEAR, F.when(F.col(YEAR).isNull(), F.lit(0).cast("long")).otherwise(
-            F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT)
-        ).alias(_BUCKET), F.col("rows").alias("__n")
-    )
-    multi = hot.filter(F.col("__ranges") > 1)
-    counted = (
-        with_buckets(postings.select(*keys, YEAR, "j_jnl_number").join(F.broadcast(multi.select(*keys, YEAR)), keys + [YEAR], "left_semi"), multi, keys)
-        .groupBy(*keys, YEAR, _BUCKET)
-        .agg(F.count(F.lit(1)).alias("__n"))
+        *keys,
+        YEAR,
+        F.when(F.col(YEAR).isNull(), F.lit(0).cast("long"))
+        .otherwise(F.col(YEAR).cast("long") * F.lit(_YEAR_SHIFT))
+        .alias(_BUCKET),
+        F.col("rows").alias("__n"),
     )
-    counts = single.unionByName(counted)
+    multi = cells.groupBy(*keys, YEAR, F.col("__cell_bucket").alias(_BUCKET)).agg(F.sum("__n").alias("__n"))
+    counts = single.unionByName(multi)
     before = (Window.unboundedPreceding, -1)
     w_all = Window.partitionBy(*keys).orderBy(F.col(YEAR).asc_nulls_first(), _BUCKET).rowsBetween(*before)
     w_year = Window.partitionBy(*keys, YEAR).orderBy(_BUCKET).rowsBetween(*before)
@@ -261,7 +297,7 @@ def join_account_postings(
     if hot is None:
         paired = postings.join(accounts, keys, "inner")
     else:
-        paired = pair_postings(accounts, postings, hot, rows_per_task, keys).drop(_BUCKET)
+        paired = pair_postings(accounts, postings, hot, range_cells(postings, hot, keys), keys).drop(_BUCKET)
     lonely = unposted_accounts(accounts, sizes, keys)
     out = paired.unionByName(lonely, allowMissingColumns=True)
     return out.drop("__key") if key == "concat" else out

@@ -28,6 +28,7 @@ from fundledger.operators.pairing import (
     key_sizes,
     number_account_rows,
     pair_postings,
+    range_cells,
     shared_keys,
     unposted_accounts,
 )
@@ -194,8 +195,9 @@ def _numbered_rows(accounts: DataFrame, postings: DataFrame, rows_per_task: int)
         paired = postings.join(accounts, list(PAIR_KEYS), "inner").withColumn("__bucket", F.lit(0).cast("long"))
         numbered = number_account_rows(paired, None, ACCOUNT_KEYS)
     else:
-        paired = pair_postings(accounts, postings, hot, rows_per_task)
-        numbered = number_account_rows(paired, bucket_offsets(postings, hot, rows_per_task), ACCOUNT_KEYS)
+        cells = range_cells(postings, hot)
+        paired = pair_postings(accounts, postings, hot, cells)
+        numbered = number_account_rows(paired, bucket_offsets(hot, cells), ACCOUNT_KEYS)
     lonely = unposted_accounts(accounts, sizes).withColumns(
         {"row1": F.lit(1).cast("long"), "row2": F.lit(1).cast("long")}
     )

@@ -44,3 +44,26 @@ def test_run_report_with_display_names(spark, tiny):
     assert "Current Year Budget" in df.columns and "Prior Year Budget" in df.columns
     df = reports.run_report("project_detail", ledger, display=True, project="PW15-0000100")
     assert {"Project Budget", "Project Actual", "Transaction Description"} <= set(df.columns)
+
+
+def test_hot_year_buckets_stay_balanced_under_a_burst(spark):
+    """Made-up postings of one account: a heavy period puts most entries in a tenth of the number range."""
+    from pyspark.sql import functions as F
+
+    from fundledger.operators.pairing import collect_hot_years, key_sizes, range_cells, with_buckets
+
+    burst = spark.range(0, 6000).select((F.col("id") * 10 + 500_000).alias("j_jnl_number"))
+    spread = spark.range(0, 3600).select((F.col("id") * 166).alias("j_jnl_number"))
+    postings = burst.unionByName(spread).select(
+        F.lit("001000100").alias("a_org"),
+        F.lit("110000").alias("a_object"),
+        F.lit(2018).alias("j_transact_year"),
+        "j_jnl_number",
+    )
+    sizes = key_sizes(postings)
+    hot = collect_hot_years(sizes, rows_per_task=1000)
+    cells = range_cells(postings, hot)
+    counts = [r["count"] for r in with_buckets(postings, hot, cells).groupBy("__bucket").count().collect()]
+    assert sum(counts) == 9600
+    assert len(counts) == 10
+    assert max(counts) <= 1.2 * 1000
