@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fundledger import sinks
 from fundledger.functions import measures as M
-from fundledger.operators.pairing import PAIR_KEYS, shared_keys
+from fundledger.operators.pairing import PAIR_KEYS, collect_hot_years, key_sizes, shared_keys
 from fundledger.plans import reports as R
 from fundledger.plans import summaries as S
 from fundledger.plans.versions import committed_batches, monthly_batches, posting_month, record_batch
@@ -56,10 +56,24 @@ def incremental_category_refresh(
         )
         sp = stored(shared_path, shared_schema, upto)
         parts = S.quarterly_parts(
-            ledger, year, period, None, threshold, accounts=acc, key_totals=totals, shared_postings=sp
+            ledger,
+            year,
+            period,
+            None,
+            threshold,
+            accounts=acc,
+            key_totals=totals,
+            shared_postings=sp,
+            shared_hot=shared_hot,
         )
         return S._total(parts, S.CATEGORY_KEYS, S.QUARTERLY_MEASURES)
 
+    # Key counts only grow as months arrive: if no shared key is hot in the
+    # whole extract, none is hot after any month, and the batches can skip
+    # looking for hot keys.
+    all_shared = postings.join(shared, list(PAIR_KEYS), "left_semi").drop("batch")
+    shared_hot = None if collect_hot_years(key_sizes(all_shared)) is None else R.DETECT
+
     if INITIAL not in done:
         sinks.replace_table(statement_for(None, INITIAL), statement, ["a_fund_seg1"])
         record_batch(spark, log, INITIAL)

@@ -181,16 +181,21 @@ def report_postings(ledger: Ledger) -> DataFrame:
 # ------------------------------------------------------- posting-level rows
 
 
-def _numbered_rows(accounts: DataFrame, postings: DataFrame, rows_per_task: int) -> DataFrame:
+DETECT = "detect"
+
+
+def _numbered_rows(accounts: DataFrame, postings: DataFrame, rows_per_task: int, hot=DETECT) -> DataFrame:
     """Accounts paired with postings and numbered, plus unposted accounts as row 1.
 
     The hot keys are found first; their list is small (at most the years
     times total rows / ``rows_per_task``) and is taken to the driver.  With no
     hot key the plan is one join and one window per account; otherwise hot
-    keys are split into buckets.
+    keys are split into buckets.  A caller that already knows no key is hot
+    passes ``hot=None``.
     """
     sizes = key_sizes(postings)
-    hot = collect_hot_years(sizes, rows_per_task)
+    if hot == DETECT:
+        hot = collect_hot_years(sizes, rows_per_task)
     if hot is None:
         paired = postings.join(accounts, list(PAIR_KEYS), "inner").withColumn("__bucket", F.lit(0).cast("long"))
         numbered = number_account_rows(paired, None, ACCOUNT_KEYS)
@@ -249,8 +254,9 @@ def quarterly_rows(
     period: int,
     threshold: int,
     rows_per_task: int,
+    hot=DETECT,
 ) -> DataFrame:
-    rows = _numbered_rows(accounts, postings, rows_per_task)
+    rows = _numbered_rows(accounts, postings, rows_per_task, hot)
     net = M.net_amount()
     eligible = M.capital_eligible(F.col("__object_int"), F.col("__fund_ok"), threshold)
     return rows.select(
