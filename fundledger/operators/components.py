@@ -1,43 +1,54 @@
 """Connected components of a graph held as DataFrames.
 
-Labels start as each node's own id and repeatedly take the smallest label among
-a node and its neighbours, followed by one pointer jump (a node adopts its
-label's label), which roughly halves the remaining distance per round.  Each
-round is a pair of joins and an aggregation; its result is checkpointed to the
-session's checkpoint folder so that lineage does not grow with the rounds.
-The loop stops when a round changes no label, a count the driver reads.
+Large-star and small-star steps alternate.  A large-star step hangs the larger
+neighbours of every node on its smallest neighbour; a small-star step does the
+same with the node and its smaller neighbours.  A chain shortens by about half
+in each pair of steps, whatever the order of its ids, and no step adds edges.
+Every pair of steps is written below the session's checkpoint folder, so
+lineage stays short and a lost executor costs one step.  The driver reads two
+numbers per pair of steps: the count of edges and a checksum of them.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundledger.session import checkpoint_root
+from fundledger.session import job_folder
+from fundledger.sinks import stored
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    around = edges.select(F.col("low").alias("at"), F.col("high").alias("to")).unionByName(
+        edges.select(F.col("high").alias("at"), F.col("low").alias("to"))
+    )
+    least = around.groupBy("at").agg(F.min("to").alias("low")).withColumn("low", F.least("at", "low"))
+    return around.filter("to > at").join(least, "at").select("low", F.col("to").alias("high")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    moved = edges.join(least, "high").select(F.col("least").alias("low"), F.col("low").alias("high"))
+    kept = least.select(F.col("least").alias("low"), "high")
+    return moved.filter("low < high").unionByName(kept).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has one column ``id``; ``edges`` has ``src`` and ``dst`` (in
     either direction).  Returns ``id`` and ``component``.
     """
-    checkpoint_root(nodes.sparkSession)  # the folder the rounds' checkpoints go to
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("id").distinct().withColumn("component", F.col("id")).checkpoint()
-    for _ in range(max_rounds):
-        via_edges = both.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "component")
-        proposed = labels.unionByName(via_edges).groupBy("id").agg(F.min("component").alias("component"))
-        jumped = (
-            proposed.alias("n")
-            .join(proposed.alias("p"), F.col("n.component") == F.col("p.id"), "left")
-            .select(F.col("n.id").alias("id"), F.least(F.col("n.component"), F.coalesce(F.col("p.component"), F.col("n.component"))).alias("component"))
-        ).checkpoint()
-        settled = jumped.join(labels.withColumnRenamed("component", "__old"), "id").filter(
-            F.col("component") != F.col("__old")
-        ).isEmpty()
-        labels = jumped
-        if settled:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    folder = job_folder(nodes.sparkSession, "components")
+    edges = edges.filter("src != dst").select(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")).distinct()
+    before = None
+    for step in count():
+        edges = stored(edges, f"{folder}/{step}")
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+        before, edges = state, _small_star(_large_star(edges))
+    hung = edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
+    return nodes.select("id").distinct().join(hung, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

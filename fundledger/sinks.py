@@ -24,6 +24,15 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer.parquet(path)
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and return it as read from there.
+
+    Cuts lineage: what follows reads the files instead of computing again.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (
