@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm import byte_bpe, exact_copies, packing
+from fundledger.llm import byte_bpe, exact_copies, near_copies, packing
 
 SEQUENCE_LENGTH = 2048
 
@@ -47,3 +47,8 @@ def packed_documents(docs: DataFrame) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of identical texts; the row with the largest id stays."""
     return exact_copies.exact_copies(table(spark, folder, "documents"), keep="largest")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of texts that share at least 85 % of their five-word shingles."""
+    return near_copies.near_copies(table(spark, folder, "documents"), percent=85)
