@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm import byte_bpe, exact_copies, near_copies, packing
+from fundledger.llm import byte_bpe, exact_copies, near_copies, packing, page_text, personal_data, quality, toxicity, url_filter
 
 SEQUENCE_LENGTH = 2048
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+TOXIC = 0.7
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +54,43 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of texts that share at least 85 % of their five-word shingles."""
     return near_copies.near_copies(table(spark, folder, "documents"), percent=85)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every text, and whether it is good enough to keep."""
+    scored = quality.with_quality(table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= quality.THRESHOLD).alias("kept"))
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every text: counts of the exact kinds, a digest of them, and all spans."""
+    found = personal_data.personal_spans(table(spark, folder, "documents").select("doc_id", "text"))
+    exact = F.filter("personal", lambda s: s["exact"])
+    number = lambda kind: F.size(F.filter("personal", lambda s: s["exact"] & (s["kind"] == kind))).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [number(k).alias(f"n_{k}") for k in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"), listed(F.col("personal")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is toxic, learned from two thirds of the labels.
+
+    The others, chosen by a checksum of the id, are held out to measure it.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
+    training = labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.with_toxicity(docs, docs.join(training, "doc_id").select("text", "label"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = page_text.main_text(table(spark, folder, "pages").select("page_id", "url", "html"), name="text")
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = url_filter.judged(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
