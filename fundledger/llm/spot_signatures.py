@@ -7,7 +7,7 @@ is the number of distinct signatures and their sorted 32-bit hashes.  Two
 fingerprints are compared by the Jaccard similarity of the sets; sizes alone
 settle pairs whose larger set is too large to be similar.
 
-Texts without any signature, such as lists, are fingerprinted by the chains that
+Texts with hardly any anchors, such as lists, are fingerprinted by the chains that
 start at each of their words, and texts without words have the fingerprint of nothing.  Equal texts always have equal
 fingerprints.  Null texts count as empty.
 """
@@ -28,6 +28,8 @@ ANCHORS = frozenset(
     "the a an of to in and is was for der die das und ein von zu le la les un une de des et est el los las que y en".encode().split()
 )
 CHAIN = 2
+#: Texts with fewer signatures than one for so many words count as lists.
+SPARSE = 12
 #: Marks that are left out before words are compared.
 MARKS = b".,;:!?\"'()[]{}*|$%&#"
 
@@ -42,7 +44,7 @@ def signatures(text: str, anchors: frozenset[bytes] = ANCHORS, chain: int = CHAI
     before = np.cumsum([0, *common[:-1]], dtype=np.int64)
     places = np.flatnonzero(common) - before[common] if any(common) else np.empty(0, np.int64)
     starts = [i for i in np.unique(places).tolist() if i + chain <= len(content)]
-    if not starts:
+    if len(starts) * SPARSE < len(words):
         content, starts = words, range(max(1, len(words) - chain + 1)) if words else ()
     chains = {b" ".join(content[i : i + chain]) for i in starts}
     return np.unique(np.fromiter(map(zlib.crc32, chains), "<u4", len(chains)))

@@ -43,19 +43,20 @@ class Lexicon:
 
     words: frozenset[str]
     stems: frozenset[str]
+    exact: frozenset[str] = frozenset()  # words that have no misspellings
     _steps: dict = field(default_factory=dict, repr=False)
     _known: dict = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         #: Prefixes of the words: the trie's nodes, with the letters that lead on.
         self._next: dict[str, set[str]] = {}
-        for w in self.words:
+        for w in self.words - self.exact:
             for i, c in enumerate(w):
                 self._next.setdefault(w[:i], set()).add(c)
         self._start = self._closed({("", 0)})
 
     def __getstate__(self) -> dict:
-        return {"words": self.words, "stems": self.stems}
+        return {"words": self.words, "stems": self.stems, "exact": self.exact}
 
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
@@ -79,18 +80,20 @@ class Lexicon:
             self._steps[key] = self._closed(new)
         return self._steps[key]
 
+    def misspelled(self, word: str) -> list[str]:
+        """Words of five letters or more that ``word`` is one edit away from, or equals."""
+        states = self._start if len(word) >= 4 else ()
+        for letter in word:
+            if not states:
+                break
+            states = self._step(states, letter)
+        return sorted({node for node, _ in states if len(node) >= 5 and node in self.words})
+
     def weight(self, word: str) -> float:
         """1 for a word of the lexicon or one with its stem, ``MISSPELLED`` for one edit, else 0."""
         if word in self.words or any(word[:n] in self.stems for n in STEM if n <= len(word)):
             return 1.0
-        if len(word) < 5:
-            return 0.0
-        states = self._start
-        for letter in word:
-            states = self._step(states, letter)
-            if not states:
-                return 0.0
-        return MISSPELLED if any(len(node) >= 5 and node in self.words for node, _ in states) else 0.0
+        return MISSPELLED if self.misspelled(word) else 0.0
 
     def severity(self, text: str) -> float:
         """Sum of the hits, each weighed by match and by context."""
@@ -124,8 +127,9 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
     """Terms over-represented in toxic rows of ``training`` (text, label).
 
     Counts are of documents.  A term stands in at least 3 % of the toxic ones
-    (and 3 of them) and is ten times as frequent there as in the others.  Of
-    terms that extend each other in equally many documents the longest stays.
+    (and 3 of them), and nine in ten documents with it are toxic.  Of terms
+    that extend each other in equally many documents the longest stays.  Words
+    whose supposed misspellings stand in clean texts are matched exactly.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,15 +140,21 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
         every = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_pydict({"term": pa.array(every, pa.string()), **{k: pa.array([c[t] for t in every], pa.int64()) for k, c in zip(("clean", "toxic"), found, strict=True)}})
 
+    def misread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = {w for b in batches for t in b.column("text").to_pylist() for x in set(t.lower().split()) for w in lexicon.misspelled(x.strip(EDGES)) if w != x.strip(EDGES)}
+        yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(found), pa.string())})
+
     sizes = {r.label: r.n for r in training.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
+    toxic = sizes.get(1, 0)
     sums = training.mapInArrow(counted, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    rare = (F.col("toxic") >= max(3, 0.03 * toxic)) & (F.col("toxic") * (clean + 1) >= 10 * (F.col("clean") + 0.5) * (toxic + 1))
+    rare = (F.col("toxic") >= max(3, 0.03 * toxic)) & (F.col("toxic") >= 9 * F.col("clean"))
     counts = {r.term: r.toxic for r in sums.filter(rare).orderBy(F.desc("toxic"), "term").limit(TERMS * 10).collect()}
     words = {t.strip() for t, n in counts.items() if t.endswith(" ") and all(counts[s] <= 1.1 * n for s in counts if t.startswith(s))}
     stems = {t for t in counts if not t.endswith(" ") and not any(w.startswith(t) or t.startswith(w) for w in words)}
     stems = {t for t in stems if not any(t != s and t.startswith(s) for s in stems)}  # the shortest of each family
-    return Lexicon(frozenset(sorted(words)[:TERMS]), frozenset(sorted(stems)[:TERMS]))
+    lexicon = Lexicon(frozenset(sorted(words)[:TERMS]), frozenset(sorted(stems)[:TERMS]))
+    exact = training.filter("label = 0").select("text").mapInArrow(misread, "term string").distinct().collect()  # terms of the lexicon
+    return Lexicon(lexicon.words, lexicon.stems, frozenset(r.term for r in exact))
 
 
 def _severity(text: Column, lexicon: Lexicon) -> Column:
