@@ -10,12 +10,12 @@ probability of about 0.1 %, and of 0.006 % from 0.9 on.
 Steps, each over all documents:
 
 1. Equal sets are joined into one set, named by its smallest id.
-2. Members of a table entry are compared with the entry's smallest set, and
-   linked when the full sets are similar enough.  That is one comparison per
-   member, not one per pair.
+2. Members of a table entry are compared with the entry's centre, the set that
+   shares entries with the most others, and linked when the full sets are
+   similar enough.  That is one comparison per member, not one per pair.
 3. Members of one entry that are still in different components are compared
-   with each other where their sizes and sketches leave a link possible.  No
-   entry is capped.
+   with each other where they share one of their rarest shingles, as all linked
+   sets do.  No entry is capped.
 4. Connected components of the links are the groups.
 
 Words are runs without white space, with A-Z lower-cased.  Shorter documents
@@ -33,7 +33,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,8 +47,8 @@ BYTE_VALUES = np.random.default_rng(5).integers(0, 2**64, 256, dtype=np.uint64)
 IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 SIDE, ROWS = 8, 3
 #: A sketch holds two bits of each of the 48 minimum values.  Sets at 0.85
-#: differ in 5.4 of these pairs on average, with a standard deviation of 2.2.
-MOST_DIFFERENT = 20
+#: differ in 5.4 of these pairs on average, with a standard deviation of 2.2; one in 50,000 of them differs in more than 15.
+MOST_DIFFERENT = 15
 PAIRS_OF_BITS = int("01" * (SIDE * ROWS), 2)
 
 
@@ -191,14 +191,18 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     left = sets.select("set", "right", F.posexplode("left").alias("_i", "_x"))
     keys = left.select("set", "_i", "_x", F.posexplode("right").alias("_j", "_y"))
     entries = keys.select(F.xxhash64("_i", "_x", "_j", "_y").alias("key"), "set")
-    shared = entries.groupBy("key").agg(F.min("set").alias("first"), F.count(F.lit(1)).alias("_members")).filter("_members > 1")
-    entries = stored(entries.join(shared.select("key", "first"), "key"), f"{folder}/entries")
+    shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+    entries = stored(entries.join(shared, "key"), f"{folder}/entries")
+    # The text that others were copied from shares the most entries with them, so it becomes their centre.
+    weighed = entries.join(entries.groupBy("set").agg(F.sum("members").alias("met")), "set")
+    centre = weighed.groupBy("key").agg(F.max(F.struct("met", "set")).alias("centre")).select("key", F.col("centre.set").alias("centre"))
+    entries = stored(entries.select("key", "set").join(centre, "key"), f"{folder}/centres")
 
     wanted = sets.join(entries.select("set").distinct(), "set", "left_semi")
     texts = stored(docs.join(wanted.select("set", "id", "_h"), ["id", "_h"]).select("set", "text"), f"{folder}/texts")
 
     sketches = wanted.select("set", F.struct("n", "low", "high").alias("sketch"))
-    pairs = entries.filter("first != set").select(F.col("first").alias("a"), F.col("set").alias("b")).distinct()
+    pairs = entries.filter("centre != set").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     pairs = stored(pairs.filter(_may_link("sketch_a", "sketch_b", percent)).select("a", "b"), f"{folder}/pairs-0")
@@ -206,7 +210,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     nodes = sets.select(F.col("set").alias("id"))
     groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-0")
 
-    rest = stored(_apart(entries, groups, sketches, percent).join(pairs, ["a", "b"], "left_anti"), f"{folder}/pairs-1")
+    rest = stored(_apart(entries, groups, texts, percent).join(_either_way(pairs), ["a", "b"], "left_anti"), f"{folder}/pairs-1")
     if not rest.isEmpty():
         links = links.unionByName(stored(_linked(rest, texts, percent), f"{folder}/links-1"))
         groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-1")
@@ -220,11 +224,33 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     return members.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _apart(entries: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one table entry that no chain of links joins yet and that may be linked."""
+def _either_way(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _shingles(texts: pa.Array) -> pa.Array:
+    return pa.array([shingles(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+
+
+def _apart(entries: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs that no chain of links joins yet, of sets that met in a table, and that may be linked.
+
+    Sets that share ``percent`` % have a shingle in common among the rarest
+    ``100 - percent`` % of each.  So sets meet on those shingles alone: copies of
+    one text that differ too much meet rarely, however many there are.
+    """
     known = entries.select("key", "set").join(groups.withColumnRenamed("id", "set"), "set")
     several = known.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("key")
-    mixed = known.join(several, "key").join(sketches, "set")
-    a, b = mixed.alias("a"), mixed.alias("b")
-    met = (F.col("a.key") == F.col("b.key")) & (F.col("a.set") < F.col("b.set")) & (F.col("a.component") != F.col("b.component"))
-    return a.join(b, met & _may_link("a.sketch", "b.sketch", percent)).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    mixed = known.join(several, "key").select("set", "component").distinct()
+    held = texts.join(mixed, "set").select("set", "component", _shingles("text").alias("own")).dropDuplicates(["set"])
+    one = held.select("set", "component", F.size("own").alias("n"), F.explode("own").alias("shingle"))
+    shared = one.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    of_set = Window.partitionBy("set")
+    alone = F.col("n") - F.count(F.lit(1)).over(of_set)  # shingles that no other set has come first
+    rank = alone + F.row_number().over(of_set.orderBy("sets", "shingle"))
+    rare = one.join(shared, "shingle").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
+    a, b = rare.alias("a"), rare.alias("b")
+    size = (F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.set") < F.col("b.set"))
+    met = (F.col("a.shingle") == F.col("b.shingle")) & size & (100 * F.col("a.n") >= percent * F.col("b.n")) & (F.col("a.component") != F.col("b.component"))
+    return a.join(b, met).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
