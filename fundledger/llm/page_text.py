@@ -91,7 +91,7 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] not in INLINE:
                     break
         mark = tag + "".join(f".{w}" for w in sorted(named))
-        plain = plain and not named and tag in PLAIN if inside or tag in ("article", "main") else tag in ("article", "main")
+        plain = tag in ("article", "main") or inside and plain and not named and tag in PLAIN
         self.open.append((tag, f"{place}/{mark}", plain, aside))
 
     def handle_endtag(self, tag: str) -> None:
