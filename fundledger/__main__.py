@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m fundledger JOB LEDGER_FOLDER [--out PATH] [--master local[8]] [--show N]
+    python -m fundledger JOB LEDGER_FOLDER [--year 2017] [--period 6] [--fund 101] [--project CODE]
+                                           [--out PATH] [--master local[8]] [--show N]
 
 Without ``--out`` the first rows are printed; with it the result is written as
 Parquet to PATH (replacing it).  ``python -m fundledger --list`` names the jobs.
@@ -15,6 +16,9 @@ from fundledger import jobs
 from fundledger.session import build_session
 
 
+PARAMETERS = {"year": int, "period": int, "fund": str, "project": str}
+
+
 def job_names() -> list[str]:
     return sorted(
         name
@@ -31,14 +35,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    for name, kind in PARAMETERS.items():
+        parser.add_argument(f"--{name}", type=kind, help="parameter of reports and summaries")
     args = parser.parse_args(argv)
     if args.list or not args.job:
         print("\n".join(job_names()))
         return
     if args.job not in job_names() or not args.source:
         parser.error(f"unknown job {args.job!r} or missing ledger folder; see --list")
+    job = getattr(jobs, args.job)
+    given = {k: getattr(args, k) for k in PARAMETERS if getattr(args, k) is not None}
+    if given and "params" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} takes no parameters")
     spark = build_session(args.master)
-    df = getattr(jobs, args.job)(spark, args.source)
+    df = job(spark, args.source, **given)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:

@@ -1,7 +1,8 @@
 """Runnable jobs: each takes a session and the folder holding the ledger tables.
 
 A job reads the tables with their declared schemas, builds its plan and
-returns the result as a DataFrame.  Jobs whose result is a table others read
+returns the result as a DataFrame.  Reports and summaries also take their
+parameters by name (``year``, ``period``, ``fund``, ``project``).  Jobs whose result is a table others read
 (reports, statements, loads, lookup tables) also write it, below the folder
 named by ``spark.checkpoint.dir``, and return the written table.
 """
@@ -44,29 +45,29 @@ def written(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequenc
 # ----------------------------------------------------------------- reports
 
 
-def financial_planning_report(spark: SparkSession, source: str) -> DataFrame:
-    return written(spark, "financial_planning_report", R.financial_planning_report(read_ledger(spark, source)))
+def financial_planning_report(spark: SparkSession, source: str, **params) -> DataFrame:
+    return written(spark, "financial_planning_report", R.financial_planning_report(read_ledger(spark, source), **params))
 
 
-def quarterly_report(spark: SparkSession, source: str) -> DataFrame:
-    report = R.quarterly_report(read_ledger(spark, source), ordered=False)
+def quarterly_report(spark: SparkSession, source: str, **params) -> DataFrame:
+    report = R.quarterly_report(read_ledger(spark, source), ordered=False, **params)
     return R.order_by_object(written(spark, "quarterly_report", report))
 
 
-def project_detail_report(spark: SparkSession, source: str) -> DataFrame:
-    return R.project_detail_report(read_ledger(spark, source))
+def project_detail_report(spark: SparkSession, source: str, **params) -> DataFrame:
+    return R.project_detail_report(read_ledger(spark, source), **params)
 
 
-def department_summary(spark: SparkSession, source: str) -> DataFrame:
-    return S.department_summary(read_ledger(spark, source))
+def department_summary(spark: SparkSession, source: str, **params) -> DataFrame:
+    return S.department_summary(read_ledger(spark, source), **params)
 
 
-def category_summary(spark: SparkSession, source: str) -> DataFrame:
-    return S.category_summary(read_ledger(spark, source))
+def category_summary(spark: SparkSession, source: str, **params) -> DataFrame:
+    return S.category_summary(read_ledger(spark, source), **params)
 
 
-def fund_category_statement(spark: SparkSession, source: str) -> DataFrame:
-    statement = S.fund_category_statement(read_ledger(spark, source))
+def fund_category_statement(spark: SparkSession, source: str, **params) -> DataFrame:
+    statement = S.fund_category_statement(read_ledger(spark, source), **params)
     return written(spark, "fund_category_statement", statement, ["a_fund_seg1"])
 
 
@@ -324,11 +325,8 @@ def ingest_project_ledger(spark: SparkSession, source: str) -> DataFrame:
 
 
 def ledger_quality_report(spark: SparkSession, source: str) -> DataFrame:
-    ledger = read_ledger(spark, source)
-    counts = I.ledger_quality_report(ledger)
-    log = job_folder(spark, "ledger_quality_log")
-    counts.withColumn("run_at", F.current_timestamp()).write.mode("append").parquet(log)
-    return spark.read.parquet(log).drop("run_at")
+    """Log the quality counts and return them; repeated account keys stop the load."""
+    return I.quality_gate(spark, read_ledger(spark, source), job_folder(spark, "ledger_quality_log"))
 
 
 # ------------------------------------------------------- upserts and streams

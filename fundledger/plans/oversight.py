@@ -62,9 +62,10 @@ def posting_anomaly_scores(ledger: Ledger, accuracy: int = 1000) -> DataFrame:
     Groups are (org, object, source, period).  The score is the robust
     z-score ``|net - median| / (1.4826 * MAD)``, the median and the median
     absolute deviation taken with ``percentile_approx`` (a mergeable sketch,
-    so a large group is summarized in parts).  A group whose amounts are all
-    equal scores 0 for its postings at the median and NULL (undefined) for
-    others; a posting without a net scores NULL.  Groups are totalled
+    so a large group is summarized in parts).  Where over half of a group has
+    one amount that deviation is 0, and the mean absolute deviation, times
+    1.2533, takes its place.  A posting at the median scores 0, one without a
+    net scores NULL.  Groups are totalled
     separately, then attached to postings by key.
     """
     keys = [*PAIR_KEYS, "j_jnl_source", "j_transact_period"]
@@ -77,7 +78,10 @@ def posting_anomaly_scores(ledger: Ledger, accuracy: int = 1000) -> DataFrame:
     mad = (
         null_safe_join(p.select(*keys, "__net"), med.select(*keys, "__median"), keys)
         .groupBy(*keys)
-        .agg(F.percentile_approx(F.abs(F.col("__net") - F.col("__median")), 0.5, accuracy).alias("__mad"))
+        .agg(
+            F.percentile_approx(F.abs(F.col("__net") - F.col("__median")), 0.5, accuracy).alias("__mad"),
+            F.avg(F.abs(F.col("__net") - F.col("__median"))).alias("__mean_dev"),
+        )
     )
     stats = null_safe_join(med, mad, keys, "left")
     scored = null_safe_join(p, stats, keys, "left")
@@ -86,6 +90,7 @@ def posting_anomaly_scores(ledger: Ledger, accuracy: int = 1000) -> DataFrame:
         F.when(F.col("__net").isNull(), F.lit(None).cast("double"))
         .when(dev == 0, F.lit(0.0))
         .when(F.col("__mad") > 0, dev / (F.lit(1.4826) * F.col("__mad")))
+        .otherwise(dev / (F.lit(1.2533) * F.col("__mean_dev")))
     )
     return scored.select(
         "j_jnl_number",

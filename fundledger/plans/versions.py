@@ -21,7 +21,8 @@ VERSION_KEYS = ("j_jnl_number", "j_jnl_line")
 
 
 def posting_month(col: str = "j_post_dt") -> F.Column:
-    return F.date_format(F.col(col), "yyyy-MM")
+    """The month a posting belongs to; postings without a time form the batch ``undated``."""
+    return F.coalesce(F.date_format(F.col(col), "yyyy-MM"), F.lit("undated"))
 
 
 def committed_batches(spark: SparkSession, log: str) -> set[str]:
@@ -37,7 +38,7 @@ def record_batch(spark: SparkSession, log: str, batch: str) -> None:
 
 def monthly_batches(postings: DataFrame) -> list[str]:
     """The months present in the posting times, oldest first (one label per month)."""
-    return sorted(r.m for r in postings.select(posting_month().alias("m")).distinct().collect() if r.m is not None)
+    return sorted(r.m for r in postings.select(posting_month().alias("m")).distinct().collect())
 
 
 def merge_posting_versions(spark: SparkSession, postings: DataFrame, root: str, buckets: int = 64) -> DataFrame:
