@@ -29,6 +29,9 @@ from fundledger.session import job_folder
 from fundledger.sinks import stored
 
 PAGES, LEAST_ENTROPY = 8, 0.3
+#: Repeated places that are broadcast at most; more are joined by shuffles, with
+#: the pages of a host dealt into so many parts.
+BROADCAST_PLACES, PARTS = 100_000, 32
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -142,12 +145,20 @@ def repeated_places(pages: DataFrame) -> DataFrame:
     return low.groupBy("host").agg(F.collect_list("place").alias("places"))  # as many as the site's templates have places
 
 
+def _with_places(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """``pages`` with their host's ``places``, without shuffling texts while those are few."""
+    if (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_PLACES:
+        return pages.join(F.broadcast(places), "host", "left")
+    spread = places.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return pages.withColumn("_part", F.pmod(F.xxhash64("blocks"), F.lit(PARTS)).cast("int")).join(spread, ["host", "_part"], "left")
+
+
 def main_text(df: DataFrame, html_col: str = "html", url_col: str = "url", name: str = "main_text") -> DataFrame:
     """``df`` without ``html_col``, and with the column ``name``: the page's main text."""
     own = [c for c in df.columns if c not in (html_col, name)]
     host = F.lower(F.regexp_extract(F.col(url_col), "://([^/?#]*)", 1))
     rows = df.select(F.struct(*own).alias("row"), F.coalesce(host, F.lit("")).alias("host"), _blocks(html_col).alias("blocks"))
     rows = stored(rows, job_folder(df.sparkSession, "page-blocks"))
-    rows = rows.join(repeated_places(rows), "host", "left").withColumn("places", F.coalesce("places", F.array().cast("array<string>")))
+    rows = _with_places(rows, stored(repeated_places(rows), job_folder(df.sparkSession, "repeated-places"))).withColumn("places", F.coalesce("places", F.array().cast("array<string>")))
     kept = F.filter("blocks", lambda b: b["plain"] | ~F.array_contains("places", b["place"]))
     return rows.select("row.*", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias(name))
