@@ -25,6 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundledger.session import job_folder
+from fundledger.sinks import stored
+
 #: Labelled documents to learn from, about; terms in the lexicon at most.
 SAMPLE, TERMS = 20_000, 200
 STEM = range(4, 13)
@@ -174,7 +177,9 @@ def with_toxicity(df: DataFrame, labelled: DataFrame, text_col: str = "text", na
     """
     rows = labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     share = min(1.0, SAMPLE / max(1, rows.count()))
-    training = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(1_000_000 * share)))
+    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(1_000_000 * share)))
+    # Four passes follow: stored, the texts meet their labels once.
+    training = stored(drawn, job_folder(df.sparkSession, "toxicity"))
     lexicon = learn_lexicon(training)
     seen = training.groupBy(_severity(F.col("text"), lexicon).alias("severity"), "label").agg(F.count(F.lit(1)).alias("n"))
     points = np.array([(r.severity, r.label, r.n) for r in seen.collect()], np.float64).reshape(-1, 3)
