@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from fundledger.plans import reports
+from fundledger.plans import projects, reports
 from fundledger.schemas import TABLES
 from fundledger.sources.ledger import Ledger
 
@@ -130,3 +130,41 @@ def test_project_rows(spark):
         (z, D(60), "last"),
     ]
     assert all(r.a_vendor_name == "Vendor one" and r.ma_project_title == "Project one" for r in got)
+
+
+@pytest.mark.parametrize("rows_per_task", [2_000_000, 1])
+def test_accounts_that_share_postings_merge_equal_rows(spark, rows_per_task):
+    # Made-up accounts that differ in their project alone; the second posting lacks a credit.
+    budgets = (1000, 900, 1100, 1200)
+    accounts = [account("10400001", "410000", "E", "40", "104", budgets, project=p) for p in ("A1", "B1")]
+    half = (2, 1, "10400001 ", "410000", 2018, 2, "API", D(5), None, dt.datetime(2018, 2, 1), None)
+    ledger = ledger_of(spark, gl_master=accounts, gl_detail=[posting(1, "10400001", "410000 ", 2018, 1, "API ", 10, 0), half])
+    got = reports.quarterly_report(ledger, year=2018, period=13, fund="104", rows_per_task=rows_per_task).collect()
+    assert [(r.row1, r.row2, r.cy_net_amount, r.current_year_budget) for r in got] == [(1, 1, D(10), D(1000)), (2, 2, None, D(0))]
+
+
+def test_planning_keeps_operating_accounts_and_reads_closed_budgets(spark):
+    # Made-up accounts without postings; the first one's books of last year are closed.
+    budgets = tuple(map(D, (1000, 900, 1100, 1200)))
+    kinds = [("410000", "E", "40"), ("420000", "B", "40"), ("430000", "E", "00"), ("440000", "E", "BF"), ("450000", "E", None), ("460000", None, "40")]
+    accounts = [("10100001", o, "", t, c, "101", 2019, 2019, *budgets) for o, t, c in kinds]
+    got = reports.financial_planning_report(ledger_of(spark, gl_master=accounts)).collect()
+    assert [(r.a_object, r.row1, r.row2, r.cy_net_amount, r.cy_budget3, r.ly_budget2) for r in got] == [("410000", 1, 1, D(0), D(1000), D(900))]
+
+
+def test_project_lookups_repeat_and_miss(spark):
+    # Made-up lines: padded codes match, other case does not, a vendor stored twice gives two rows.
+    def tx(project, source, amount, obj, ref):
+        return (project, source, D(amount), "x", dt.datetime(2018, 1, amount), obj, ref)
+
+    ledger = ledger_of(
+        spark,
+        pa_transact_detail=[tx("P1 ", "API", 1, "410000 ", "V1"), tx("p1", "API", 2, "410000", "V1"), tx("P1", "PAC ", 3, "999999", None), tx("P1", None, 4, "410000", "V1")],
+        gl_object=[("410000", "Services")],
+        ap_vendor=[("V1", "One"), ("V1 ", "Uno")],
+        pa_project_master=[("P1", "Project one")],
+    )
+    got = Counter((r.a_project, r.project_actual, r.a_object_desc, r.a_vendor_name) for r in reports.project_detail_report(ledger, project="P1").collect())
+    assert got == Counter([("P1", D(1), "Services", "One"), ("P1", D(1), "Services", "Uno"), ("P1", D(3), None, None)])
+    totals = {tuple(r) for r in projects.project_totals(ledger).collect()}
+    assert totals == {("P1", "Project one", D(0), D(5), 3), ("p1", None, D(0), D(4), 2)}
