@@ -28,8 +28,11 @@ from pyspark.sql import types as T
 from fundledger.session import job_folder
 from fundledger.sinks import stored
 
-#: Labelled documents to learn from, about; terms in the lexicon at most.
-SAMPLE, TERMS = 20_000, 200
+#: Toxic texts that a term stands in at least, whatever the size of the corpus,
+#: and how likely chance may at most explain that they are toxic.
+LEAST_TEXTS, CHANCE = 4, 0.01
+#: Terms in the lexicon at most.
+TERMS = 200
 STEM = range(4, 13)
 WINDOW = 8
 #: Weight of a misspelled hit, and of a quoted one, against a plain exact hit.
@@ -129,10 +132,13 @@ def _stems(text: str) -> set[str]:
 def learn_lexicon(training: DataFrame) -> Lexicon:
     """Terms over-represented in toxic rows of ``training`` (text, label).
 
-    Counts are of documents.  A term stands in at least 3 % of the toxic ones
-    (and 3 of them), and nine in ten documents with it are toxic.  Of terms
-    that extend each other in equally many documents the longest stays.  Words
-    whose supposed misspellings stand in clean texts are matched exactly.
+    Counts are of texts.  A term stands in
+    ``LEAST_TEXTS`` toxic ones or more, nine in ten texts with it are toxic, and
+    chance explains that with a probability of ``CHANCE`` at most (Chernoff's
+    bound).  None of this rises with the corpus, so words of a language with few
+    texts are learned too.  Of terms that extend each
+    other in equally many texts the longest stays.  Words whose supposed
+    misspellings stand in clean texts are matched exactly.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,21 +146,34 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
         for batch in batches:
             for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "label")), strict=True):
                 found[label].update(_stems(text))
-        every = list(found[0].keys() | found[1].keys())
-        yield pa.RecordBatch.from_pydict({"term": pa.array(every, pa.string()), **{k: pa.array([c[t] for t in every], pa.int64()) for k, c in zip(("clean", "toxic"), found, strict=True)}})
+            if len(found[0]) + len(found[1]) > REMEMBERED:
+                yield summed(*found)
+                found = Counter(), Counter()
+        yield summed(*found)
+
+    def summed(clean: Counter, toxic: Counter) -> pa.RecordBatch:
+        every = list(clean.keys() | toxic.keys())
+        numbers = {k: pa.array([c[t] for t in every], pa.int64()) for k, c in (("clean", clean), ("toxic", toxic))}
+        return pa.RecordBatch.from_pydict({"term": pa.array(every, pa.string()), **numbers})
 
     def misread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {w for b in batches for t in b.column("text").to_pylist() for x in set(t.lower().split()) for w in lexicon.misspelled(x.strip(EDGES)) if w != x.strip(EDGES)}
         yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(found), pa.string())})
 
     sizes = {r.label: r.n for r in training.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    toxic = sizes.get(1, 0)
+    share = sizes.get(1, 0) / max(1, sum(sizes.values()))
+    if not 0 < share < 1:
+        return Lexicon(frozenset(), frozenset())
     sums = training.mapInArrow(counted, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    rare = (F.col("toxic") >= max(3, 0.03 * toxic)) & (F.col("toxic") >= 9 * F.col("clean"))
-    counts = {r.term: r.toxic for r in sums.filter(rare).orderBy(F.desc("toxic"), "term").limit(TERMS * 10).collect()}
-    words = {t.strip() for t, n in counts.items() if t.endswith(" ") and all(counts[s] <= 1.1 * n for s in counts if t.startswith(s))}
-    stems = {t for t in counts if not t.endswith(" ") and not any(w.startswith(t) or t.startswith(w) for w in words)}
-    stems = {t for t in stems if not any(t != s and t.startswith(s) for s in stems)}  # the shortest of each family
+    n, clean, toxic = F.col("clean") + F.col("toxic"), F.col("clean"), F.col("toxic")
+    evidence = toxic * F.log(toxic / (n * share)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - share)))).otherwise(0.0)
+    telling = sums.filter(toxic >= LEAST_TEXTS).filter((toxic >= 9 * clean) & (toxic > n * share) & (evidence >= -np.log(CHANCE)))
+    counts = {r.term: r.toxic for r in telling.collect()}  # terms of the lexicon
+    starts = lambda t: [t[:k] for k in range(STEM[0], len(t) + 1)]
+    words = {t.strip() for t, n in counts.items() if t.endswith(" ") and all(counts.get(s, 0) <= 1.1 * n for s in starts(t))}
+    inside = {s for w in words for s in starts(w)}
+    stems = {t for t in counts if not t.endswith(" ") and t not in inside and not words.intersection(starts(t))}
+    stems = {t for t in stems if not stems.intersection(starts(t[:-1]))}  # the shortest of each family
     lexicon = Lexicon(frozenset(sorted(words)[:TERMS]), frozenset(sorted(stems)[:TERMS]))
     exact = training.filter("label = 0").select("text").mapInArrow(misread, "term string").distinct().collect()  # terms of the lexicon
     return Lexicon(lexicon.words, lexicon.stems, frozenset(r.term for r in exact))
@@ -171,15 +190,13 @@ def _severity(text: Column, lexicon: Lexicon) -> Column:
 def with_toxicity(df: DataFrame, labelled: DataFrame, text_col: str = "text", name: str = "toxicity") -> DataFrame:
     """``df`` with the column ``name``: how likely the text is toxic, 0 to 1.
 
-    ``labelled`` has columns ``text`` and ``label`` (0 or 1); rows with nulls
-    are left out, and about ``SAMPLE`` rows, drawn by a hash of the text, are
-    used.  Without toxic examples every score is 0.
+    ``labelled`` has columns ``text`` and ``label`` (0 or 1).  All its rows are
+    used; rows with nulls are left out.  Without toxic
+    examples every score is 0.
     """
     rows = labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
-    share = min(1.0, SAMPLE / max(1, rows.count()))
-    drawn = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.lit(round(1_000_000 * share)))
     # Four passes follow: stored, the texts meet their labels once.
-    training = stored(drawn, job_folder(df.sparkSession, "toxicity"))
+    training = stored(rows, job_folder(df.sparkSession, "toxicity"))
     lexicon = learn_lexicon(training)
     seen = training.groupBy(_severity(F.col("text"), lexicon).alias("severity"), "label").agg(F.count(F.lit(1)).alias("n"))
     points = np.array([(r.severity, r.label, r.n) for r in seen.collect()], np.float64).reshape(-1, 3)

@@ -99,6 +99,14 @@ def test_toxicity_finds_misspelled_words_and_spares_quotation(spark, docs, none)
     assert toxicity.with_toxicity(docs, none.select("text", F.lit(1).alias("label"))).filter("toxicity > 0").count() == 0
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark):
+    # "grobbel" and "zumpfel" are invented insults; the second stands in 2 % of the toxic texts.
+    rows = [(f"you are a grobbel number {i}", 1) for i in range(400)] + [(f"ein zumpfel mit nummer {i}", 1) for i in range(8)]
+    rows += [(f"the weather is fine on day {i}, das wetter mit sonne", 0) for i in range(1200)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, label int"))
+    assert lexicon.weight("grobbel") == lexicon.weight("zumpfel") == 1 and lexicon.weight("weather") == 0
+
+
 def test_urls(spark):
     urls = [None, "", "nothing", "http://", "HTTPS://A.Example.ORG/en/1?x#y", "https://example.org/en/1/2", "http://example.org?/en/", "https://casino-bets.net/bonus"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("rule", F.lit(9))
