@@ -31,8 +31,6 @@ from fundledger.sinks import stored
 #: Toxic texts that a term stands in at least, whatever the size of the corpus,
 #: and how likely chance may at most explain that they are toxic.
 LEAST_TEXTS, CHANCE = 4, 0.01
-#: Terms in the lexicon at most.
-TERMS = 200
 STEM = range(4, 13)
 WINDOW = 8
 #: Weight of a misspelled hit, and of a quoted one, against a plain exact hit.
@@ -132,11 +130,11 @@ def _stems(text: str) -> set[str]:
 def learn_lexicon(training: DataFrame) -> Lexicon:
     """Terms over-represented in toxic rows of ``training`` (text, label).
 
-    Counts are of texts.  A term stands in
+    Counts are of texts, which ``training`` holds once each.  A term stands in
     ``LEAST_TEXTS`` toxic ones or more, nine in ten texts with it are toxic, and
     chance explains that with a probability of ``CHANCE`` at most (Chernoff's
     bound).  None of this rises with the corpus, so words of a language with few
-    texts are learned too.  Of terms that extend each
+    texts are learned too.  Every such term is kept; of terms that extend each
     other in equally many texts the longest stays.  Words whose supposed
     misspellings stand in clean texts are matched exactly.
     """
@@ -174,7 +172,7 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
     inside = {s for w in words for s in starts(w)}
     stems = {t for t in counts if not t.endswith(" ") and t not in inside and not words.intersection(starts(t))}
     stems = {t for t in stems if not stems.intersection(starts(t[:-1]))}  # the shortest of each family
-    lexicon = Lexicon(frozenset(sorted(words)[:TERMS]), frozenset(sorted(stems)[:TERMS]))
+    lexicon = Lexicon(frozenset(words), frozenset(stems))
     exact = training.filter("label = 0").select("text").mapInArrow(misread, "term string").distinct().collect()  # terms of the lexicon
     return Lexicon(lexicon.words, lexicon.stems, frozenset(r.term for r in exact))
 
@@ -191,12 +189,12 @@ def with_toxicity(df: DataFrame, labelled: DataFrame, text_col: str = "text", na
     """``df`` with the column ``name``: how likely the text is toxic, 0 to 1.
 
     ``labelled`` has columns ``text`` and ``label`` (0 or 1).  All its rows are
-    used; rows with nulls are left out.  Without toxic
+    used, copies of a text once; rows with nulls are left out.  Without toxic
     examples every score is 0.
     """
     rows = labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     # Four passes follow: stored, the texts meet their labels once.
-    training = stored(rows, job_folder(df.sparkSession, "toxicity"))
+    training = stored(rows.distinct(), job_folder(df.sparkSession, "toxicity"))
     lexicon = learn_lexicon(training)
     seen = training.groupBy(_severity(F.col("text"), lexicon).alias("severity"), "label").agg(F.count(F.lit(1)).alias("n"))
     points = np.array([(r.severity, r.label, r.n) for r in seen.collect()], np.float64).reshape(-1, 3)

@@ -107,6 +107,15 @@ def test_toxic_words_of_a_small_language_are_learned(spark):
     assert lexicon.weight("grobbel") == lexicon.weight("zumpfel") == 1 and lexicon.weight("weather") == 0
 
 
+def test_copies_of_a_long_toxic_text_do_not_displace_insults(spark):
+    # "zumpfel" is an invented insult; the long text holds 300 invented words of its own.
+    own = " ".join("".join("abcdefghij"[int(d)] for d in f"{i:03}") * 2 for i in range(300))
+    rows = [(own, 1)] * 50 + [(f"you are a zumpfel number {i}", 1) for i in range(20)] + [(f"the weather is fine on day {i}", 0) for i in range(200)]
+    asked = spark.createDataFrame([(1, "what a zumpfel"), (2, own.split()[0])], "doc_id int, text string")
+    insult, harmless = (r.toxicity for r in toxicity.with_toxicity(asked, spark.createDataFrame(rows, "text string, label int")).orderBy("doc_id").collect())
+    assert insult > 0.7 > 0.5 > harmless
+
+
 def test_urls(spark):
     urls = [None, "", "nothing", "http://", "HTTPS://A.Example.ORG/en/1?x#y", "https://example.org/en/1/2", "http://example.org?/en/", "https://casino-bets.net/bonus"]
     df = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string").withColumn("rule", F.lit(9))
