@@ -8,8 +8,11 @@ fingerprints are compared by the Jaccard similarity of the sets; sizes alone
 settle pairs whose larger set is too large to be similar.
 
 Texts with hardly any anchors, such as lists, are fingerprinted by the chains that
-start at each of their words, and texts without words have the fingerprint of nothing.  Equal texts always have equal
-fingerprints.  Null texts count as empty.
+start at each of their words.  All other fingerprints hold these chains as a second
+set: it is compared when the other text has hardly any anchors, so both sides of a
+comparison always have the same kind of signatures.  Texts without words have the
+fingerprint of nothing.  Equal texts always have equal fingerprints.  Null texts
+count as empty.
 """
 
 from __future__ import annotations
@@ -34,8 +37,13 @@ SPARSE = 12
 MARKS = b".,;:!?\"'()[]{}*|$%&#"
 
 
-def signatures(text: str, anchors: frozenset[bytes] = ANCHORS, chain: int = CHAIN) -> np.ndarray:
-    """Sorted distinct hashes of the anchored chains of ``text``."""
+def _hashed(chains: set[bytes]) -> np.ndarray:
+    """Sorted distinct hashes of ``chains``."""
+    return np.unique(np.fromiter(map(zlib.crc32, chains), "<u4", len(chains)))
+
+
+def signatures(text: str, anchors: frozenset[bytes] = ANCHORS, chain: int = CHAIN) -> list[np.ndarray]:
+    """Hashes of the anchored chains of ``text``, if it has enough, and of the chains from each word."""
     words = text.lower().encode().translate(None, MARKS).split()
     common = list(map(anchors.__contains__, words))
     content = [w for w, c in zip(words, common, strict=True) if not c]
@@ -44,16 +52,22 @@ def signatures(text: str, anchors: frozenset[bytes] = ANCHORS, chain: int = CHAI
     before = np.cumsum([0, *common[:-1]], dtype=np.int64)
     places = np.flatnonzero(common) - before[common] if any(common) else np.empty(0, np.int64)
     starts = [i for i in np.unique(places).tolist() if i + chain <= len(content)]
-    if len(starts) * SPARSE < len(words):
-        content, starts = words, range(max(1, len(words) - chain + 1)) if words else ()
-    chains = {b" ".join(content[i : i + chain]) for i in starts}
-    return np.unique(np.fromiter(map(zlib.crc32, chains), "<u4", len(chains)))
+    length = min(chain, len(words))
+    every = _hashed(set(map(b" ".join, zip(*(words[i:] for i in range(length)), strict=False))))
+    if len(starts) * SPARSE < len(words) or not words:
+        return [every]
+    return [_hashed({b" ".join(content[i : i + chain]) for i in starts}), every]
 
 
 def fingerprint(text: str | None) -> str:
-    """Size and hashes of the text's set of signatures, as ``size:base64``."""
-    own = signatures(text or "")
-    return f"{len(own)}:{base64.b64encode(own.tobytes()).decode()}"
+    """Size and hashes of each of the text's sets of signatures, as ``size:base64``, joined by colons."""
+    return ":".join(f"{len(own)}:{base64.b64encode(own.tobytes()).decode()}" for own in signatures(text or ""))
+
+
+def _sets(fingerprint: str) -> list[tuple[int, str]]:
+    """Size and encoded hashes of each set; the chains from each word come last."""
+    parts = fingerprint.split(":")
+    return list(zip(map(int, parts[::2]), parts[1::2], strict=True))
 
 
 def likeness(a: str, b: str, least: float = 0.0) -> float:
@@ -61,10 +75,12 @@ def likeness(a: str, b: str, least: float = 0.0) -> float:
 
     Two fingerprints of nothing are alike.
     """
-    (n, own), (m, other) = a.split(":"), b.split(":")
-    small, large = sorted((int(n), int(m)))
     if a == b:
         return 1.0
+    one, two = _sets(a), _sets(b)
+    kind = 0 if len(one) == len(two) else -1
+    (n, own), (m, other) = one[kind], two[kind]
+    small, large = sorted((n, m))
     if small <= least * large:
         return 0.0
     own, other = (np.frombuffer(base64.b64decode(x), "<u4") for x in (own, other))
@@ -91,23 +107,29 @@ def similar_pairs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     into partitions of sizes that are ``1 / least`` apart, so similar sets lie
     in the same partition or in neighbours; there they meet on a signature
     among the rarest ``1 - least`` of their set, which similar sets must share.
+    Texts with anchors meet each other on anchored chains, and texts with hardly
+    any on the chains from each word.
     """
     known = df.select(F.col(id_col).alias("id"), fingerprints(text_col).alias("print")).filter("id is not null").groupBy("print").agg(F.min("id").alias("id"))
 
-    @F.arrow_udf(T.ArrayType(T.LongType()))
+    @F.arrow_udf(T.ArrayType(T.ArrayType(T.LongType())))
     def hashes(prints: pa.Array) -> pa.Array:
-        return pa.array([np.frombuffer(base64.b64decode(p.as_py().split(":")[1]), "<u4").astype(np.int64) for p in prints], pa.list_(pa.int64()))
-
-    sizes = F.split_part("print", F.lit(":"), F.lit(1)).cast("int")
-    part = F.floor(F.log(sizes.cast("double")) / -np.log(least))
-    known = known.filter(sizes > 0).select("id", "print", sizes.alias("n"), part.alias("part"))
-    one = known.select("id", "n", "part", F.explode(hashes("print")).alias("h"))
-    frequent = one.groupBy("h").agg(F.count(F.lit(1)).alias("docs"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("docs", "h"))
-    rare = one.join(frequent, "h").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(least * F.col("n")) + 1)
-    a, b = rare.select("id", "n", "h", "part").alias("a"), rare.select("id", "n", "h", F.explode(F.array(F.col("part"), F.col("part") - 1)).alias("part")).alias("b")
+        return pa.array([[np.frombuffer(base64.b64decode(x), "<u4").astype(np.int64).tolist() for _, x in _sets(p.as_py())] for p in prints], pa.list_(pa.list_(pa.int64())))
+
+    # ``kind`` is 0 for chains from each word and 1 for anchored ones, ``kinds`` the number of the text's sets.
+    sets = known.select("id", hashes("print").alias("sets")).select("id", F.size("sets").alias("kinds"), F.posexplode(F.reverse("sets")).alias("kind", "own"))
+    n = F.size("own")
+    part = F.floor(F.log(n.cast("double")) / -np.log(least))
+    one = sets.filter(n > 0).select("id", "kinds", "kind", n.alias("n"), part.alias("part"), F.explode("own").alias("h"))
+    frequent = one.groupBy("kind", "h").agg(F.count(F.lit(1)).alias("docs"))
+    rank = F.row_number().over(Window.partitionBy("id", "kind").orderBy("docs", "h"))
+    rare = one.join(frequent, ["kind", "h"]).withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(least * F.col("n")) + 1)
+    own = ("id", "kinds", "kind", "n", "h")
+    a, b = rare.select(*own, "part").alias("a"), rare.select(*own, F.explode(F.array(F.col("part"), F.col("part") - 1)).alias("part")).alias("b")
     order = (F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.id") < F.col("b.id"))
-    met = a.join(b, (F.col("a.h") == F.col("b.h")) & (F.col("a.part") == F.col("b.part")) & order & (F.col("a.n") >= least * F.col("b.n")))
+    same = (F.col("a.kind") == F.col("b.kind")) & (F.col("a.h") == F.col("b.h")) & (F.col("a.part") == F.col("b.part"))
+    compared = F.col("a.kind") == F.least("a.kinds", "b.kinds") - 1
+    met = a.join(b, same & compared & order & (F.col("a.n") >= least * F.col("b.n")))
     pairs = met.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(known.select(F.col("id").alias(side), F.col("print").alias(f"_{side}")), side)

@@ -143,6 +143,17 @@ def test_fingerprints(spark, docs):
     assert [(r.a, r.b) for r in pairs.collect()] in ([(1, 2)], [(2, 1)])
 
 
+def test_near_copies_with_few_and_with_enough_anchors_are_alike(spark):
+    # Made-up texts: one anchor in twelve words, and the same with one anchor less.
+    words = [f"w{i}" for i in range(240)]
+    enough = " ".join("the" if i % 12 == 0 else w for i, w in enumerate(words))
+    few = enough.replace("the ", "one ", 1)
+    a, b = map(spot_signatures.fingerprint, (enough, few))
+    assert spot_signatures.likeness(a, b) == spot_signatures.likeness(b, a) > 0.95
+    pairs = spot_signatures.similar_pairs(spark.createDataFrame([(1, enough), (2, few), (3, "other words")], "doc_id bigint, text string"))
+    assert [{r.a, r.b} for r in pairs.collect()] == [{1, 2}]
+
+
 def test_shingles_count_words_between_ascii_spaces():
     assert len(near_copies.shingles("a b c d e f")) == 2 and len(near_copies.shingles("a b c")) == 1
     assert np.array_equal(near_copies.shingles("A b\tc d E f"), near_copies.shingles("a b c d e f"))
