@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundledger.llm.exact_copies import exact_copies
+
 #: Anchors: the most frequent articles, prepositions and forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
     "the a an of to in and is was for der die das und ein von zu le la les un une de des et est el los las que y en".encode().split()
@@ -100,10 +102,21 @@ def likenesses(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([None if x is None or y is None else likeness(x, y) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)], pa.float64())
 
 
+def representatives(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: ``id`` and ``representative``, the smallest id with an equal fingerprint.
+
+    ``similar_pairs`` names documents by their representatives, so both tables
+    together tell what every document is similar to.
+    """
+    prints = df.select(F.col(id_col).alias("id"), fingerprints(text_col).alias("print"))
+    return exact_copies(prints, "id", "print").select("id", F.col("keep_id").alias("representative"))
+
+
 def similar_pairs(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = 0.8) -> DataFrame:
     """Pairs (a, b, likeness) of texts whose signature sets are at least ``least`` alike.
 
-    Equal fingerprints stand once, under their smallest id.  Sets are dealt
+    Equal fingerprints stand once, under their smallest id; ``representatives``
+    gives that id for every document.  Sets are dealt
     into partitions of sizes that are ``1 / least`` apart, so similar sets lie
     in the same partition or in neighbours; there they meet on a signature
     among the rarest ``1 - least`` of their set, which similar sets must share.

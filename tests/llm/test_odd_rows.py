@@ -154,6 +154,14 @@ def test_near_copies_with_few_and_with_enough_anchors_are_alike(spark):
     assert [{r.a, r.b} for r in pairs.collect()] == [{1, 2}]
 
 
+def test_copies_are_members_of_similar_pairs(spark):
+    same, near = LONG.replace("word", "the w"), LONG.replace("word", "the w") + " the end is near"
+    docs = spark.createDataFrame([(5, same), (2, same), (9, same), (3, near), (None, near), (4, None), (6, "")], "doc_id bigint, text string")
+    found = {(r.id, r.representative) for r in spot_signatures.representatives(docs).collect()}
+    assert found == {(5, 2), (2, 2), (9, 2), (3, 3), (None, 3), (4, 4), (6, 4)}
+    assert [{r.a, r.b} for r in spot_signatures.similar_pairs(docs).collect()] == [{2, 3}]
+
+
 def test_shingles_count_words_between_ascii_spaces():
     assert len(near_copies.shingles("a b c d e f")) == 2 and len(near_copies.shingles("a b c")) == 1
     assert np.array_equal(near_copies.shingles("A b\tc d E f"), near_copies.shingles("a b c d e f"))
