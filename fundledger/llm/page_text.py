@@ -5,7 +5,9 @@ the markup: the chain of its containers with their classes.  Its content
 importance is the entropy of what the host's pages show there, relative to its
 maximum: menus and notices that repeat have little, articles much.  Its
 presentation importance comes from what containers are for; navigation,
-forms or adverts have none.  Branches of low importance are cut from each page.
+forms or adverts have none.  Branches without presentation importance are cut from
+each page.  Where content importance is low, what repeats is cut, and what only few
+of the host's pages show there stays.
 
 Hosts with fewer than ``PAGES`` pages say too little about repetition; there
 only presentation counts.  Paragraphs and headings of an article are judged by
@@ -21,7 +23,7 @@ import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,9 +31,11 @@ from fundledger.session import job_folder
 from fundledger.sinks import stored
 
 PAGES, LEAST_ENTROPY = 8, 0.3
-#: Repeated places that are broadcast at most; more are joined by shuffles, with
+#: Share of a place's pages below which a content is rare there.
+RARE = 0.01
+#: Repeated contents that are broadcast at most; more are joined by shuffles, with
 #: the pages of a host dealt into so many parts.
-BROADCAST_PLACES, PARTS = 100_000, 32
+BROADCAST_CONTENTS, PARTS = 100_000, 32
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -52,7 +56,7 @@ NAMES = frozenset(
 PLAIN = frozenset("article main p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody thead tr td th figure figcaption header html body".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-BLOCKS = T.ArrayType(T.StructType([T.StructField("place", T.StringType()), T.StructField("plain", T.BooleanType()), T.StructField("text", T.StringType())]))
+BLOCKS = T.ArrayType(T.StructType([T.StructField("place", T.StringType()), T.StructField("plain", T.BooleanType()), T.StructField("text", T.StringType()), T.StructField("first", T.BooleanType())]))
 
 
 class _Blocks(HTMLParser):
@@ -124,32 +128,49 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     return parser.blocks
 
 
+def _marked(blocks: list[tuple[str, bool, str]]) -> list[dict]:
+    """Blocks as rows; ``first`` tells whether the page shows the text at that place for the first time."""
+    seen, rows = set(), []
+    for place, plain, text in blocks:
+        rows.append({"place": place, "plain": plain, "text": text, "first": (place, text) not in seen})
+        seen.add((place, text))
+    return rows
+
+
 @F.arrow_udf(BLOCKS)
 def _blocks(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct([("place", pa.string()), ("plain", pa.bool_()), ("text", pa.string())]))
-    return pa.array([[dict(zip(("place", "plain", "text"), b, strict=True)) for b in page_blocks(p.as_py())] for p in pages], kind)
+    kind = pa.list_(pa.struct([("place", pa.string()), ("plain", pa.bool_()), ("text", pa.string()), ("first", pa.bool_())]))
+    return pa.array([_marked(page_blocks(p.as_py())) for p in pages], kind)
+
+
+def _content(block: Column) -> Column:
+    """Hash of a text and its place."""
+    return F.xxhash64(block["place"], block["text"])
 
 
-def repeated_places(pages: DataFrame) -> DataFrame:
-    """``host`` and ``places``: where the host's pages mostly show the same.
+def repeated_contents(pages: DataFrame) -> DataFrame:
+    """``host`` and ``repeated``: what repeats where the host's pages mostly show the same.
 
-    ``pages`` has ``host`` and ``blocks``.  What a page shows at a place counts
-    once, as a hash; equal ones are counted before entropy is taken, so a host
-    with very many pages is spread over all tasks.
+    ``pages`` has ``host`` and ``blocks``.  Equal contents are counted, as
+    hashes, before entropy is taken, so a host with very many pages is spread
+    over all tasks.  A content repeats if ``PAGES`` pages or half of them show
+    it, and it is not ``RARE`` there.
     """
-    shown = pages.select("host", F.explode(F.filter("blocks", lambda b: ~b["plain"])).alias("b")).select("host", "b.place", F.xxhash64("b.text").alias("content"))
-    counts = shown.groupBy("host", "place", "content").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    places = counts.groupBy("host", "place").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("nlogn"))
+    shown = pages.select("host", F.explode(F.filter("blocks", lambda b: ~b["plain"])).alias("b")).select("host", "b.place", _content(F.col("b")).alias("content"), "b.first")
+    counts = shown.groupBy("host", "place", "content").agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("first").alias("pages"))
+    places = counts.groupBy("host", "place").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("nlogn"), F.sum("pages").alias("all_pages"))
     entropy = (F.log("all") - F.col("nlogn") / F.col("all")) / F.log("all")
-    low = places.filter(F.col("all") >= PAGES).filter(entropy < LEAST_ENTROPY)
-    return low.groupBy("host").agg(F.collect_list("place").alias("places"))  # as many as the site's templates have places
+    low = places.filter(F.col("all") >= PAGES).filter(entropy < LEAST_ENTROPY).select("host", "place", "all_pages")
+    often = (F.col("pages") >= F.least(F.lit(PAGES), F.col("all_pages") / 2)) & (F.col("pages") >= RARE * F.col("all_pages"))
+    # At most 1 / RARE contents for each place of the site's templates.
+    return counts.join(low, ["host", "place"]).filter(often).groupBy("host").agg(F.collect_list("content").alias("repeated"))
 
 
-def _with_places(pages: DataFrame, places: DataFrame) -> DataFrame:
-    """``pages`` with their host's ``places``, without shuffling texts while those are few."""
-    if (places.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_PLACES:
-        return pages.join(F.broadcast(places), "host", "left")
-    spread = places.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+def _with_repeated(pages: DataFrame, contents: DataFrame) -> DataFrame:
+    """``pages`` with what their host repeats, without shuffling texts while that is little."""
+    if (contents.agg(F.sum(F.size("repeated"))).first()[0] or 0) <= BROADCAST_CONTENTS:
+        return pages.join(F.broadcast(contents), "host", "left")
+    spread = contents.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     return pages.withColumn("_part", F.pmod(F.xxhash64("blocks"), F.lit(PARTS)).cast("int")).join(spread, ["host", "_part"], "left")
 
 
@@ -159,6 +180,7 @@ def main_text(df: DataFrame, html_col: str = "html", url_col: str = "url", name:
     host = F.lower(F.regexp_extract(F.col(url_col), "://([^/?#]*)", 1))
     rows = df.select(F.struct(*own).alias("row"), F.coalesce(host, F.lit("")).alias("host"), _blocks(html_col).alias("blocks"))
     rows = stored(rows, job_folder(df.sparkSession, "page-blocks"))
-    rows = _with_places(rows, stored(repeated_places(rows), job_folder(df.sparkSession, "repeated-places"))).withColumn("places", F.coalesce("places", F.array().cast("array<string>")))
-    kept = F.filter("blocks", lambda b: b["plain"] | ~F.array_contains("places", b["place"]))
+    repeated = stored(repeated_contents(rows), job_folder(df.sparkSession, "repeated-contents"))
+    rows = _with_repeated(rows, repeated).withColumn("repeated", F.coalesce("repeated", F.array().cast("array<bigint>")))
+    kept = F.filter("blocks", lambda b: b["plain"] | ~F.array_contains("repeated", _content(b)))
     return rows.select("row.*", F.array_join(F.transform(kept, lambda b: b["text"]), " ").alias(name))

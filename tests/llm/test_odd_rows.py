@@ -134,6 +134,13 @@ def test_page_text(spark):
     assert got[3] == "A & B Some bold text 3 More" and got[98] == got[99] == "" and len(got) == 14
 
 
+def test_unique_pages_keep_their_text_among_copies(spark):
+    page = "<body><div class='x'>Always the same words</div><div class='content'><p>{}</p></div></body>"
+    rows = [(i, "http://h.example/a", page.format("Copied text")) for i in range(30)] + [(i, "http://h.example/b", page.format(f"Own text {i}")) for i in (30, 31)]
+    got = {r.page_id: r.main_text for r in page_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert got[30] == "Own text 30" and got[31] == "Own text 31" and got[0] == ""
+
+
 def test_fingerprints(spark, docs):
     same, near, other = LONG.replace("word", "the w"), LONG.replace("word", "the w") + " the end is near", LONG.replace("word", "the v")
     f = spot_signatures.fingerprint
