@@ -1,4 +1,4 @@
-"""Ready-made jobs over the ``documents``, ``labels`` and ``pages`` tables.
+"""Ready-made jobs over the ``documents``, ``labels``, ``pages`` and ``embeddings`` tables.
 
 Each function takes a session and the folder that holds the tables, applies
 one operator with production settings to the whole table, and returns a row
@@ -10,7 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundledger.llm import byte_bpe, exact_copies, near_copies, packing, page_text, personal_data, quality, toxicity, url_filter
+from fundledger.llm import (
+    byte_bpe,
+    embedding_copies,
+    exact_copies,
+    fill_in_middle,
+    near_copies,
+    packing,
+    page_text,
+    personal_data,
+    phrases,
+    quality,
+    toxicity,
+    url_filter,
+)
 
 SEQUENCE_LENGTH = 2048
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
@@ -94,3 +107,21 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     pages = url_filter.judged(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
     return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors with a cosine of 0.9 or more, and each one's number of links."""
+    return embedding_copies.embedding_copies(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+
+
+def fill_in_middle_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text rearranged for fill-in-the-middle training, as digests of the output and of the text rebuilt from it."""
+    docs = fill_in_middle.fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    fim = F.col("fim")
+    return docs.select("doc_id", "fim.n", "fim.form", "fim.prefix_chars", "fim.middle_chars", digest(fim["output"]).alias("output_sha256"), digest(fill_in_middle.restored(fim)).alias("restored_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words attract each other most."""
+    return phrases.collocations(table(spark, folder, "documents"))
