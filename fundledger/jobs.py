@@ -26,32 +26,26 @@ from fundledger.session import job_folder
 from fundledger.sources.ledger import read_ledger
 
 
-def written(spark: SparkSession, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as the table of job ``name`` and return the table as stored.
+def written(spark: SparkSession, source: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as the table of job ``name`` for this ``source`` and return the table as stored.
 
-    A partitioned table has only the partitions present in ``df`` replaced,
-    so rerunning one period or fund leaves the others as they were.  The read
-    uses the frame's own schema, so partition columns keep their types (fund
-    ``001`` stays text) and the column order is kept.
+    A rerun over the same source replaces the table.
     """
-    path = job_folder(spark, name)
-    if partition_by:
-        sinks.replace_partitions(df, path, partition_by)
-    else:
-        sinks.replace_table(df, path)
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    path = job_folder(spark, name, source)
+    sinks.replace_table(df, path, partition_by)
+    return sinks.read_table(spark, path, df.schema)
 
 
 # ----------------------------------------------------------------- reports
 
 
 def financial_planning_report(spark: SparkSession, source: str, **params) -> DataFrame:
-    return written(spark, "financial_planning_report", R.financial_planning_report(read_ledger(spark, source), **params))
+    return written(spark, source, "financial_planning_report", R.financial_planning_report(read_ledger(spark, source), **params))
 
 
 def quarterly_report(spark: SparkSession, source: str, **params) -> DataFrame:
     report = R.quarterly_report(read_ledger(spark, source), ordered=False, **params)
-    return R.order_by_object(written(spark, "quarterly_report", report))
+    return R.order_by_object(written(spark, source, "quarterly_report", report))
 
 
 def project_detail_report(spark: SparkSession, source: str, **params) -> DataFrame:
@@ -68,7 +62,7 @@ def category_summary(spark: SparkSession, source: str, **params) -> DataFrame:
 
 def fund_category_statement(spark: SparkSession, source: str, **params) -> DataFrame:
     statement = S.fund_category_statement(read_ledger(spark, source), **params)
-    return written(spark, "fund_category_statement", statement, ["a_fund_seg1"])
+    return written(spark, source, "fund_category_statement", statement, ["a_fund_seg1"])
 
 
 def department_summary_all_funds(spark: SparkSession, source: str) -> DataFrame:
@@ -77,11 +71,14 @@ def department_summary_all_funds(spark: SparkSession, source: str) -> DataFrame:
 
 def project_detail_all_projects(spark: SparkSession, source: str) -> DataFrame:
     rows = J.project_detail_all_projects(read_ledger(spark, source))
-    return written(spark, "project_detail_all_projects", rows, ["a_project"]).orderBy("a_project", "jl_effective_dt")
+    return written(spark, source, "project_detail_all_projects", rows, ["a_project"]).orderBy("a_project", "jl_effective_dt")
 
 
-def quarterly_snapshots(spark: SparkSession, source: str) -> DataFrame:
-    return written(spark, "quarterly_snapshots", S.quarterly_snapshots(read_ledger(spark, source)), ["report_period"])
+def quarterly_snapshots(spark: SparkSession, source: str, **params) -> DataFrame:
+    """All snapshots kept so far; a run replaces those of its own ``periods`` only."""
+    snapshots, path = S.quarterly_snapshots(read_ledger(spark, source), **params), job_folder(spark, "quarterly_snapshots", source)
+    sinks.replace_partitions(snapshots, path, ["report_period"])
+    return spark.read.schema(snapshots.schema).parquet(path).select(*snapshots.columns)
 
 
 def multi_year_planning_runs(spark: SparkSession, source: str) -> DataFrame:
@@ -104,11 +101,11 @@ def yoy_category_change(spark: SparkSession, source: str) -> DataFrame:
 
 
 def classify_accounts_monthly(spark: SparkSession, source: str) -> DataFrame:
-    return written(spark, "classify_accounts_monthly", A.classify_accounts_monthly(read_ledger(spark, source)))
+    return written(spark, source, "classify_accounts_monthly", A.classify_accounts_monthly(read_ledger(spark, source)))
 
 
 def classify_accounts_quarterly(spark: SparkSession, source: str) -> DataFrame:
-    return written(spark, "classify_accounts_quarterly", A.classify_accounts_quarterly(read_ledger(spark, source)))
+    return written(spark, source, "classify_accounts_quarterly", A.classify_accounts_quarterly(read_ledger(spark, source)))
 
 
 def unclassified_accounts(spark: SparkSession, source: str) -> DataFrame:
@@ -158,7 +155,7 @@ def orphan_postings(spark: SparkSession, source: str) -> DataFrame:
 
 def account_postings_enriched(spark: SparkSession, source: str) -> DataFrame:
     df = A.account_postings_enriched(read_ledger(spark, source))
-    return written(spark, "account_postings_enriched", df, ["j_transact_year"])
+    return written(spark, source, "account_postings_enriched", df, ["j_transact_year"])
 
 
 def fund_net_position_by_year(spark: SparkSession, source: str) -> DataFrame:
@@ -290,43 +287,43 @@ def vendor_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------- loads
 
 
-def _load_root(spark: SparkSession, name: str) -> I.LoadPaths:
-    return I.LoadPaths(job_folder(spark, name))
+def _load_root(spark: SparkSession, source: str, name: str) -> I.LoadPaths:
+    return I.LoadPaths(job_folder(spark, name, source))
 
 
 def ingest_accounts(spark: SparkSession, source: str) -> DataFrame:
     ledger = read_ledger(spark, source)
-    out = _load_root(spark, "ingest_accounts")
+    out = _load_root(spark, source, "ingest_accounts")
     I.load_accounts(ledger, out)
-    return spark.read.schema(ledger.gl_master.schema).parquet(out.table("accounts"))
+    return sinks.read_table(spark, out.table("accounts"), ledger.gl_master.schema)
 
 
 def ingest_postings(spark: SparkSession, source: str) -> DataFrame:
     ledger = read_ledger(spark, source)
-    out = _load_root(spark, "ingest_postings")
+    out = _load_root(spark, source, "ingest_postings")
     I.load_postings(ledger, out)
     schema = ledger.gl_detail.schema
-    return spark.read.schema(schema).parquet(out.table("postings")).select(*schema.names)
+    return sinks.read_table(spark, out.table("postings"), schema)
 
 
 def quarantine_postings(spark: SparkSession, source: str) -> DataFrame:
     ledger = read_ledger(spark, source)
-    out = _load_root(spark, "quarantine_postings")
+    out = _load_root(spark, source, "quarantine_postings")
     I.load_postings(ledger, out)
     schema = I.quarantine_postings(ledger).schema
-    return spark.read.schema(schema).parquet(out.table("postings_quarantine"))
+    return sinks.read_table(spark, out.table("postings_quarantine"), schema)
 
 
 def ingest_project_ledger(spark: SparkSession, source: str) -> DataFrame:
     ledger = read_ledger(spark, source)
-    out = _load_root(spark, "ingest_project_ledger")
+    out = _load_root(spark, source, "ingest_project_ledger")
     I.load_project_ledger(ledger, out)
-    return spark.read.schema(ledger.pa_transact_detail.schema).parquet(out.table("transactions"))
+    return sinks.read_table(spark, out.table("transactions"), ledger.pa_transact_detail.schema)
 
 
 def ledger_quality_report(spark: SparkSession, source: str) -> DataFrame:
     """Log the quality counts and return them; repeated account keys stop the load."""
-    return I.quality_gate(spark, read_ledger(spark, source), job_folder(spark, "ledger_quality_log"))
+    return I.quality_gate(spark, read_ledger(spark, source), job_folder(spark, "ledger_quality_log", source))
 
 
 # ------------------------------------------------------- upserts and streams
@@ -335,7 +332,7 @@ def ledger_quality_report(spark: SparkSession, source: str) -> DataFrame:
 def merge_posting_versions(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.plans.versions import merge_posting_versions as merge
 
-    return merge(spark, read_ledger(spark, source).gl_detail, job_folder(spark, "merge_posting_versions"))
+    return merge(spark, read_ledger(spark, source).gl_detail, job_folder(spark, "merge_posting_versions", source))
 
 
 def _stream(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -344,48 +341,48 @@ def _stream(spark: SparkSession, source: str, table: str) -> DataFrame:
     return stream_table(spark, source, table, files_per_batch=1)
 
 
-def _folders(spark: SparkSession, name: str):
+def _folders(spark: SparkSession, source: str, name: str):
     from fundledger.streaming.feeds import StreamFolders
 
-    return StreamFolders(job_folder(spark, name))
+    return StreamFolders(job_folder(spark, name, source))
 
 
 def stream_account_period_totals(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
-    return feeds.account_period_totals(_stream(spark, source, "gl_detail"), _folders(spark, "stream_account_period_totals"))
+    return feeds.account_period_totals(_stream(spark, source, "gl_detail"), _folders(spark, source, "stream_account_period_totals"))
 
 
 def stream_posting_upserts(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
-    return feeds.posting_upserts(_stream(spark, source, "gl_detail"), _folders(spark, "stream_posting_upserts"))
+    return feeds.posting_upserts(_stream(spark, source, "gl_detail"), _folders(spark, source, "stream_posting_upserts"))
 
 
 def stream_dedupe_postings(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
-    return feeds.dedupe_postings(_stream(spark, source, "gl_detail"), _folders(spark, "stream_dedupe_postings"))
+    return feeds.dedupe_postings(_stream(spark, source, "gl_detail"), _folders(spark, source, "stream_dedupe_postings"))
 
 
 def stream_late_posting_split(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
-    return feeds.late_posting_split(_stream(spark, source, "gl_detail"), _folders(spark, "stream_late_posting_split"))
+    return feeds.late_posting_split(_stream(spark, source, "gl_detail"), _folders(spark, source, "stream_late_posting_split"))
 
 
 def stream_fund_ytd_actuals(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
     accounts = read_ledger(spark, source).accounts
-    return feeds.fund_ytd_actuals(_stream(spark, source, "gl_detail"), accounts, _folders(spark, "stream_fund_ytd_actuals"))
+    return feeds.fund_ytd_actuals(_stream(spark, source, "gl_detail"), accounts, _folders(spark, source, "stream_fund_ytd_actuals"))
 
 
 def stream_project_running_totals(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
     return feeds.project_running_totals(
-        _stream(spark, source, "pa_transact_detail"), _folders(spark, "stream_project_running_totals")
+        _stream(spark, source, "pa_transact_detail"), _folders(spark, source, "stream_project_running_totals")
     )
 
 
@@ -393,7 +390,7 @@ def stream_vendor_monthly_spend(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.streaming import feeds
 
     return feeds.vendor_monthly_spend(
-        _stream(spark, source, "pa_transact_detail"), _folders(spark, "stream_vendor_monthly_spend")
+        _stream(spark, source, "pa_transact_detail"), _folders(spark, source, "stream_vendor_monthly_spend")
     )
 
 
@@ -402,14 +399,14 @@ def stream_budget_overrun_alerts(spark: SparkSession, source: str) -> DataFrame:
 
     accounts = read_ledger(spark, source).accounts
     return feeds.budget_overrun_alerts(
-        _stream(spark, source, "gl_detail"), accounts, _folders(spark, "stream_budget_overrun_alerts")
+        _stream(spark, source, "gl_detail"), accounts, _folders(spark, source, "stream_budget_overrun_alerts")
     )
 
 
 def incremental_category_refresh(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.plans.incremental import incremental_category_refresh as refresh
 
-    return refresh(spark, read_ledger(spark, source), job_folder(spark, "incremental_category_refresh"))
+    return refresh(spark, read_ledger(spark, source), job_folder(spark, "incremental_category_refresh", source))
 
 
 # -------------------------------------------------------------- oversight
@@ -431,3 +428,36 @@ def year_end_forecast_by_category(spark: SparkSession, source: str) -> DataFrame
     from fundledger.plans import oversight
 
     return oversight.year_end_forecast_by_category(read_ledger(spark, source))
+
+
+# ------------------------------------------------------- closing and control
+
+
+def quarter_end_publication(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import closing
+
+    return closing.quarter_end_publication(read_ledger(spark, source), job_folder(spark, "quarter_end_publication", source), **params)
+
+
+def year_end_close(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import closing
+
+    return closing.year_end_close(read_ledger(spark, source), job_folder(spark, "year_end_close", source), **params)
+
+
+def ledger_to_report_bridge(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import control
+
+    return control.ledger_to_report_bridge(read_ledger(spark, source))
+
+
+def duplicate_payment_candidates(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import control
+
+    return control.duplicate_payment_candidates(read_ledger(spark, source), **params)
+
+
+def available_budget(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import control
+
+    return control.available_budget(read_ledger(spark, source), **params)

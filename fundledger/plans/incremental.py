@@ -75,7 +75,7 @@ def incremental_category_refresh(
     shared_hot = None if collect_hot_years(key_sizes(all_shared)) is None else R.DETECT
 
     if INITIAL not in done:
-        sinks.replace_table(statement_for(None, INITIAL), statement, ["a_fund_seg1"])
+        sinks.replace_partitions(statement_for(None, INITIAL), statement, ["a_fund_seg1"])
         record_batch(spark, log, INITIAL)
     pending = [m for m in monthly_batches(postings) if m not in done]
     if pending:

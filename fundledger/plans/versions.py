@@ -54,7 +54,7 @@ def merge_posting_versions(spark: SparkSession, postings: DataFrame, root: str,
     pending = [m for m in months if m not in done]
     if pending:
         staged = rtrim_codes(postings, CODE_COLUMNS["gl_detail"]).withColumn("batch", posting_month())
-        sinks.replace_table(staged.repartition("batch"), arrivals, ["batch"])
+        sinks.replace_partitions(staged.filter(F.col("batch").isin(pending)).repartition("batch"), arrivals, ["batch"])
     for month in pending:
         batch = spark.read.schema(_with_batch(GL_DETAIL)).parquet(arrivals)
         batch = batch.filter(F.col("batch") == F.lit(month)).drop("batch")

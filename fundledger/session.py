@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -54,9 +55,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of the job ``name`` below the checkpoint root."""
-    return f"{checkpoint_root(spark)}/fundledger/{name}/{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """The folder of the job ``name`` below the checkpoint root.
+
+    A job that keeps tables or progress names the ``source`` it reads: every run
+    over that source gets the same folder, so it resumes or replaces what an
+    earlier run left.  Without a source the folder is new for each run.
+    """
+    own = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:32] if source else uuid.uuid4().hex
+    return f"{checkpoint_root(spark)}/fundledger/{name}/{own}"
 
 
 def local_path(path: str) -> str:

@@ -1,13 +1,16 @@
-"""Writing result tables: whole replacement, partition replacement and upserts.
+"""Writing result tables: published sets, partition replacement and upserts.
 
-Spark's file commit protocol makes each write visible only when its job
-commits, so a job that stops half-way leaves the previous table in place and a
-rerun writes the same rows again instead of adding to them.
+Tables that replace earlier ones are written to a new folder first.  One small
+file that names this folder, added last, makes them current.  A run that stops
+half-way therefore changes nothing for readers, and a rerun replaces the rows
+instead of adding to them.  Folders of replaced tables stay, for readers that
+still use them; clear them when none does.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,12 +19,43 @@ from pyspark.sql import types as T
 KEY_BUCKET = "key_bucket"
 
 
+PUBLISHED = T.StructType().add("edition", T.StringType()).add("number", T.LongType()).add("version", T.StringType())
+
+
+def publish(tables: Mapping[str, DataFrame], root: str, edition: str = "", partition_by: Sequence[str] = ()) -> None:
+    """Make ``tables`` the current ones of ``edition`` below ``root``: all of them or, after a failure, none.
+
+    Other editions stay as they were.
+    """
+    version = uuid.uuid4().hex
+    for name, df in tables.items():
+        writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+        writer.parquet(f"{root}/{version}/{name}")
+    spark = df.sparkSession
+    last = _log(spark, root).filter(F.col("edition") == edition).agg(F.max("number")).first()[0] or 0
+    spark.createDataFrame([(edition, last + 1, version)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{root}/published")
+
+
+def _log(spark: SparkSession, root: str) -> DataFrame:
+    return read_or_empty(spark, f"{root}/published", PUBLISHED)
+
+
+def published(spark: SparkSession, root: str, name: str, schema: T.StructType, edition: str = "") -> DataFrame:
+    """The current table ``name`` of ``edition`` below ``root``."""
+    found = _log(spark, root).filter(F.col("edition") == edition).orderBy(F.desc("number"), "version").first()
+    if found is None:
+        raise FileNotFoundError(f"nothing is published as {edition!r} below {root}")
+    return spark.read.schema(schema).parquet(f"{root}/{found.version}/{name}").select(*schema.names)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as the whole table at ``path``, replacing what was there."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    """Write ``df`` as the whole table at ``path``; :func:`read_table` reads it."""
+    publish({"table": df}, path, partition_by=partition_by)
+
+
+def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The table last written to ``path`` by :func:`replace_table`."""
+    return published(spark, path, "table", schema)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from fundledger import read_ledger
+from fundledger import read_ledger, sinks
 from fundledger.plans import ingest as I
 from fundledger.plans import postings as P
 from fundledger.plans import summaries as S
@@ -28,8 +28,8 @@ def test_posting_load_splits_every_row_once(spark, odd):
     out = I.LoadPaths(tempfile.mkdtemp(prefix="fundledger-load-"))
     I.load_postings(ledger, out)
     I.load_postings(ledger, out)  # a rerun replaces, never appends
-    accepted = spark.read.parquet(out.table("postings")).count()
-    rejected = spark.read.parquet(out.table("postings_quarantine"))
+    accepted = sinks.read_table(spark, out.table("postings"), ledger.gl_detail.schema).count()
+    rejected = sinks.read_table(spark, out.table("postings_quarantine"), I.quarantine_postings(ledger).schema)
     assert accepted + rejected.count() == ledger.gl_detail.count()
     assert set(r.reason for r in rejected.select("reason").distinct().collect()) <= {"null_period", "bad_period", "null_amount"}
 
@@ -58,8 +58,8 @@ def test_account_load_rejects_bad_rows_with_reasons(spark):
     }
     out = I.LoadPaths(tempfile.mkdtemp(prefix="fundledger-load-"))
     I.load_accounts(ledger, out)
-    assert spark.read.parquet(out.table("accounts")).count() == 1
-    assert spark.read.parquet(out.table("accounts_quarantine")).count() == 4
+    assert sinks.read_table(spark, out.table("accounts"), ledger.gl_master.schema).count() == 1
+    assert sinks.read_table(spark, out.table("accounts_quarantine"), I.account_checks(ledger).schema).count() == 4
 
 
 def test_quality_report_and_gate(spark, odd):
