@@ -5,9 +5,9 @@ and label it assigns.  Rules are tried in order and the first match wins; an
 account that no rule matches gets NULL code and label.  A rule that tests a
 NULL field does not match, so later rules may still catch the account.
 
-Conditions are SQL predicates over five placeholders - ``{obj}``, ``{type}``,
-``{charcode}``, ``{fund}`` and ``{project}`` - which a rule set binds to typed
-expressions.  Two rule sets ship with the library:
+A rule may test the object, account type, character code, fund and project, each
+against a list of codes and inclusive ranges, such as ``"347000-347999 361402"``;
+``"420000-"`` has no upper end.  Two rule sets ship with the library:
 
 * ``MONTHLY_RULES`` - the broad categories of the department planning report,
   comparing all codes as text;
@@ -22,7 +22,7 @@ evaluated inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -32,20 +32,28 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Codes:
-    """SQL expressions for the codes a rule may test, typed for comparison."""
+    """SQL expressions for the codes a rule may test, and which of them are numbers."""
 
     obj: str
     type: str
     charcode: str
     fund: str
     project: str
+    numbers: frozenset[str] = frozenset()
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A category and the codes that belong to it; a field left out is not tested."""
+
     code: str
     label: str
-    when: str
+    objects: str | None = None
+    but_not: str | None = None
+    type: str | None = None
+    charcode: str | None = None
+    fund: str | None = None
+    project: str | None = None
 
 
 def text_codes() -> Codes:
@@ -66,99 +74,100 @@ def numeric_codes() -> Codes:
         charcode="a_charcode",
         fund="CAST(a_fund_seg1 AS INT)",
         project="CASE WHEN rtrim(a_project) = '' THEN 0 ELSE try_cast(a_project AS INT) END",
+        numbers=frozenset({"obj", "fund", "project"}),
     )
 
 
 # Planning (monthly) categories: object, type and character code compared as
 # text; code, label and condition in the report's order.
 MONTHLY_RULES: tuple[Rule, ...] = (
-    Rule("31.1", "Property Tax", "{obj} BETWEEN '311100' AND '311104' AND {type} = 'R'"),
-    Rule("31.2", "Sales Taxes", "{obj} BETWEEN '313110' AND '313710' AND {type} = 'R'"),
-    Rule("31.61", "Business and Occupation Tax", "{obj} = '316100' AND {type} = 'R'"),
-    Rule("31.64", "Solid Waste Utility Tax", "{obj} BETWEEN '316401' AND '316470' AND {type} = 'R'"),
-    Rule("31.68", "Gambling Taxes", "{obj} BETWEEN '316800' AND '316840' AND {type} = 'R'"),
-    Rule("31.9", "Parking Tax", "{obj} BETWEEN '317200' AND '318120' AND {type} = 'R'"),
-    Rule("31.8", "Real Estate Excise Taxes", "{obj} BETWEEN '318340' AND '318350' AND {type} = 'R'"),
-    Rule("32", "Licenses and Permits", "{charcode} = '32'"),
-    Rule("33", "Intergovernmental Revenue", "{charcode} = '33'"),
-    Rule("34", "Charges for Goods and Services", "{charcode} = '34'"),
-    Rule("36", "Miscellaneous Revenue", "{charcode} BETWEEN '35' AND '39' AND {obj} <> '397000'"),
-    Rule("397", "Transfers In", "{obj} = '397000'"),
-    Rule("10", "Salaries and Benefits", "{charcode} BETWEEN '10' AND '20'"),
-    Rule("30", "Supplies", "{charcode} = '30'"),
-    Rule("41", "Professional Services", "{obj} BETWEEN '410000' AND '419999'"),
-    Rule("40", "Other Services", "{obj} > '420000' AND {charcode} = '40'"),
-    Rule("50", "Intergovernmental Services", "{charcode} = '50' AND {obj} <> '590000'"),
-    Rule("60", "Capital Outlay", "{charcode} = '60'"),
-    Rule("70", "Debt Services", "{charcode} BETWEEN '70' AND '80'"),
-    Rule("90", "Other Financing Uses", "{charcode} = '90' AND {obj} <> '597000'"),
-    Rule("597", "Transfers Out", "{obj} IN ('590000', '597000')"),
+    Rule("31.1", "Property Tax", objects="311100-311104", type="R"),
+    Rule("31.2", "Sales Taxes", objects="313110-313710", type="R"),
+    Rule("31.61", "Business and Occupation Tax", objects="316100", type="R"),
+    Rule("31.64", "Solid Waste Utility Tax", objects="316401-316470", type="R"),
+    Rule("31.68", "Gambling Taxes", objects="316800-316840", type="R"),
+    Rule("31.9", "Parking Tax", objects="317200-318120", type="R"),
+    Rule("31.8", "Real Estate Excise Taxes", objects="318340-318350", type="R"),
+    Rule("32", "Licenses and Permits", charcode="32"),
+    Rule("33", "Intergovernmental Revenue", charcode="33"),
+    Rule("34", "Charges for Goods and Services", charcode="34"),
+    Rule("36", "Miscellaneous Revenue", but_not="397000", charcode="35-39"),
+    Rule("397", "Transfers In", objects="397000"),
+    Rule("10", "Salaries and Benefits", charcode="10-20"),
+    Rule("30", "Supplies", charcode="30"),
+    Rule("41", "Professional Services", objects="410000-419999"),
+    Rule("40", "Other Services", objects="420000-", but_not="420000", charcode="40"),
+    Rule("50", "Intergovernmental Services", but_not="590000", charcode="50"),
+    Rule("60", "Capital Outlay", charcode="60"),
+    Rule("70", "Debt Services", charcode="70-80"),
+    Rule("90", "Other Financing Uses", but_not="597000", charcode="90"),
+    Rule("597", "Transfers Out", objects="590000 597000"),
 )
 
 # Quarterly categories: object, fund and project compared as integers, type and
 # character code as text; code, label and condition in the report's order.
 QUARTERLY_RULES: tuple[Rule, ...] = (
-    Rule("311", "Property Tax", "{obj} BETWEEN 311100 AND 311104 AND {type} = 'R'"),
-    Rule("313", "Sales Tax", "{obj} BETWEEN 313110 AND 313710 AND {type} = 'R'"),
-    Rule("316.1", "Business and Occupation Tax", "{obj} = 316100 AND {type} = 'R'"),
-    Rule("316.41", "Utility Tax", "{obj} BETWEEN 316401 AND 316470 AND {type} = 'R' AND {fund} = 1"),
-    Rule("316.42", "Solid Waste Utility Tax", "{obj} BETWEEN 316401 AND 316470 AND {type} = 'R' AND {fund} = 101"),
-    Rule("316.8", "Other Taxes", "{obj} BETWEEN 316800 AND 318110 AND {type} = 'R' AND {fund} = 1"),
-    Rule("317", "TBD Vehicle Fee", "{obj} = 317600"),
-    Rule("318.1", "Parking Tax", "{obj} = 318120"),
-    Rule("318.3", "Real Estate Excise Tax", "{obj} BETWEEN 318340 AND 318350 AND {type} = 'R'"),
-    Rule("321", "Miscellaneous Licenses and Receipts", "{obj} IN (321700, 321991, 322300)"),
-    Rule("321.91", "Franchise Fees", "{obj} BETWEEN 321910 AND 321912"),
-    Rule("321.99", "Business Licenses", "{obj} = 321990"),
-    Rule("322.1", "Permits - Building Related", "{obj} BETWEEN 322101 AND 322104"),
-    Rule("322.2", "Permits - Electrical", "{obj} = 322106"),
-    Rule("322.4", "Permits - Right of Way", "{obj} = 322400"),
-    Rule("333", "Federal Grants", "{obj} BETWEEN 331000 AND 333999"),
-    Rule("334", "State Grants", "{obj} BETWEEN 334000 AND 334999"),
-    Rule("336.1", "State Shared Revenues", "{obj} = 336060 AND {project} BETWEEN 21 AND 93"),
-    Rule("336.2", "Liquor Tax and Profits", "{obj} = 336060 AND {project} BETWEEN 94 AND 95"),
-    Rule("337", "Intergovernmental Revenues", "{obj} BETWEEN 337100 AND 337220 AND {obj} <> 337110"),
-    Rule("337.1", "Seattle City Light Franchise Fee", "{obj} = 337110"),
-    Rule("341", "Government and Public Safety Fees", "{obj} BETWEEN 341000 AND 342999"),
-    Rule("343", "Storm Drainage Fees and Charges", "{obj} BETWEEN 343000 AND 343999"),
-    Rule("345.1", "Planning and Development Fees", "{obj} IN (345830, 345892, 345893, 345894)"),
-    Rule("345.2", "Building Plan Review Fees", "{obj} IN (345810, 345831, 345832, 345833, 345834)"),
-    Rule("345.8", "Mitigation Fees", "{obj} IN (345811, 345820, 345850, 345851)"),
-    Rule("347", "Recreation Fees", "{obj} BETWEEN 347000 AND 347999"),
-    Rule("35", "Fines and Penalties", "{charcode} = '35'"),
-    Rule("361", "Investment Income", "{obj} BETWEEN 361000 AND 361410 AND {obj} NOT IN (361402, 361403)"),
-    Rule("362", "Rental Income", "{obj} BETWEEN 362000 AND 362999"),
-    Rule("363", "Miscellaneous Revenue", "{obj} BETWEEN 367000 AND 393100 AND {obj} NOT IN (361402, 361403, 368100, 368102)"),
-    Rule("368", "Special Assessment LID Revenue", "{obj} IN (361402, 361403, 368100, 368102)"),
-    Rule("395.1", "Sale of Capital Assets", "{obj} = 395100"),
-    Rule("395.2", "Compensation for Loss of Assets", "{obj} = 395200"),
-    Rule("397", "Transfers In", "{obj} IN (344100, 348000, 397000)"),
-    Rule("395.2", "Insurance Recoveries", "{obj} = 398000"),
-    Rule("10", "Salaries and Wages", "{obj} BETWEEN 110000 AND 120000"),
-    Rule("20", "Personnel Benefits", "{obj} BETWEEN 210000 AND 299999"),
-    Rule("30", "Supplies", "{obj} BETWEEN 300000 AND 399999 AND {type} = 'E'"),
-    Rule("41", "Professional Services", "{obj} BETWEEN 410000 AND 419999"),
-    Rule("42", "Telephone/Internet", "{obj} BETWEEN 420000 AND 429999"),
-    Rule("43", "Travel", "{obj} BETWEEN 430000 AND 439999"),
-    Rule("44", "Taxes and Assessments", "{obj} = 440000"),
-    Rule("45", "Operating Rents and Leases", "{obj} = 450000"),
-    Rule("46", "Insurance", "{obj} = 460000"),
-    Rule("47", "Utilities", "{obj} = 470000"),
-    Rule("48", "Repairs and Maintenance", "{obj} BETWEEN 480000 AND 489999"),
-    Rule("49", "Admissions and Trips", "{obj} = 494900"),
-    Rule("49.1", "Memberships and Dues", "{obj} = 494910"),
-    Rule("49.2", "Printing/Binding/Copying", "{obj} = 494920"),
-    Rule("49.3", "Registration and Training", "{obj} = 494930"),
-    Rule("49.4", "Subscriptions and Publications", "{obj} = 494940"),
-    Rule("49.5", "Miscellaneous Services", "{obj} IN (494010, 494020, 494030, 494950, 494960, 494970, 494980, 494990, 494995)"),
-    Rule("50", "Intergovernmental Services", "{obj} BETWEEN 500000 AND 589999 AND {obj} NOT IN (510100, 510300, 510350)"),
-    Rule("50.1", "Police Services", "{obj} = 510100"),
-    Rule("50.2", "Jail Services", "{obj} = 510300"),
-    Rule("50.3", "Municipal Court Services", "{obj} = 510350"),
-    Rule("60", "Capital Outlay", "{obj} BETWEEN 600000 AND 699999"),
-    Rule("70", "Debt Service Principal", "{obj} BETWEEN 700000 AND 799999"),
-    Rule("80", "Debt Service Interest", "{obj} BETWEEN 800000 AND 899999"),
-    Rule("90", "Transfers Out", "{obj} IN (590000, 597000)"),
+    Rule("311", "Property Tax", objects="311100-311104", type="R"),
+    Rule("313", "Sales Tax", objects="313110-313710", type="R"),
+    Rule("316.1", "Business and Occupation Tax", objects="316100", type="R"),
+    Rule("316.41", "Utility Tax", objects="316401-316470", type="R", fund="1"),
+    Rule("316.42", "Solid Waste Utility Tax", objects="316401-316470", type="R", fund="101"),
+    Rule("316.8", "Other Taxes", objects="316800-318110", type="R", fund="1"),
+    Rule("317", "TBD Vehicle Fee", objects="317600"),
+    Rule("318.1", "Parking Tax", objects="318120"),
+    Rule("318.3", "Real Estate Excise Tax", objects="318340-318350", type="R"),
+    Rule("321", "Miscellaneous Licenses and Receipts", objects="321700 321991 322300"),
+    Rule("321.91", "Franchise Fees", objects="321910-321912"),
+    Rule("321.99", "Business Licenses", objects="321990"),
+    Rule("322.1", "Permits - Building Related", objects="322101-322104"),
+    Rule("322.2", "Permits - Electrical", objects="322106"),
+    Rule("322.4", "Permits - Right of Way", objects="322400"),
+    Rule("333", "Federal Grants", objects="331000-333999"),
+    Rule("334", "State Grants", objects="334000-334999"),
+    Rule("336.1", "State Shared Revenues", objects="336060", project="21-93"),
+    Rule("336.2", "Liquor Tax and Profits", objects="336060", project="94-95"),
+    Rule("337", "Intergovernmental Revenues", objects="337100-337220", but_not="337110"),
+    Rule("337.1", "Seattle City Light Franchise Fee", objects="337110"),
+    Rule("341", "Government and Public Safety Fees", objects="341000-342999"),
+    Rule("343", "Storm Drainage Fees and Charges", objects="343000-343999"),
+    Rule("345.1", "Planning and Development Fees", objects="345830 345892 345893 345894"),
+    Rule("345.2", "Building Plan Review Fees", objects="345810 345831 345832 345833 345834"),
+    Rule("345.8", "Mitigation Fees", objects="345811 345820 345850 345851"),
+    Rule("347", "Recreation Fees", objects="347000-347999"),
+    Rule("35", "Fines and Penalties", charcode="35"),
+    Rule("361", "Investment Income", objects="361000-361410", but_not="361402 361403"),
+    Rule("362", "Rental Income", objects="362000-362999"),
+    Rule("363", "Miscellaneous Revenue", objects="367000-393100", but_not="361402 361403 368100 368102"),
+    Rule("368", "Special Assessment LID Revenue", objects="361402 361403 368100 368102"),
+    Rule("395.1", "Sale of Capital Assets", objects="395100"),
+    Rule("395.2", "Compensation for Loss of Assets", objects="395200"),
+    Rule("397", "Transfers In", objects="344100 348000 397000"),
+    Rule("395.2", "Insurance Recoveries", objects="398000"),
+    Rule("10", "Salaries and Wages", objects="110000-120000"),
+    Rule("20", "Personnel Benefits", objects="210000-299999"),
+    Rule("30", "Supplies", objects="300000-399999", type="E"),
+    Rule("41", "Professional Services", objects="410000-419999"),
+    Rule("42", "Telephone/Internet", objects="420000-429999"),
+    Rule("43", "Travel", objects="430000-439999"),
+    Rule("44", "Taxes and Assessments", objects="440000"),
+    Rule("45", "Operating Rents and Leases", objects="450000"),
+    Rule("46", "Insurance", objects="460000"),
+    Rule("47", "Utilities", objects="470000"),
+    Rule("48", "Repairs and Maintenance", objects="480000-489999"),
+    Rule("49", "Admissions and Trips", objects="494900"),
+    Rule("49.1", "Memberships and Dues", objects="494910"),
+    Rule("49.2", "Printing/Binding/Copying", objects="494920"),
+    Rule("49.3", "Registration and Training", objects="494930"),
+    Rule("49.4", "Subscriptions and Publications", objects="494940"),
+    Rule("49.5", "Miscellaneous Services", objects="494010 494020 494030 494950 494960 494970 494980 494990 494995"),
+    Rule("50", "Intergovernmental Services", objects="500000-589999", but_not="510100 510300 510350"),
+    Rule("50.1", "Police Services", objects="510100"),
+    Rule("50.2", "Jail Services", objects="510300"),
+    Rule("50.3", "Municipal Court Services", objects="510350"),
+    Rule("60", "Capital Outlay", objects="600000-699999"),
+    Rule("70", "Debt Service Principal", objects="700000-799999"),
+    Rule("80", "Debt Service Interest", objects="800000-899999"),
+    Rule("90", "Transfers Out", objects="590000 597000"),
 )
 
 
@@ -166,19 +175,60 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("'", "''") + "'"
 
 
-def category_sql(rules: Sequence[Rule], columns: dict[str, str]) -> str:
+def _listed(column: str, codes: str, number: bool) -> str:
+    """A test whether ``column`` is one of ``codes`` or lies in one of its ranges."""
+    literal = (lambda c: str(int(c))) if number else _sql_text
+    single, tests = [literal(c) for c in codes.split() if "-" not in c], []
+    if single:
+        tests.append(f"{column} IN ({', '.join(single)})")
+    for first, last in (c.split("-") for c in codes.split() if "-" in c):
+        tests.append(f"{column} BETWEEN {literal(first)} AND {literal(last)}" if last else f"{column} >= {literal(first)}")
+    return f"({' OR '.join(tests)})"
+
+
+def condition_sql(rule: Rule, columns: dict[str, str], numbers: frozenset[str]) -> str:
+    """Whether an account meets the rule's own condition; never NULL."""
+    fields = {"obj": rule.objects, "type": rule.type, "charcode": rule.charcode, "fund": rule.fund, "project": rule.project}
+    tests = [_listed(columns[f], codes, f in numbers) for f, codes in fields.items() if codes]
+    if rule.but_not:
+        tests.append(f"NOT {_listed(columns['obj'], rule.but_not, 'obj' in numbers)}")
+    return f"coalesce({' AND '.join(tests) or 'true'}, false)"
+
+
+def category_sql(rules: Sequence[Rule], columns: dict[str, str], numbers: frozenset[str]) -> str:
     """One struct-valued CASE: the first matching rule's (code, label), else NULL."""
     arms = []
     for rule in rules:
-        cond = rule.when.format(**columns)
         code = Decimal(rule.code)
         arms.append(
-            f"WHEN coalesce(({cond}), false) THEN named_struct('code', CAST({code} AS DECIMAL(5,2)), "
+            f"WHEN {condition_sql(rule, columns, numbers)} THEN named_struct('code', CAST({code} AS DECIMAL(5,2)), "
             f"'label', {_sql_text(rule.label)})"
         )
     return "CASE " + " ".join(arms) + " END"
 
 
+FIELDS = ("obj", "type", "charcode", "fund", "project")
+
+
+def _with_rules(accounts: DataFrame, codes: Codes, name: str, sql: Callable[[dict[str, str]], str]) -> DataFrame:
+    """Add column ``name``, given by ``sql`` over the typed codes.
+
+    Each typed code is computed once into a helper column, so the rules
+    compare plain values instead of converting a code once per rule.
+    """
+    helpers = {f"__c_{f}": F.expr(getattr(codes, f)) for f in FIELDS}
+    return accounts.withColumns(helpers).withColumn(name, F.expr(sql({f: f"`__c_{f}`" for f in FIELDS}))).drop(*helpers)
+
+
+def with_matching_rules(accounts: DataFrame, rules: Sequence[Rule], codes: Codes, name: str) -> DataFrame:
+    """Add the numbers, from 1, of all rules whose own condition an account meets."""
+
+    def numbers(columns: dict[str, str]) -> str:
+        return f"array_compact(array({', '.join(f'CASE WHEN {condition_sql(r, columns, codes.numbers)} THEN {i} END' for i, r in enumerate(rules, 1))}))"
+
+    return _with_rules(accounts, codes, name, numbers)
+
+
 def classify(
     accounts: DataFrame,
     rules: Sequence[Rule],
@@ -186,21 +236,10 @@ def classify(
     code_name: str,
     label_name: str,
 ) -> DataFrame:
-    """Add the category code and label columns to an accounts DataFrame.
-
-    Each typed code is computed once into a helper column, so the rules
-    compare plain values instead of converting a code once per rule.
-    """
-    helpers = {f"__c_{name}": F.expr(getattr(codes, name)) for name in ("obj", "type", "charcode", "fund", "project")}
-    columns = {name: f"`__c_{name}`" for name in ("obj", "type", "charcode", "fund", "project")}
+    """Add the category code and label columns to an accounts DataFrame."""
     tmp = "__category"
-    return (
-        accounts.withColumns(helpers)
-        .withColumn(tmp, F.expr(category_sql(rules, columns)))
-        .withColumn(code_name, F.col(f"{tmp}.code"))
-        .withColumn(label_name, F.col(f"{tmp}.label"))
-        .drop(tmp, *helpers)
-    )
+    found = _with_rules(accounts, codes, tmp, lambda columns: category_sql(rules, columns, codes.numbers))
+    return found.withColumn(code_name, F.col(f"{tmp}.code")).withColumn(label_name, F.col(f"{tmp}.label")).drop(tmp)
 
 
 def classify_monthly(accounts: DataFrame) -> DataFrame:

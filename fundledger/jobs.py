@@ -461,3 +461,15 @@ def available_budget(spark: SparkSession, source: str, **params) -> DataFrame:
     from fundledger.plans import control
 
     return control.available_budget(read_ledger(spark, source), **params)
+
+
+def category_rule_audit(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import category_rules
+
+    return category_rules.category_rule_audit(read_ledger(spark, source))
+
+
+def object_rule_map(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import category_rules
+
+    return category_rules.object_rule_map(read_ledger(spark, source))
