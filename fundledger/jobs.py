@@ -473,3 +473,14 @@ def object_rule_map(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.plans import category_rules
 
     return category_rules.object_rule_map(read_ledger(spark, source))
+
+
+def sql_report_calls(spark: SparkSession, source: str) -> DataFrame:
+    """Register the ledger and its reports for SQL users, and total three calls."""
+    from fundledger.plans import sql_reports
+    from fundledger.sources.catalog import catalog_ledger, register_tables
+
+    database = "ledger_" + job_folder(spark, "catalog", source).rsplit("/", 1)[-1]
+    register_tables(spark, source, database)
+    sql_reports.register_reports(spark, catalog_ledger(spark, database))
+    return sql_reports.report_totals(spark)
