@@ -10,7 +10,8 @@ When a phrase got there is kept in a table of ``SLOTS`` bytes for each length, a
 a hash of the phrase.  A slot keeps its first value, so the scan in which a phrase
 starts never changes; one that shares the slot of another is at most counted
 without need.  These tables are all that workers are sent, whatever the size of
-the corpus: the counts themselves stay in Spark tables.
+the corpus: the counts themselves stay in Spark tables.  There, phrases that differ
+only in their last word share a row, since most phrases are rare.
 
 Texts are split into pieces at ``.,;:!?`` and line breaks, and pieces into words at
 blanks and tabs.  Phrases lie within a piece, and languages are counted apart.
@@ -23,6 +24,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -39,7 +41,11 @@ HELD = 3_000_000
 #: All marks between pieces become commas, which no word can hold then.
 MARKS = bytes.maketrans(b".;:!?\n\x0b\x0c\r", b",,,,,,,,,")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-COUNTS = "length int, lang string, phrase string, n bigint"
+#: ``tails`` are last words, joined by blanks, of phrases that begin with ``head``; ``ns`` are their counts.
+#: ``start`` is the scan after which they are counted.  By a hash of the last word, very common heads have several parts.
+COUNTS = "length int, lang string, start int, head string, part int, tails string, ns array<bigint>"
+GROUP = ("length", "lang", "start", "head", "part")
+WORD_PARTS, PARTS = 1024, 4
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -65,6 +71,11 @@ def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(31))) * BASE >> np.uint64(40)).astype(np.int64) % slots
 
 
+ROW = pa.schema(
+    [("length", pa.int32()), ("lang", pa.string()), ("start", pa.int32()), ("head", pa.string()), ("part", pa.int32()), ("tails", pa.string()), ("ns", pa.list_(pa.int64()))]
+)
+
+
 class Scan:
     """Counts the phrases that are due in scan ``now``, in texts of one language.
 
@@ -83,31 +94,49 @@ class Scan:
 
     def counts(self) -> Iterator[pa.RecordBatch]:
         words, at = list(self.numbers), np.concatenate(self.read)
-        hashes = own = _hashes(words, self.lang)
-        parts = np.arange(len(words))[:, None]  # the words of each phrase
-        start = np.zeros(len(words), np.int64)  # the scan after which a phrase is counted
-        start[0] = NEVER
+        if self.now <= SHARDS:
+            total = int((at > 0).sum())
+            yield pa.RecordBatch.from_pylist([{"length": 0, "lang": self.lang, "start": 0, "head": "", "part": 0, "tails": "", "ns": [total]}], ROW)
+        own = _hashes(words, self.lang)
+        hashes = own[at]
+        # For the phrase at each place: the scan after which it is counted.
+        start = np.where(at > 0, 0, NEVER).astype(np.int16)
         for length in range(1, len(self.reached) + 2):
-            n = np.bincount(at[at >= 0], minlength=len(parts))
-            due = np.flatnonzero((n > 0) & (start < self.now) & (self.now <= start + SHARDS))
+            due = np.flatnonzero((start < self.now) & (self.now <= start + SHARDS))
             if len(due):
-                phrases = [b" ".join([words[i] for i in p]) for p in parts[due].tolist()]
-                columns = [pa.array(np.full(len(due), length, np.int32)), pa.array([self.lang] * len(due)), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(n[due])]
-                yield from pa.Table.from_arrays(columns, ["length", "lang", "phrase", "n"]).to_batches(max_chunksize=100_000)
+                yield from self._rows(length, due, start, words, at, own).to_batches(max_chunksize=20_000)
             if length > len(self.reached):
                 return
             # A phrase that is one word longer is two of these, one word apart.
             table = self.reached[length - 1]
-            since = np.where(start < NEVER, np.maximum(start, table[_slots(hashes, len(table))]), NEVER)
-            open_ = np.append(since < NEVER, False)[at]  # -1 stands for no phrase
-            both = np.flatnonzero(open_[:-1] & open_[1:])
-            pairs, number = np.unique(at[both] * len(parts) + at[both + 1], return_inverse=True)
-            first, second = np.divmod(pairs, len(parts))
-            at = np.full(len(at), -1)
-            at[both] = number
-            start = np.maximum(since[first], since[second])
-            parts = np.concatenate([parts[first], parts[second][:, -1:]], axis=1)
-            hashes = hashes[first] * BASE + own[parts[:, -1]]
+            since = np.maximum(start, table[_slots(hashes, len(table))])
+            start = np.append(np.maximum(since[:-1], since[1:]), np.int16(NEVER))
+            hashes = hashes * BASE + own[np.append(at, np.zeros(length, np.int64))[length:]]
+
+    def _rows(self, length: int, due: np.ndarray, start: np.ndarray, words: list[bytes], at: np.ndarray, own: np.ndarray) -> pa.Table:
+        """The phrases at the places ``due``, counted, and joined by all but their last word."""
+        head = number = np.zeros(len(due), np.int64)
+        for i in range(length):
+            head, number = number, pd.factorize(number * len(words) + at[due + i])[0]
+        n = np.bincount(number)
+        one = np.zeros(len(n), np.int64)  # a place of each phrase
+        one[number] = np.arange(len(due))
+        head, place = head[one], due[one]
+        last = at[place + length - 1]
+        part = (own[last] >> np.uint64(50)).astype(np.int64) % (PARTS if length > 1 else WORD_PARTS)
+        order = np.lexsort((part, head))
+        head, place, last, part, n = (x[order] for x in (head, place, last, part, n))
+        first = start[place].astype(np.int32)
+        new = (head[1:] != head[:-1]) | (part[1:] != part[:-1]) | (first[1:] != first[:-1])
+        edges = np.concatenate([[0], np.flatnonzero(new) + 1, [len(n)]])
+        row = edges[:-1]
+        tails, cuts = [words[i] for i in last.tolist()], edges.tolist()
+        heads = [b" ".join([words[i] for i in p]) for p in at[place[row][:, None] + np.arange(length - 1)].tolist()]
+        text = lambda values: pa.array(values, pa.binary()).cast(pa.string())
+        same = lambda value, kind: pa.repeat(pa.scalar(value, kind), len(row))
+        ns = pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(n))
+        columns = [same(length, pa.int32()), same(self.lang, pa.string()), pa.array(first[row]), text(heads), pa.array(part[row].astype(np.int32))]
+        return pa.Table.from_arrays([*columns, text([b" ".join(tails[i:j]) for i, j in zip(cuts, cuts[1:])]), ns], schema=ROW)
 
 
 def _scanned(texts: DataFrame, now: int, reached: list[np.ndarray]) -> DataFrame:
@@ -127,7 +156,26 @@ def _scanned(texts: DataFrame, now: int, reached: list[np.ndarray]) -> DataFrame
         for scan in scans.values():
             yield from scan.counts()
 
-    return texts.mapInArrow(run, COUNTS).groupBy("length", "lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(run, COUNTS)
+
+
+def _apart(counts: DataFrame) -> DataFrame:
+    """One row per phrase: the columns of ``GROUP``, its last word ``tail`` and its count ``n``."""
+    return counts.select(*GROUP, F.inline(F.arrays_zip(F.split("tails", " ").alias("tail"), F.col("ns").alias("n"))))
+
+
+def _phrases(counts: DataFrame, least: int) -> DataFrame:
+    """The phrases (length, lang, phrase, n) that occur ``least`` times."""
+    phrase = F.when(F.col("length") < 2, F.col("tail")).otherwise(F.concat_ws(" ", "head", "tail"))
+    return _apart(counts).filter((F.col("n") >= least) | (F.col("length") == 0)).select("length", "lang", phrase.alias("phrase"), "n")
+
+
+def _summed(counts: DataFrame, now: int, least: int) -> DataFrame:
+    """``counts`` with rows of equal phrases joined, less those that are complete and too rare."""
+    summed = _apart(counts.repartition("lang", "head", "part")).groupBy(*GROUP, "tail").agg(F.sum("n").alias("n"))
+    kept = summed.filter((F.col("n") >= least) | (F.col("start") + SHARDS > now) | (F.col("length") == 0))
+    joined = kept.groupBy(*GROUP).agg(F.collect_list(F.struct("tail", "n")).alias("_all"))
+    return joined.select(*GROUP, F.array_join("_all.tail", " ").alias("tails"), F.col("_all.n").alias("ns"))
 
 
 def _slots_of(phrases: DataFrame, slots: int) -> DataFrame:
@@ -149,29 +197,27 @@ def _slots_of(phrases: DataFrame, slots: int) -> DataFrame:
 def phrase_counts(texts: DataFrame, longest: int = 3, least: int = 10, slots: int = SLOTS) -> DataFrame:
     """Exact counts (length, lang, phrase, n) of all phrases of up to ``longest`` words that occur ``least`` times.
 
-    The empty phrase, of length 0, gives the number of all words.
+    The empty phrase, of length 0, gives the number of all words.  ``texts`` (lang,
+    text) is read in every scan: store it first if it is costly to compute.
     """
     spark, folder = texts.sparkSession, job_folder(texts.sparkSession, "phrases")
-    shard = F.pmod(F.monotonically_increasing_id(), F.lit(SHARDS)).cast("int")
-    texts.select("lang", "text", shard.alias("shard")).write.partitionBy("shard").parquet(f"{folder}/texts")
-    shards = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/texts")
+    shard = F.pmod(F.xxhash64("text"), F.lit(SHARDS))
     reached = [np.full(slots, NEVER, np.uint8) for _ in range(longest - 1)]
-    scans, now, last = [], 0, 0
+    complete, going, now, last = [], None, 0, 0
     while now < last + SHARDS:  # until the phrases that started last have seen every shard
         now += 1
-        scans.append(stored(_scanned(shards.filter(F.col("shard") == (now - 1) % SHARDS), now, reached), f"{folder}/{now}"))
-        # Phrases of k words are complete after k cycles at the latest.
-        moving = reduce(DataFrame.unionByName, scans).filter((F.col("length") < longest) & (F.col("length") * SHARDS >= now))
-        frequent = moving.groupBy("length", "lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        new = _scanned(texts.filter(shard == (now - 1) % SHARDS), now, reached)
+        counts = stored(_summed(new if going is None else new.unionByName(going), now, least), f"{folder}/{now}")
+        complete.append(counts.filter(F.col("start") + SHARDS <= now))
+        going = counts.filter(F.col("start") + SHARDS > now)
+        frequent = _phrases(counts.filter(F.col("length").between(1, longest - 1)), least)
         found = _slots_of(frequent, slots).toArrow()  # at most ``slots`` of each length
         for k, table in enumerate(reached, 1):
             new = found["slot"].to_numpy()[found["length"].to_numpy() == k]
             new = new[table[new] == NEVER]
             table[new] = now
             last = now if len(new) else last
-    every = reduce(DataFrame.unionByName, scans)
-    sizes = every.filter("length = 1").groupBy("lang").agg(F.sum("n").alias("n")).select(F.lit(0).alias("length"), "lang", F.lit("").alias("phrase"), "n")
-    return every.groupBy("length", "lang", "phrase").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).unionByName(sizes)
+    return _phrases(reduce(DataFrame.unionByName, complete), least)
 
 
 def collocations(df: DataFrame, text_col: str = "text", lang_col: str = "lang", longest: int = 3, least: int = 10, inside: int = 50, top: int = 2000, slots: int = SLOTS) -> DataFrame:
