@@ -253,4 +253,7 @@ def _apart(entries: DataFrame, groups: DataFrame, texts: DataFrame, percent: int
     a, b = rare.alias("a"), rare.alias("b")
     size = (F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.set") < F.col("b.set"))
     met = (F.col("a.shingle") == F.col("b.shingle")) & size & (100 * F.col("a.n") >= percent * F.col("b.n")) & (F.col("a.component") != F.col("b.component"))
+    # At the first shingle that two similar sets share, enough of both is still to come.
+    ahead = 1 + F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
+    met &= (100 + percent) * ahead >= percent * (F.col("a.n") + F.col("b.n"))
     return a.join(b, met).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
