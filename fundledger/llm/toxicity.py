@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +40,7 @@ REPORTING = frozenset("said says say called calls wrote writes quote quotes quot
 QUOTES = re.compile("[\"“”„«»‘’]|(?<![^\\W_])'|'(?![^\\W_])")
 EDGES = " \t\n\r.,;:!?\"'()[]{}<>«»“”„‘’*_~-"
 REMEMBERED = 500_000
+SLOTS = 1 << 22
 
 
 @dataclass
@@ -127,6 +129,44 @@ def _stems(text: str) -> set[str]:
     return {w[:n] for w in words for n in STEM if n <= len(w)} | {f"{w} " for w in words if len(w) >= STEM[0]}
 
 
+def _slot(term: str) -> int:
+    return xxhash.xxh3_64_intdigest(term) % SLOTS
+
+
+def _slots_of(terms: DataFrame) -> np.ndarray:
+    """A table of ``SLOTS`` bits, set at the hashes of ``terms``; its size is the same for any number of them."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"slot": pa.array(sorted({_slot(t) for t in batch["term"].to_pylist()}), pa.int32())})
+
+    wanted = np.zeros(SLOTS, bool)
+    wanted[terms.mapInArrow(run, "slot int").distinct().toArrow()["slot"].to_numpy()] = True
+    return np.packbits(wanted)
+
+
+def _term_counts(texts: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """In how many ``texts`` each term stands, of terms whose slot is set in ``wanted``."""
+
+    def handed_on(found: Counter) -> pa.RecordBatch:
+        if wanted is not None:
+            bits = np.unpackbits(wanted)
+            found = {t: n for t, n in found.items() if bits[_slot(t)]}
+        return pa.RecordBatch.from_pydict({"term": pa.array(list(found), pa.string()), name: pa.array(list(found.values()), pa.int64())})
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = Counter()
+        for batch in batches:
+            for text in batch["text"].to_pylist():
+                found.update(_stems(text))
+            if len(found) > REMEMBERED:
+                yield handed_on(found)
+                found = Counter()
+        yield handed_on(found)
+
+    return texts.mapInArrow(run, f"term string, {name} bigint").groupBy("term").agg(F.sum(name).alias(name))
+
+
 def learn_lexicon(training: DataFrame) -> Lexicon:
     """Terms over-represented in toxic rows of ``training`` (text, label).
 
@@ -135,25 +175,11 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
     chance explains that with a probability of ``CHANCE`` at most (Chernoff's
     bound).  None of this rises with the corpus, so words of a language with few
     texts are learned too.  Every such term is kept; of terms that extend each
-    other in equally many texts the longest stays.  Words whose supposed
+    other in equally many texts the longest stays.  Toxic texts are counted first, and
+    clean ones only for terms that stand in enough of them.  Words whose supposed
     misspellings stand in clean texts are matched exactly.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter(), Counter()
-        for batch in batches:
-            for text, label in zip(*(batch.column(c).to_pylist() for c in ("text", "label")), strict=True):
-                found[label].update(_stems(text))
-            if len(found[0]) + len(found[1]) > REMEMBERED:
-                yield summed(*found)
-                found = Counter(), Counter()
-        yield summed(*found)
-
-    def summed(clean: Counter, toxic: Counter) -> pa.RecordBatch:
-        every = list(clean.keys() | toxic.keys())
-        numbers = {k: pa.array([c[t] for t in every], pa.int64()) for k, c in (("clean", clean), ("toxic", toxic))}
-        return pa.RecordBatch.from_pydict({"term": pa.array(every, pa.string()), **numbers})
-
     def misread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = {w for b in batches for t in b.column("text").to_pylist() for x in set(t.lower().split()) for w in lexicon.misspelled(x.strip(EDGES)) if w != x.strip(EDGES)}
         yield pa.RecordBatch.from_pydict({"term": pa.array(sorted(found), pa.string())})
@@ -162,10 +188,13 @@ def learn_lexicon(training: DataFrame) -> Lexicon:
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not 0 < share < 1:
         return Lexicon(frozenset(), frozenset())
-    sums = training.mapInArrow(counted, "term string, clean bigint, toxic bigint").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    toxic_terms = _term_counts(training.filter("label = 1"), "toxic").filter(F.col("toxic") >= LEAST_TEXTS)
+    toxic_terms = stored(toxic_terms, job_folder(training.sparkSession, "toxic-terms"))
+    clean_terms = _term_counts(training.filter("label = 0"), "clean", _slots_of(toxic_terms))
+    sums = toxic_terms.join(clean_terms, "term", "left").withColumn("clean", F.coalesce("clean", F.lit(0)))
     n, clean, toxic = F.col("clean") + F.col("toxic"), F.col("clean"), F.col("toxic")
     evidence = toxic * F.log(toxic / (n * share)) + F.when(clean > 0, clean * F.log(clean / (n * (1 - share)))).otherwise(0.0)
-    telling = sums.filter(toxic >= LEAST_TEXTS).filter((toxic >= 9 * clean) & (toxic > n * share) & (evidence >= -np.log(CHANCE)))
+    telling = sums.filter((toxic >= 9 * clean) & (toxic > n * share) & (evidence >= -np.log(CHANCE)))
     counts = {r.term: r.toxic for r in telling.collect()}  # terms of the lexicon
     starts = lambda t: [t[:k] for k in range(STEM[0], len(t) + 1)]
     words = {t.strip() for t, n in counts.items() if t.endswith(" ") and all(counts.get(s, 0) <= 1.1 * n for s in starts(t))}
