@@ -463,6 +463,24 @@ def available_budget(spark: SparkSession, source: str, **params) -> DataFrame:
     return control.available_budget(read_ledger(spark, source), **params)
 
 
+def cash_flow_statement(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import control
+
+    return control.cash_flow_statement(read_ledger(spark, source), **params)
+
+
+def report_reconciliation(spark: SparkSession, source: str, **params) -> DataFrame:
+    from fundledger.plans import control
+
+    return control.report_reconciliation(read_ledger(spark, source), **params)
+
+
+def posting_history(spark: SparkSession, source: str) -> DataFrame:
+    from fundledger.plans import history
+
+    return history.posting_history(read_ledger(spark, source), job_folder(spark, "posting_history", source))
+
+
 def category_rule_audit(spark: SparkSession, source: str) -> DataFrame:
     from fundledger.plans import category_rules
 

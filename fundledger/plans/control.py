@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundledger.functions import measures as M
-from fundledger.functions.codes import BUDGET_ENTRY, CONTRACT, GENERATED, INVOICE, NON_ACTUAL, PURCHASE_ORDER
-from fundledger.functions.categories import classify_quarterly
+from fundledger.functions.codes import BUDGET_ENTRY, CONTRACT, GENERATED, INVOICE, NON_ACTUAL, PURCHASE_ORDER, counts_as_actual
+from fundledger.functions.categories import classify_monthly, classify_quarterly
 from fundledger.operators.pairing import PAIR_KEYS
 from fundledger.plans import reports as R
+from fundledger.plans.ingest import ingest_postings
+from fundledger.plans.postings import latest_versions
 from fundledger.plans.vendors import vendor_identity_clusters
 from fundledger.sources.ledger import Ledger
 
 SUM = T.DecimalType(29, 2)
 WIDE = T.DecimalType(38, 2)
+BUDGETS = T.DecimalType(28, 2)
 
 
 def ledger_to_report_bridge(ledger: Ledger, threshold: int = M.CAPITAL_THRESHOLD) -> DataFrame:
@@ -120,6 +123,51 @@ def available_budget(ledger: Ledger, year: int = 2019, threshold: int = M.CAPITA
     return both.select(*keys, "budget", *kinds, available.cast(WIDE).alias("available"))
 
 
+def cash_flow_statement(ledger: Ledger, cash_object: str = "111100") -> DataFrame:
+    """Each fund's yearly change in cash, by the accounts on the other side of the journal entries.
+
+    Counts clean postings in their latest version that are actuals.  The row without
+    an object is what the others leave unexplained, as in entries between funds.  Entries are
+    totalled by object first, so that a very long entry has few rows when its cash is looked up.
+    """
+    latest = latest_versions(ingest_postings(ledger)).filter(counts_as_actual(F.col("j_jnl_source")))
+    keys, is_cash = ["fund", "j_transact_year"], F.col("a_object") == cash_object
+    entries = latest.groupBy("j_jnl_number", F.substring("a_org", 1, 3).alias("fund"), "j_transact_year", "a_object")
+    entries = entries.agg(F.sum(-M.net_amount()).cast(WIDE).alias("received"))
+    with_cash = F.max(is_cash).over(Window.partitionBy("j_jnl_number", *keys))
+    flows = entries.withColumn("_cash", with_cash).filter("_cash").groupBy(*keys, "a_object").agg(F.sum("received").cast(WIDE).alias("cash_flow"))
+    # All postings of the counted entries add up to 0 unless some side is missing.
+    rest = flows.groupBy(*keys).agg((-F.sum("cash_flow")).cast(WIDE).alias("cash_flow"))
+    return flows.filter(~is_cash).unionByName(rest.select(*keys, F.lit(None).cast("string").alias("a_object"), "cash_flow"))
+
+
+def report_reconciliation(ledger: Ledger, year: int = 2019, period: int = 3, threshold: int = M.CAPITAL_THRESHOLD) -> DataFrame:
+    """Actuals and budgets of the planning and the quarterly report side by side, by the categories of both.
+
+    Each account counts with all postings of its cost center and object.  Only these
+    postings' totals meet the accounts.
+    """
+    actual = M.ytd_actual(year, period)
+    totals = ledger.postings.groupBy(*PAIR_KEYS).agg(
+        F.sum(actual).alias("_actual"), F.sum(F.when(F.col("j_jnl_source") == GENERATED, actual)).alias("_generated")
+    )
+    planned = F.coalesce(~F.col("a_charcode").isin(*R.PLANNING_EXCLUDED_CHARCODES), F.lit(False))
+    accounts = classify_monthly(R.quarterly_accounts(ledger.accounts, year, fund=None)).withColumns(
+        {"in_planning": planned, "_planned": M.planning_budgets()[0]}
+    )
+    # The quarterly report leaves out generated entries that reverse capital spending.
+    reversed_ = F.when(F.col("__object_int") < threshold, 0).otherwise(F.coalesce("_generated", F.lit(0)))
+    categories = ("monthly_report_orgs", "monthly_report_org_names", "quarterly_report_orgs", "quarterly_report_orgs_names")
+    total = lambda value, kind, name: F.coalesce(F.sum(value), F.lit(0)).cast(kind).alias(name)
+    return accounts.join(totals, list(PAIR_KEYS), "left").groupBy("a_fund_seg1", "in_planning", *categories).agg(
+        F.count(F.lit(1)).alias("accounts"),
+        total(F.when(planned, F.col("_actual")), WIDE, "planning_actual"),
+        total(F.when(F.col("__fund_ok"), F.col("_actual") - reversed_), WIDE, "quarterly_actual"),
+        total(F.when(planned, F.col("_planned")), BUDGETS, "planning_budget"),
+        total("__cy_budget", BUDGETS, "quarterly_budget"),
+    )
+
+
 # Plain-SQL statements of the jobs above (DuckDB, over the raw tables), used to test them.
 AVAILABLE_BUDGET_SQL = """
 WITH m AS (
@@ -138,3 +186,14 @@ t AS (
   FROM b LEFT JOIN d USING (a_org, a_object) GROUP BY ALL)
 SELECT a_org, a_object, CAST(budget AS DECIMAL(28,2)), CAST(spent AS DECIMAL(29,2)), CAST(purchase_orders AS DECIMAL(29,2)),
   CAST(contracts AS DECIMAL(29,2)), CAST(budget - spent - purchase_orders - contracts AS DECIMAL(38,2)) FROM t"""
+
+CASH_FLOW_STATEMENT_SQL = """
+WITH v AS (
+  SELECT j_jnl_number, left(rtrim(a_org), 3) AS fund, j_transact_year, rtrim(a_object) AS a_object, rtrim(j_jnl_source) AS src,
+    j_credit_amount - j_debit_amount AS received, row_number() OVER (PARTITION BY j_jnl_number, j_jnl_line ORDER BY j_post_dt DESC) AS r
+  FROM gl_detail WHERE j_transact_period BETWEEN 1 AND 13 AND j_debit_amount IS NOT NULL AND j_credit_amount IS NOT NULL),
+c AS (SELECT * FROM v WHERE r = 1 AND src NOT IN ('COE','COM','COL','POE','POM','POL','BUA','BUC')),
+p AS (SELECT * FROM c SEMI JOIN (SELECT * FROM c WHERE a_object = '111100') k USING (j_jnl_number, fund, j_transact_year))
+SELECT fund, j_transact_year, a_object, CAST(sum(received) AS DECIMAL(38,2)) FROM p WHERE a_object <> '111100' GROUP BY ALL
+UNION ALL
+SELECT fund, j_transact_year, NULL, CAST(-sum(received) AS DECIMAL(38,2)) FROM p GROUP BY ALL"""
