@@ -45,7 +45,7 @@ INLINE = frozenset(
 )
 #: Elements that never hold main text.
 ASIDE = frozenset(
-    "head script style noscript template iframe object svg canvas audio video nav header footer aside form button select textarea input dialog menu".split()
+    "head script style noscript template iframe object svg canvas audio video nav header footer aside button select textarea input dialog menu".split()
 )
 #: Words in a class, id or role that name what surrounds an article.
 NAMES = frozenset(
@@ -54,11 +54,33 @@ NAMES = frozenset(
     " promoted recommended related reply replies respond rail share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar topbar widget".split()
 )
 PLAIN = frozenset("article main p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table tbody thead tr td th figure figcaption header html body".split())
+#: Words by which a class tells what a page has or lacks, not what the element is.
+STATES = frozenset("closed has no not open with without".split())
+#: Words of classes that hold the title of an article, not of the site, beside ``header``.
+ARTICLES = frozenset("article content entry page post story".split())
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_IN_ARTICLE, _IN_FORM = re.compile(r"/(article|main)(?=[./]|$)"), re.compile(r"/form(?=[./]|$)")
+_PROSE = re.compile(r"/(p|h[1-6])(?=[./]|$)")
 
 BLOCKS = T.ArrayType(T.StructType([T.StructField("place", T.StringType()), T.StructField("plain", T.BooleanType()), T.StructField("text", T.StringType()), T.StructField("first", T.BooleanType())]))
 
 
+def _named_aside(tag: str, names: str, inside: bool) -> bool:
+    """Whether one of an element's ``names`` calls it surroundings; ``inside`` an article, headers are its own."""
+    if tag in ("html", "body", "main"):
+        return False
+    for name in names.split():
+        words = {w.lower() for w in _WORDS.findall(name)}
+        found = words & NAMES
+        if inside or words & ARTICLES:
+            found -= {"header", "masthead"}
+        if tag == "form":
+            found -= {"form"}
+        if found and not words & STATES:
+            return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Blocks of one page outside surroundings: (place, plain, text)."""
 
@@ -82,8 +104,9 @@ class _Blocks(HTMLParser):
         _, place, plain, aside = self.open[-1] if self.open else ("", "", True, False)
         names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         named = {w.lower() for w in _WORDS.findall(names)}
-        inside = "article" in place or "main" in place
-        aside = aside or bool(named & NAMES) or tag in ASIDE and not (tag == "header" and inside)
+        inside = bool(_IN_ARTICLE.search(place))
+        calls_aside = _named_aside(tag, names, inside)
+        aside = aside or calls_aside or tag in ASIDE and not (tag == "header" and inside)
         if tag in INLINE:
             self.open.append((tag, place, plain, aside))
             return
@@ -93,7 +116,7 @@ class _Blocks(HTMLParser):
                 if self.open[i][0] == "p":
                     del self.open[i:]
                     _, place, plain, above = self.open[-1] if self.open else ("", "", True, False)
-                    aside = above or bool(named & NAMES)
+                    aside = above or calls_aside
                     break
                 if self.open[i][0] not in INLINE:
                     break
@@ -119,13 +142,20 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     """Blocks of text with their place, without those in surroundings.
 
-    ``plain`` blocks are paragraphs, headings or lists of an article.
+    ``plain`` blocks are paragraphs, headings or lists of an article.  Forms are
+    surroundings too, unless they hold most of the page's text, prose among it: some
+    sites put the whole page into one form.
     """
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser._end_block()
-    return parser.blocks
+    held = [b for b in parser.blocks if _IN_FORM.search(b[0])]
+    if not held:
+        return parser.blocks
+    rest = [b for b in parser.blocks if not _IN_FORM.search(b[0])]
+    length = lambda blocks: sum(len(text) for _, _, text in blocks)
+    return parser.blocks if length(held) > length(rest) and any(_PROSE.search(b[0]) for b in held) else rest
 
 
 def _marked(blocks: list[tuple[str, bool, str]]) -> list[dict]:

@@ -134,6 +134,24 @@ def test_page_text(spark):
     assert got[3] == "A & B Some bold text 3 More" and got[98] == got[99] == "" and len(got) == 14
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ("<body class='no-sidebar'><article><p>Words</p></article></body>", "Words"),
+        ("<article class='post comments-open'><h1>Title</h1><p>Words</p></article>", "Title Words"),
+        ("<body><form id='aspnetForm'><nav>Menu</nav><h1>Title</h1><p>Words</p></form></body>", "Title Words"),
+        ("<article><div class='article-header'><h1>Title</h1></div><p>Words</p></article>", "Title Words"),
+        ("<div class='entry-header'><h1>Title</h1></div><p>Words</p>", "Title Words"),
+        ("<div class='domain'><header>Site</header></div><article><p>Words</p></article>", "Words"),
+        ("<article><p>Words</p></article><form><label>Search</label></form>", "Words"),
+        ("<article><p>Words</p></article><div class='post-comments'><p>Hi</p></div><div class='left-sidebar'>Links</div>", "Words"),
+        ("<form><label>Search</label></form>", ""),
+    ],
+)
+def test_whole_class_names_and_forms_tell_surroundings(html, text):
+    assert " ".join(t for _, _, t in page_text.page_blocks(html)) == text
+
+
 def test_unique_pages_keep_their_text_among_copies(spark):
     page = "<body><div class='x'>Always the same words</div><div class='content'><p>{}</p></div></body>"
     rows = [(i, "http://h.example/a", page.format("Copied text")) for i in range(30)] + [(i, "http://h.example/b", page.format(f"Own text {i}")) for i in (30, 31)]
