@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from fundledger.functions import measures as M
 from fundledger.functions.codes import BUDGET_ENTRY, COMMITMENT, counts_as_actual
-from fundledger.operators.pairing import PAIR_KEYS
+from fundledger.operators.pairing import PAIR_KEYS, account_key
 from fundledger.plans import reports as R
 from fundledger.sources.ledger import Ledger
 
@@ -180,8 +180,8 @@ def shared_org_object_accounts(ledger: Ledger) -> DataFrame:
 
 def concat_key_collisions(ledger: Ledger) -> DataFrame:
     """Account and posting codes that match only when org and object are glued together."""
-    acc = ledger.accounts.select(*PAIR_KEYS).distinct().withColumn("__k", F.concat("a_org", "a_object"))
-    post = posting_counts(ledger).withColumn("__k", F.concat("a_org", "a_object"))
+    acc = ledger.accounts.select(*PAIR_KEYS).distinct().withColumn("__k", account_key(F.col("a_org"), F.col("a_object")))
+    post = posting_counts(ledger).withColumn("__k", account_key(F.col("a_org"), F.col("a_object")))
     j = acc.alias("a").join(post.alias("p"), "__k").filter(
         (F.col("a.a_org") != F.col("p.a_org")) | (F.col("a.a_object") != F.col("p.a_object"))
     )

@@ -63,13 +63,13 @@ def add_to_history(postings: DataFrame, root: str, entries: int = ENTRIES) -> No
     spark, batch = postings.sparkSession, trimmed(postings, "gl_detail").select(*GL_DETAIL.names)
     touched = [r.part for r in batch.select(_part(entries).alias("part")).distinct().collect()]
     if touched:
-        known = sinks.published_parts(spark, root, "history", HISTORY, "part", touched).select(*GL_DETAIL.names)
-        sinks.publish_parts({"history": versions(known.unionByName(batch)).withColumn("part", _part(entries))}, root, "part")
+        known = sinks.published_parts(spark, root, HISTORY, "part", touched).select(*GL_DETAIL.names)
+        sinks.publish_parts(versions(known.unionByName(batch)).withColumn("part", _part(entries)), root, "part")
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
     """The stored history: the columns of a posting, and those of its version."""
-    return sinks.published_parts(spark, root, "history", HISTORY, "part")
+    return sinks.published_parts(spark, root, HISTORY, "part")
 
 
 def posting_history(ledger: Ledger, root: str) -> DataFrame:

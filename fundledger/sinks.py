@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,37 +48,30 @@ def published(spark: SparkSession, root: str, name: str, schema: T.StructType, e
     return spark.read.schema(schema).parquet(f"{root}/{found.version}/{name}").select(*schema.names)
 
 
-def publish_parts(tables: Mapping[str, DataFrame], root: str, part: str) -> None:
-    """Replace those parts of ``tables`` that have rows: all of them or, after a failure, none.
+def publish_parts(df: DataFrame, root: str, part: str) -> None:
+    """Replace those parts of the table at ``root`` that ``df`` has rows for: all of them or, after a failure, none.
 
     A row's part is its text in the column ``part``: digits, letters or dashes.
     Other parts stay as they were, so a small update of a large table writes little.
     """
-    spark, version, written = next(iter(tables.values())).sparkSession, uuid.uuid4().hex, []
-    for name, df in tables.items():
-        df.write.partitionBy(part).parquet(f"{root}/{version}/{name}")
-        parts = spark.read.schema(T.StructType().add(part, T.StringType())).parquet(f"{root}/{version}/{name}")
-        written.append(parts.select(F.concat(F.lit(f"{name}/"), part).alias("edition")).distinct())
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.partitionBy(part).parquet(f"{root}/{version}")
+    parts = spark.read.schema(T.StructType().add(part, T.StringType())).parquet(f"{root}/{version}").distinct()
     last = _log(spark, root).agg(F.max("number")).first()[0] or 0
-    log = reduce(DataFrame.union, written).withColumns({"number": F.lit(last + 1).cast("long"), "version": F.lit(version)})
+    log = parts.select(F.col(part).alias("edition"), F.lit(last + 1).cast("long").alias("number"), F.lit(version).alias("version"))
     log.coalesce(1).write.mode("append").parquet(f"{root}/published")
 
 
-def published_parts(
-    spark: SparkSession, root: str, name: str, schema: T.StructType, part: str, only: Sequence[str] | None = None
-) -> DataFrame:
-    """The current parts of table ``name``, all or those in ``only``, without the column ``part``.
+def published_parts(spark: SparkSession, root: str, schema: T.StructType, part: str, only: Sequence[str] | None = None) -> DataFrame:
+    """The current parts of the table at ``root``, all or those in ``only``, without the column ``part``.
 
     Names and folders of the parts, not their rows, pass through the driver.
     """
-    log = _log(spark, root).filter(F.col("edition").startswith(f"{name}/"))
-    if only is not None:
-        log = log.filter(F.col("edition").isin([f"{name}/{p}" for p in only]))
+    log = _log(spark, root) if only is None else _log(spark, root).filter(F.col("edition").isin(list(only)))
     current = log.groupBy("edition").agg(F.max_by("version", "number").alias("version")).collect()
     if not current:
         return spark.createDataFrame([], schema)
-    folders = [f"{root}/{r.version}/{name}/{part}={r.edition.removeprefix(name + '/')}" for r in current]
-    return spark.read.schema(schema).parquet(*folders)
+    return spark.read.schema(schema).parquet(*(f"{root}/{r.version}/{part}={r.edition}" for r in current))
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

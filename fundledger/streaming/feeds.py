@@ -6,20 +6,19 @@ committed micro-batch ended.  Aggregates run as stateful streaming
 aggregations in update mode; each micro-batch's changed groups are upserted by
 key into a table partitioned by key bucket, so replaying a micro-batch after a
 failure rewrites the same rows.  Row streams (de-duplicated postings, late
-postings, alerts) go through the file sink, whose commit log makes each
-micro-batch's output appear exactly once.
+postings) go through the file sink, whose commit log makes each micro-batch's
+output appear exactly once.  Alerts follow stored daily totals, which late
+postings correct.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fundledger import sinks
 from fundledger.functions import measures as M
@@ -239,41 +238,59 @@ ALERT_SCHEMA = T.StructType(
         T.StructField("alert_jnl_number", T.LongType()),
     ]
 )
-_ALERT_STATE = T.StructType([T.StructField("running", T.StringType()), T.StructField("fired", T.BooleanType())])
-
-
-def _first_overrun(key, batches, state) -> Iterator[pd.DataFrame]:
-    """Per account: carry the running actual across micro-batches and fire once."""
-    from decimal import Decimal
-
-    if state.exists:
-        running_text, fired = state.get
-        running = Decimal(running_text)
-    else:
-        running, fired = Decimal(0), False
-    rows = pd.concat(list(batches), ignore_index=True)
-    if fired or rows.empty:
-        if not state.exists:
-            state.update((str(running), fired))
-        return iter([])
-    rows = rows.sort_values(["j_post_dt", "j_jnl_number", "j_jnl_line"], kind="stable")
-    budget = rows["current_budget"].iloc[0]
-    alert = None
-    for net, posted, number in zip(rows["net"], rows["j_post_dt"], rows["j_jnl_number"]):
-        running += net
-        if running > budget:
-            alert = (posted, number)
-            break
-    if alert is None:
-        state.update((str(running), False))
-        return iter([])
-    state.update((str(running), True))
-    first = rows.iloc[0]
-    out = pd.DataFrame(
-        [[first["a_org"], first["a_object"], first["a_project"], first["a_fund_seg1"], budget, running, alert[0], alert[1]]],
-        columns=ALERT_SCHEMA.names,
-    )
-    return iter([out])
+_KEY_FIELDS = [T.StructField(k, T.StringType()) for k in PAIR_KEYS]
+#: Postings that count towards a budget, with the micro-batch that brought them.
+_COUNTED = T.StructType(
+    [
+        *_KEY_FIELDS,
+        T.StructField("net", M.NET),
+        T.StructField("j_post_dt", T.TimestampNTZType()),
+        T.StructField("j_jnl_number", T.LongType()),
+        T.StructField("j_jnl_line", T.IntegerType()),
+        T.StructField("batch", T.LongType()),
+    ]
+)
+#: What the postings of one day add to a cost center and object, and their highest running total.
+_DAYS = T.StructType(
+    [
+        *_KEY_FIELDS,
+        T.StructField("day", T.DateType()),
+        T.StructField("total", T.DecimalType(38, 2)),
+        T.StructField("peak", T.DecimalType(38, 2)),
+    ]
+)
+_DAY_KEYS = [*PAIR_KEYS, "day"]
+
+
+def _running_total(rows: DataFrame) -> DataFrame:
+    """Add ``day`` and ``running``, the total of a day's postings up to each one."""
+    in_order = Window.partitionBy(*_DAY_KEYS).orderBy("j_post_dt", "j_jnl_number", "j_jnl_line")
+    running = F.sum("net").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast(T.DecimalType(38, 2))
+    return rows.withColumn("day", F.to_date("j_post_dt")).withColumn("running", running)
+
+
+def _week(day: str) -> Column:
+    """The part that stores a day: its week, by the date of its Monday."""
+    return F.date_format(F.date_trunc("week", F.col(day)), "yyyy-MM-dd")
+
+
+def _first_overruns(days: DataFrame, accounts: DataFrame, postings: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """The posting at which each account first exceeds its budget.
+
+    Daily totals tell the day; only the postings of such days are read, through
+    ``postings``, so no task holds an account's whole year.
+    """
+    earlier = Window.partitionBy(*PAIR_KEYS).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_before", F.coalesce(F.sum("total").over(earlier), F.lit(0)).cast(T.DecimalType(38, 2)))
+    account = [*PAIR_KEYS, "a_project", "a_fund_seg1", "current_budget"]
+    over = days.join(accounts, list(PAIR_KEYS)).filter(F.col("_before") + F.col("peak") > F.col("current_budget"))
+    over = over.groupBy(*account).agg(F.min_by(F.struct("day", "_before"), "day").alias("_first")).select(*account, "_first.*")
+    weeks = [r.part for r in over.select(_week("day").alias("part")).distinct().collect()]
+    actual = (F.col("_before") + F.col("running")).cast(T.DecimalType(38, 2))
+    hits = _running_total(postings(weeks)).join(over, _DAY_KEYS).withColumn("running_actual", actual).filter("running_actual > current_budget")
+    place = F.struct("j_post_dt", "j_jnl_number", "j_jnl_line", "running_actual")
+    found = hits.groupBy(*account).agg(F.min(place).alias("_at"))
+    return found.select(*account, "_at.running_actual", F.col("_at.j_post_dt").alias("alert_post_dt"), F.col("_at.j_jnl_number").alias("alert_jnl_number"))
 
 
 def budget_overrun_alerts(
@@ -283,35 +300,53 @@ def budget_overrun_alerts(
 
     Accounts are static; postings pair with every account of equal (org,
     object) and count when they are actuals of ``year`` under the quarterly
-    report's capital rule, tested against the account's own fund.  The state
-    of each account (running actual, whether it fired) is checkpointed, so a
-    restart neither repeats nor misses an alert.  Accounts with a NULL budget
-    never fire and are left out.
+    report's capital rule.  Accounts with a NULL budget never raise an alert.
+
+    Postings are kept by week of posting, with their daily totals.  A micro-batch
+    replaces the weeks that it adds to, then the alerts of its accounts: a late
+    posting moves, adds or withdraws an alert.  Weeks remember which micro-batch brought a
+    posting, so one that runs again after a failure counts once.
     """
-    spark = postings.sparkSession
     acc = (
         R.quarterly_accounts(accounts, year, fund=None)
         .filter((F.col("a_account_type") == "E") & F.col("__cy_budget").isNotNull())
-        .select(*PAIR_KEYS, "a_project", "a_fund_seg1", F.col("__cy_budget").alias("current_budget"), "__object_int")
+        .select(*PAIR_KEYS, "a_project", "a_fund_seg1", F.col("__cy_budget").alias("current_budget"))
     )
     p = clean_postings(postings).withColumn("net", M.net_amount())
     p = p.filter((F.col("j_transact_year") == year) & F.col("net").isNotNull())
-    pairs = p.join(acc, list(PAIR_KEYS), "inner").filter(
-        M.capital_eligible(F.col("__object_int"), F.lit(True), threshold)
-    )
-    rows = pairs.select(
-        *PAIR_KEYS, "a_project", "a_fund_seg1", "current_budget", "net", "j_post_dt", "j_jnl_number", "j_jnl_line"
-    )
-    alerts = rows.groupBy(*PAIR_KEYS, "a_project").applyInPandasWithState(
-        _first_overrun, ALERT_SCHEMA, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    counted = p.filter(M.capital_eligible(F.col("a_object").try_cast("int"), F.lit(True), threshold))
+    kept, totals, alerts = (folders.table(name) for name in ("counted_postings", "daily_totals", "alerts"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        read = lambda weeks: sinks.published_parts(spark, kept, _COUNTED, "part", weeks)
+        new = batch.withColumn("batch", F.lit(batch_id).cast("long")).select(*_COUNTED.names)
+        weeks = [r.part for r in new.select(_week("j_post_dt").alias("part")).distinct().collect()]
+        if not weeks:
+            return
+        known = read(weeks).filter(F.col("batch") != batch_id).unionByName(new).withColumn("day", F.to_date("j_post_dt"))
+        sinks.publish_parts(known.repartitionByRange(*_DAY_KEYS[::-1]).withColumn("part", _week("day")).drop("day"), kept, "part")
+        changed = _running_total(read(weeks)).groupBy(*_DAY_KEYS)
+        changed = changed.agg(F.sum("net").cast(T.DecimalType(38, 2)).alias("total"), F.max("running").alias("peak"))
+        sinks.publish_parts(changed.repartitionByRange("day").withColumn("part", _week("day")), totals, "part")
+        keys = read(weeks).filter(F.col("batch") == batch_id).select(*PAIR_KEYS).distinct()
+        days = sinks.published_parts(spark, totals, _DAYS, "part").join(keys, list(PAIR_KEYS), "left_semi")
+        others = _alerts(spark, alerts).join(keys, list(PAIR_KEYS), "left_anti")
+        sinks.replace_table(others.unionByName(_first_overruns(days, acc, read)).select(*ALERT_SCHEMA.names), alerts)
+
     query = (
-        alerts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", folders.table("alerts"))
+        counted.writeStream.foreachBatch(apply)
         .option("checkpointLocation", folders.checkpoint("alerts"))
         .trigger(availableNow=True)
         .start()
     )
     run_until_caught_up(query)
-    return spark.read.schema(ALERT_SCHEMA).parquet(folders.table("alerts"))
+    return _alerts(postings.sparkSession, alerts)
+
+
+def _alerts(spark: SparkSession, path: str) -> DataFrame:
+    """The current alerts; none before the first micro-batch."""
+    try:
+        return sinks.read_table(spark, path, ALERT_SCHEMA)
+    except FileNotFoundError:
+        return spark.createDataFrame([], ALERT_SCHEMA)

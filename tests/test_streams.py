@@ -167,10 +167,11 @@ def ordered_landing(spark, tiny):
     return root
 
 
-def test_budget_overrun_alerts_match_brute_force(spark, ordered_landing):
+@pytest.mark.parametrize("arrival", ["ordered_landing", "landing"])
+def test_budget_overrun_alerts_match_brute_force(spark, arrival, request):
     from decimal import Decimal
 
-    landing = ordered_landing
+    landing = request.getfixturevalue(arrival)  # in posting order, and in none
     ledger = read_ledger(spark, landing)
     got = {(r.a_org, r.a_object, r.a_project): r for r in feeds.budget_overrun_alerts(
         feed(spark, landing, "gl_detail"), ledger.accounts, folders()).collect()}
@@ -201,3 +202,28 @@ def test_budget_overrun_alerts_match_brute_force(spark, ordered_landing):
     assert set(got) == set(want)
     for k, (running, number) in want.items():
         assert got[k].running_actual == running and got[k].alert_jnl_number == number
+
+
+def test_late_postings_correct_alerts(spark, tiny):
+    """Made-up postings of one account with a budget of 100, each file later than the one before."""
+    root, f = tempfile.mkdtemp(prefix="fundledger-late-"), folders()
+    accounts = read_ledger(spark, tiny).accounts.limit(1)
+    same = {"a_org": "1010", "a_object": "530000", "a_project": "", "a_fund_seg1": "101", "a_account_type": "E", "a_charcode": "05"}
+    accounts = accounts.withColumns({c: F.lit(v) for c, v in same.items()})
+    accounts = accounts.withColumns({"gp_curr_year": F.lit(2019), "d_cy_revised_bud": F.lit(100).cast("decimal(18,2)")})
+
+    def arrives(*rows):
+        made = spark.createDataFrame(rows, "number long, day string, net int").selectExpr(
+            "number j_jnl_number", "1 j_jnl_line", "'1010' a_org", "'530000' a_object", "2019 j_transact_year", "3 j_transact_period",
+            "'API' j_jnl_source", "cast(net as decimal(18,2)) j_debit_amount", "cast(0 as decimal(18,2)) j_credit_amount",
+            "cast(concat('2019-03-', day) as timestamp_ntz) j_post_dt", "'' j_desc",
+        )
+        made.coalesce(1).write.mode("append").parquet(f"{root}/gl_detail.parquet")
+        alerts = feeds.budget_overrun_alerts(feed(spark, root, "gl_detail"), accounts, f).collect()
+        return [(r.alert_jnl_number, int(r.running_actual)) for r in alerts]
+
+    assert arrives((1, "10", 60), (2, "20", 30)) == []
+    assert arrives((3, "20", 20), (4, "25", 1)) == [(3, 110)]
+    assert arrives((5, "05", 45)) == [(1, 105)]
+    assert arrives((6, "04", -90)) == []
+    assert arrives((7, "25", 40), (8, "25", -40)) == [(7, 106)]
