@@ -50,6 +50,10 @@ SIDE, ROWS = 8, 3
 #: differ in 5.4 of these pairs on average, with a standard deviation of 2.2; one in 50,000 of them differs in more than 15.
 MOST_DIFFERENT = 15
 PAIRS_OF_BITS = int("01" * (SIDE * ROWS), 2)
+#: Each of these 512 bits tells whether the set holds an odd number of the shingles
+#: that fall on it.  A shingle that only one of two sets has changes one bit, so
+#: sets differ in at least as many shingles as bits.
+PARITY = T.StructType([T.StructField(f"p{i}", T.LongType()) for i in range(8)])
 
 
 @lru_cache(maxsize=1)
@@ -104,6 +108,13 @@ def _minima(values: np.ndarray, odd: np.ndarray) -> np.ndarray:
     return np.min(blocks, axis=0)
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """Whether an odd number of ``values`` falls on each bit of ``PARITY``, as 64-bit numbers."""
+    bits = 64 * len(PARITY)
+    counts = np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits(counts % 2 == 1).view(np.int64)
+
+
 SIGNATURE = (
     T.StructType()
     .add("n", T.LongType())
@@ -112,18 +123,21 @@ SIGNATURE = (
     .add("right", T.ArrayType(T.LongType()))
     .add("low", T.LongType())
     .add("high", T.LongType())
+    .add("parity", PARITY)
 )
 
 
 @F.arrow_udf(SIGNATURE)
 def signature(texts: pa.Array) -> pa.Array:
-    """Size and digest of the set, the two families of hashes, and the sketch."""
+    """Size and digest of the set, the two families of hashes, the sketch and the parities."""
     odd, weights = _families()
     sizes, digests, least = [], [], np.zeros((len(texts), len(odd)), np.uint64)
+    parity = np.zeros((len(texts), len(PARITY)), np.int64)
     for i, t in enumerate(texts):
         own = shingles(t.as_py())
         sizes.append(len(own))
         digests.append(xxhash.xxh3_128_digest(own.tobytes()))
+        parity[i] = _parities(own)
         if len(own):
             least[i] = _minima(own, odd)
     least = _mixed(least).reshape(-1, 2, SIDE, ROWS)
@@ -132,8 +146,10 @@ def signature(texts: pa.Array) -> pa.Array:
     sketch = ((least & np.uint64(3)).reshape(-1, 2, SIDE * ROWS) * places).sum(axis=2, dtype=np.uint64).view(np.int64)
     ends = pa.array(np.arange(0, SIDE * len(sizes) + 1, SIDE), pa.int32())
     sides = [pa.ListArray.from_arrays(ends, pa.array(keys[:, i].ravel())) for i in (0, 1)]
-    columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *sides, *(pa.array(sketch[:, i].copy()) for i in (0, 1))]
-    return pa.StructArray.from_arrays(columns, ["n", "digest", "left", "right", "low", "high"])
+    longs = lambda table: [pa.array(column.copy()) for column in table.T]
+    parities = pa.StructArray.from_arrays(longs(parity), PARITY.names)
+    columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), *sides, *longs(sketch), parities]
+    return pa.StructArray.from_arrays(columns, SIGNATURE.names)
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -141,14 +157,20 @@ def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(a) + len(b) - shared) > 0
 
 
+def _few_differ(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and parities of the sets in ``a`` and ``b`` leave a link possible; never false for similar sets."""
+    odd = [F.bit_count(F.col(f"{a}.parity.{p}").bitwiseXOR(F.col(f"{b}.parity.{p}"))) for p in PARITY.names]
+    return (100 + percent) * sum(odd) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def _may_link(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and sketches of the sets in structs ``a`` and ``b`` leave a link possible."""
+    """Whether sizes, sketches and parities of the sets in structs ``a`` and ``b`` leave a link possible."""
     differ = F.lit(0)
     for half in ("low", "high"):
         bits = F.col(f"{a}.{half}").bitwiseXOR(F.col(f"{b}.{half}"))
         differ += F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(PAIRS_OF_BITS)))
     n = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (differ <= MOST_DIFFERENT) & (100 * F.least(*n) >= percent * F.greatest(*n))
+    return (differ <= MOST_DIFFERENT) & (100 * F.least(*n) >= percent * F.greatest(*n)) & _few_differ(a, b, percent)
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -183,7 +205,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     docs = df.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("_h"), F.col(text_col).alias("text"))
     signed = stored(docs.select("id", "_h", signature("text").alias("_s")).select("id", "_h", "_s.*"), f"{folder}/signatures")
 
-    row = F.struct("id", "_h", "left", "right", "low", "high")
+    row = F.struct("id", "_h", "left", "right", "low", "high", "parity")
     sets = signed.filter("id is not null and n > 0").groupBy("digest", "n").agg(F.min_by(row, F.struct("id", "_h")).alias("_r"))
     # Sets are numbered as they are written: ids may repeat.
     sets = stored(sets.select(F.monotonically_increasing_id().alias("set"), "digest", "n", "_r.*"), f"{folder}/sets")
@@ -201,7 +223,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     wanted = sets.join(entries.select("set").distinct(), "set", "left_semi")
     texts = stored(docs.join(wanted.select("set", "id", "_h"), ["id", "_h"]).select("set", "text"), f"{folder}/texts")
 
-    sketches = wanted.select("set", F.struct("n", "low", "high").alias("sketch"))
+    sketches = wanted.select("set", F.struct("n", "low", "high", "parity").alias("sketch"))
     pairs = entries.filter("centre != set").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
     for side in ("a", "b"):
         pairs = pairs.join(sketches.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
@@ -210,7 +232,7 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     nodes = sets.select(F.col("set").alias("id"))
     groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-0")
 
-    rest = stored(_apart(entries, groups, texts, percent).join(_either_way(pairs), ["a", "b"], "left_anti"), f"{folder}/pairs-1")
+    rest = stored(_apart(entries, groups, sets.select("set", "parity"), texts, percent).join(_either_way(pairs), ["a", "b"], "left_anti"), f"{folder}/pairs-1")
     if not rest.isEmpty():
         links = links.unionByName(stored(_linked(rest, texts, percent), f"{folder}/links-1"))
         groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-1")
@@ -233,12 +255,13 @@ def _shingles(texts: pa.Array) -> pa.Array:
     return pa.array([shingles(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
-def _apart(entries: DataFrame, groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _apart(entries: DataFrame, groups: DataFrame, parities: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs that no chain of links joins yet, of sets that met in a table, and that may be linked.
 
     Sets that share ``percent`` % have a shingle in common among the rarest
-    ``100 - percent`` % of each.  So sets meet on those shingles alone: copies of
-    one text that differ too much meet rarely, however many there are.
+    ``100 - percent`` % of each.  So sets meet on those shingles alone, and only
+    where their positions and ``parities`` (set, parity) leave a link possible:
+    copies of one text that differ too much are told apart before they are paired.
     """
     known = entries.select("key", "set").join(groups.withColumnRenamed("id", "set"), "set")
     several = known.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("key")
@@ -250,10 +273,11 @@ def _apart(entries: DataFrame, groups: DataFrame, texts: DataFrame, percent: int
     alone = F.col("n") - F.count(F.lit(1)).over(of_set)  # shingles that no other set has come first
     rank = alone + F.row_number().over(of_set.orderBy("sets", "shingle"))
     rare = one.join(shared, "shingle").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
+    rare = rare.join(parities, "set")
     a, b = rare.alias("a"), rare.alias("b")
     size = (F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.set") < F.col("b.set"))
     met = (F.col("a.shingle") == F.col("b.shingle")) & size & (100 * F.col("a.n") >= percent * F.col("b.n")) & (F.col("a.component") != F.col("b.component"))
     # At the first shingle that two similar sets share, enough of both is still to come.
     ahead = 1 + F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
-    met &= (100 + percent) * ahead >= percent * (F.col("a.n") + F.col("b.n"))
+    met &= ((100 + percent) * ahead >= percent * (F.col("a.n") + F.col("b.n"))) & _few_differ("a", "b", percent)
     return a.join(b, met).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()

@@ -30,3 +30,13 @@ def test_many_half_alike_copies_are_grouped_as_by_brute_force(spark, percent):
     got = {r.doc_id: r.component_id for r in near_copies.near_copies(df, percent=percent).collect()}
     want = brute_groups(texts, percent)
     assert got == want and 5 < len(set(want.values())) < 245
+
+
+def test_sets_differ_in_at_least_as_many_shingles_as_parity_bits():
+    draw = np.random.default_rng(4)
+    for size in (0, 1, 40, 3000):
+        for changed in (0, 1, 7, 900):
+            values = np.unique(draw.integers(0, 2**64, size + changed, dtype=np.uint64))
+            bits = near_copies._parities(values) ^ near_copies._parities(values[: len(values) - changed])
+            differ = sum(int(x).bit_count() for x in bits.view(np.uint64))
+            assert differ <= changed and (differ > 0 or changed == 0)
