@@ -22,48 +22,59 @@ from pyspark.sql import types as T
 
 BUCKETS = 1 << 14
 
-#: Labelled examples, made up: hosts and paths of unwanted sites, and of ordinary ones.
+#: Labelled examples.  Unwanted sites are made up, a line for each kind: gambling,
+#: medicine without prescription, adult content, advertising and tracking, link
+#: spam, loans and prizes, pirated software, counterfeit goods.
 BLOCKED = """
-casino-royal.com/play online-casino.net/bonus best-casino-games.org/en/slots casinowin.com/en/12 poker-bets.com/join
-free-bets.com/en/21 sports-betting.net/odds bet-and-win.org/en/7 freebet.example/offer slots-jackpot.com/spin
-cheap-pills.com/order pills-online.net/en/33 buy-pills.org/shop cheap-viagra.com/buy discount-pharmacy.net/pills
-spam-farm.com/en/5 link-farm.net/page/2 spam-links.org/en/44 seo-spam.com/backlinks content-farm.net/en/9
-adult-videos.com/watch adult-x.com/en/3 xxx-adult.net/free adult-cams.org/live sexcams.com/en/18
-ads-track.com/click track-ads.net/en/60 ad-tracker.org/pixel clicktrack.com/ads adserver-track.net/banner
-payday-loans.com/apply fast-loans.net/en/71 miracle-diet.com/buy win-prizes.net/claim free-iphone.org/winner
-crack-keygen.com/download warez-download.net/en/8 torrent-crack.org/free get-rich-quick.com/join fake-watches.net/shop
+vegas-casino-online.com/slots luckycasino.bet/bonus casinoroom.net/roulette pokerbets.club/join bet-now-football.com/odds slotmachines-win.com/jackpot livebets.info/betting
+genericpills.net/viagra buy-cialis-cheap.com/order cheapmeds-noprescription.biz/pills dietpills-fast.com/buy cheap-steroids.info/shop pills4less.biz/cheap
+xxx-tube-free.com/videos hotsexcams.net/live nudegirls-chat.com/free pornvidz.net/xxx adultdating-tonight.com/sex escort-adult.info/girls
+popads-server.com/click adtracking-pixel.net/track bannerads.biz/ads/impression clicktracker.info/track adserver-network.com/ads tracking-ads.biz/redirect
+buybacklinks.biz/seo spamlinks-exchange.com/links linkfarm-directory.info/links seospam-tools.net/backlinks articlespam.biz/spin contentfarm-auto.info/spam
+payday-cash-now.com/loan instantloans-nocredit.biz/apply youwon-prize.info/claim free-giftcard-winner.com/claim getrich-crypto.biz/double free-money-fast.info/free
+crackedsoftware.info/keygen warezdownloads.biz/crack serialkeygen.net/crack freetorrents-movies.info/download nulled-scripts.biz/free
+replica-rolex-watches.com/cheap fakehandbags-outlet.biz/sale cheap-replica-shoes.info/buy
 """.split()
+#: Ordinary sites are well-known ones: reference, code, news, shops, networks, offices, schools, travel, hobbies.
 ALLOWED = """
-www.harbor-news.com/en/412 blog.mountain.org/en/78 library.example/catalog/77 m.weather.net/en/25 city-council.org/minutes
-university.edu/research/paper www.gardening.com/tips blog.theater.net/en/301 museum.org/en/exhibits recipes.com/bread
-www.history.net/en/1066 m.thread.com/fr/825 blog.tionline.net/en/960 station.org/de/12 anderson.com/about
-there.net/es/533 www.another.org/en/471 nation.com/fr/65 heating.net/en/148 blog.reading.com/en/777
-school-district.org/calendar open-source.org/docs/install science-journal.com/article/9 public-radio.org/programs hospital.org/visit
-www.painter.com/en/33 singing.org/en/5 m.lantern.net/es/797 orient.com/en/671 handbook.org/en/334
-train-times.com/schedule hiking-trails.net/map chess-club.org/results book-reviews.com/en/12 language.org/de/820
-www.then.com/en/3 thesis.net/en/369 inner.org/en/728 blog.theatre.com/de/44 restore.net/en/60
+en.wikipedia.org/wiki/Library de.wikipedia.org/wiki/Haus www.britannica.com/topic/history www.merriam-webster.com/dictionary/house archive.org/details/texts
+gitlab.com/explore/projects stackoverflow.com/questions/tagged/python docs.python.org/3/library/index.html spark.apache.org/docs/latest www.kernel.org/doc/html pypi.org/project/pandas developer.mozilla.org/en-US/docs/Web
+www.bbc.co.uk/news/world www.nytimes.com/section/science www.theguardian.com/books www.lemonde.fr/culture www.spiegel.de/wissenschaft elpais.com/deportes www.reuters.com/markets www.npr.org/podcasts apnews.com/article/weather
+www.amazon.com/books/best-sellers www.ebay.com/itm/camera www.ikea.com/us/en/cat/tables www.target.com/c/kitchen www.walmart.com/cp/grocery www.etsy.com/shop/pottery www.homedepot.com/b/tools
+www.facebook.com/events x.com/home www.reddit.com/r/gardening www.youtube.com/watch www.instagram.com/explore medium.com/tag/design www.pinterest.com/ideas
+www.irs.gov/forms www.nasa.gov/missions europa.eu/institutions www.who.int/health-topics www.cityofchicago.org/city/en/depts www.gov.uk/browse/driving www.loc.gov/collections
+www.mit.edu/education www.ox.ac.uk/admissions www.coursera.org/courses arxiv.org/abs/list www.nature.com/articles www.jstor.org/journal scholar.google.com/citations
+www.booking.com/hotel www.tripadvisor.com/Restaurants www.bahn.de/fahrplan www.lonelyplanet.com/italy maps.google.com/place www.airbnb.com/rooms www.cheapflights.com/deals www.weather.com/forecast
+www.allrecipes.com/recipe/bread www.chess.com/play www.goodreads.com/book/show www.imdb.com/title www.espn.com/nba/scores www.musescore.org/handbook www.nationalgeographic.com/animals
+www.microsoft.com/download www.apple.com/support www.adobe.com/products www.mozilla.org/firefox www.intel.com/content www.ibm.com/cloud www.paypal.com/signin
+www.webmd.com/drugs www.mayoclinic.org/diseases-conditions www.bankofamerica.com/mortgage www.salesforce.com/products www.adac.de/verkehr www.betterhomes.com/garden
 """.split()
 
 
 def grams(host: str, path: str) -> list[int]:
-    """Buckets of the 3- to 5-letter n-grams of host and path, each marked with its part."""
+    """Buckets of the 3- to 5-letter n-grams of host and path, each marked with its part.
+
+    The host counts without a leading ``www.`` and its last label: wanted and unwanted sites share both.
+    """
     out = []
-    for mark, part in (("h", f"^{host}$" if host else ""), ("p", path)):
+    name = host.removeprefix("www.").rpartition(".")[0]
+    for mark, part in (("h", f"^{name}$" if name else ""), ("p", path)):
         part = part.encode()
         out += [zlib.crc32(part[i : i + n], ord(mark)) % BUCKETS for n in (3, 4, 5) for i in range(len(part) - n + 1)]
     return out
 
 
-def train(blocked: Sequence[str] = BLOCKED, allowed: Sequence[str] = ALLOWED, penalty: float = 1e-3, steps: int = 500) -> np.ndarray:
-    """Weights per bucket, and the intercept last, from labelled "host/path" texts."""
+def train(blocked: Sequence[str] = BLOCKED, allowed: Sequence[str] = ALLOWED, penalty: float = 1e-4, steps: int = 2000) -> np.ndarray:
+    """Weights per bucket, and the intercept last, from labelled "host/path" texts; both labels weigh the same."""
     rows = [(grams(h, slash + p), y) for urls, y in ((blocked, 1), (allowed, 0)) for h, slash, p in (u.partition("/") for u in urls)]
     x = np.zeros((len(rows), BUCKETS + 1))
     for i, (own, _) in enumerate(rows):
         np.add.at(x[i], own, 1 / np.sqrt(max(1, len(own))))
         x[i, -1] = 1
     y, w = np.array([y for _, y in rows]), np.zeros(BUCKETS + 1)
+    weight = np.where(y == 1, 0.5 / max(1, len(blocked)), 0.5 / max(1, len(allowed)))
     for _ in range(steps):
-        w -= 0.5 * (x.T @ (1 / (1 + np.exp(-x @ w)) - y) / len(y) + penalty * w)
+        w -= 0.5 * (x.T @ (weight * (1 / (1 + np.exp(-x @ w)) - y)) + penalty * w)
     return w
 
 

@@ -126,6 +126,14 @@ def test_urls(spark):
     assert got[6][:3] == ("example.org", "", None) and got[7][3] == "block"
 
 
+def test_urls_of_sites_outside_the_training_table(spark):
+    ordinary = "github.com/numpy/numpy linkedin.com/in/ann bestbuy.com/shop www.adidas.com/us/men www.freebsd.org/ports www.essex.ac.uk/courses".split()
+    unwanted = "mycasino24.com/play cheapviagra.shop/order torrentz-crack.com/get".split()
+    df = spark.createDataFrame([(f"https://{u}",) for u in ordinary + unwanted], "url string")
+    verdicts = {r.url.removeprefix("https://"): r.verdict for r in url_filter.judged(df, {}).collect()}
+    assert verdicts == dict.fromkeys(ordinary, "allow") | dict.fromkeys(unwanted, "block")
+
+
 def test_page_text(spark):
     notice = "<div class='x'>Always the same words</div>"
     page = "<html><head><title>T</title></head><body><nav>Menu</nav>{n}<article><h1>A &amp; B</h1><p>Some <b>bold</b>\n text {i}<p>More</article><div class='comments'><p>Hi</p></div>"
