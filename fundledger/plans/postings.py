@@ -178,18 +178,25 @@ def heavy_hitter_accounts(ledger: Ledger, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("approx_rows") >= F.lit(share * total))
 
 
+COPIES_AT_ONCE = 10_000
+
+
 def audit_sample_postings(ledger: Ledger, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A reproducible random sample of postings, every row drawn with probability ``fraction``.
 
-    The draw is a hash of the row's content and the seed, so the same seed and
-    input give the same sample however the input is split into tasks, and a
-    task retried after an executor loss draws the same rows.  Each source is a
+    The draw is a hash of the row's content, the seed and, for exact copies of a
+    row, the copy's number.  So the same seed and input give the same sample
+    however the input is split into tasks, a task retried after an executor loss
+    draws the same rows, and copies are drawn independently.  Each source is a
     stratum sampled at the same rate.
     """
-    raw = ledger.gl_detail
-    h = F.xxhash64(F.lit(seed), *[F.col(c) for c in raw.columns])
-    u = (F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30))
-    return raw.filter(u < F.lit(fraction))
+    columns = ledger.gl_detail.columns
+    rows = ledger.gl_detail.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    # Copies are numbered in blocks: one row may have more copies than an array holds.
+    rows = rows.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), "_n", F.lit(COPIES_AT_ONCE))))
+    rows = rows.withColumn("_copy", F.explode(F.sequence("_from", F.least("_n", F.col("_from") + (COPIES_AT_ONCE - 1)))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *columns, "_copy"), F.lit(1 << 30)).cast("double") / float(1 << 30)
+    return rows.filter(draw < F.lit(fraction)).select(*columns)
 
 
 # Plain-SQL statements of the analyses above (DuckDB, over the raw tables),

@@ -89,6 +89,14 @@ def test_audit_sample_is_reproducible_and_within_tolerance(ledger):
             assert abs(sampled[stratum] - 0.01 * n) <= 4 * math.sqrt(0.01 * n)
 
 
+def test_copies_of_a_posting_are_drawn_independently(ledger):
+    one = ledger.gl_detail.limit(1).collect()[0]
+    spark = ledger.gl_detail.sparkSession
+    row = spark.createDataFrame([one], ledger.gl_detail.schema)
+    copies = ledger.with_table("gl_detail", row.crossJoin(spark.range(25_000)).drop("id"))
+    assert abs(P.audit_sample_postings(copies).count() - 250) <= 4 * math.sqrt(250)
+
+
 def union_find_clusters(rows):
     parent = {}
 
