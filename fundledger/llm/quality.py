@@ -4,20 +4,27 @@ Seven labellers vote good, poor or abstain on every document.  Their accuracies
 are unknown; expectation-maximisation estimates them, together with the share
 of good texts, from how often each combination of votes occurs in the whole
 corpus (at most 3 ** 7 combinations, whatever the number of documents).  The
-posterior of its votes labels a document, and a logistic scorer on hashed
-trigrams of character classes is trained on at most ``SAMPLE`` such documents.
+posterior of its votes labels a document, and a logistic scorer on hashed words
+and on trigrams of character classes is trained on at most ``SAMPLE`` such documents.
 The scorer judges every document, so it also covers those on which the
 labellers abstain.
 
+Scripts without blanks between words, and source code, are first brought into
+the shape of other prose (:func:`as_prose`), so that neither labellers nor
+scorer take them for junk where the corpus holds few of them.
+
 Null, empty and blank texts score 0.
 """
 
 from __future__ import annotations
 
 import operator
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +52,16 @@ FUNCTION_WORDS = frozenset(
     " el los las de en y por con para se del no su al".split()
 )
 
+#: Buckets of hashed words.
+WORD_BUCKETS = 1024
+ENOUGH_WORDS = 50
+#: Two letters of Thai, Lao, Burmese, Khmer, Japanese or Chinese count as one word.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{1,2})")
+_WIDE_MARKS = str.maketrans("\u3002\uff0c\u3001\uff1b\uff1a\uff1f\uff01\u300c\u300d\uff08\uff09", ".,,;:?!\"\"()")
+#: Lines of source code: they end or begin like statements, or assign or call.
+_STATEMENT = re.compile(r"[;{}]\s*$|^\s*(def|class|import|from \S+ import|return|if .*:$|for .*:$|while .*:$|else:|try:|#include|@\w+$)|^\s*[\w.\[\]]+ [-+*/|]?= \S|^\s*[\w.]+\([^()]*\)$")
+_CODE_MARKS = re.compile(r"[^\w\s.,;:]+|_|(?<=\n)[ \t]+")
+
 LABELLERS = ("symbols", "capitals", "repetition", "function_words", "punctuation", "word_length", "digits")
 
 
@@ -61,8 +78,24 @@ def _repeated(words: list[str]) -> float:
     return sum(map(operator.eq, words, words[1:])) / max(1, len(words))
 
 
+def as_prose(text: str) -> tuple[str, bool]:
+    """The text in the shape of prose in a script with blanks, and whether it had to change.
+
+    Letters of scripts without blanks become words of two.  Where most lines are
+    statements of source code, operators, brackets and indents become blanks.
+    """
+    lines = [x for x in text.splitlines() if x.strip()]
+    if len(lines) > 2 and 2 * sum(map(bool, map(_STATEMENT.search, lines))) > len(lines):
+        return re.sub("[ \t]+", " ", _CODE_MARKS.sub(" ", text)), True
+    if text.isascii() or not _UNSPACED.search(text):
+        return text, False
+    spaced = re.sub(" +([.,;:?!\")])", r"\1", _UNSPACED.sub(r"\1 ", text.translate(_WIDE_MARKS)))
+    return re.sub("([.,;:?!])(?=\\w)", r"\1 ", spaced), True
+
+
 def votes(text: str) -> list[int]:
     """One vote per labeller, in the order of ``LABELLERS``: 1 good, -1 poor, 0 abstain."""
+    text, other = as_prose(text)
     share = np.bincount(_classes(text), minlength=CLASSES)
     words, size = text.split(), max(1, int(share.sum()))
     n, letters = max(1, len(words)), max(1, share[2] + share[3])
@@ -73,7 +106,7 @@ def votes(text: str) -> list[int]:
         _vote(share[7] < 0.01 * size, share[7] > 0.04 * size),
         _vote(share[3] < 0.15 * letters, share[3] > 0.4 * letters and n > 20),
         _vote(repeated < 0.05 and n > 20, repeated > 0.2 and n > 20),
-        _vote(common > 0.1, common < 0.03 and n > 40),
+        _vote(common > 0.1, common < 0.03 and n > 40 and not other),
         _vote(0.03 < marks < 0.5, (marks < 0.01 or marks > 1) and n > 40),
         _vote(3.5 < length < 12, (length < 2.5 or length > 20) and n > 20),
         _vote(share[4] < 0.05 * size, share[4] > 0.4 * size),
@@ -81,11 +114,17 @@ def votes(text: str) -> list[int]:
 
 
 def features(text: str) -> np.ndarray:
-    """Frequencies of the class trigrams, each in its own bucket, and of repeated words."""
+    """Frequencies of the class trigrams, each in its own bucket, of hashed words, and of repeated words."""
+    text, _ = as_prose(text)
+    words = text.lower().split()
     raw = _classes(text).astype(np.int16)
     codes = (raw[:-2] * CLASSES + raw[1:-1]) * CLASSES + raw[2:]
     grams = np.sqrt(np.bincount(codes, minlength=CLASSES**3) / max(1, len(codes)))
-    return np.append(grams, [2 * _repeated(text.split()), 1.0]).astype(np.float32)
+    seen = Counter(words)
+    buckets = np.fromiter((xxhash.xxh3_64_intdigest(w) % WORD_BUCKETS for w in seen), np.int64, len(seen))
+    # A single word says little, so those of short texts count for less.
+    hashed = np.sqrt(np.bincount(buckets, list(seen.values()), WORD_BUCKETS)) / max(ENOUGH_WORDS, len(words)) ** 0.5 / 2
+    return np.concatenate([grams, hashed, [2 * _repeated(text.split()), 1.0]]).astype(np.float32)
 
 
 @F.arrow_udf(T.ArrayType(T.ByteType()))
@@ -149,7 +188,7 @@ def quality_weights(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     share = min(1.0, SAMPLE / int(counts.sum()))
     drawn = judged.filter(F.pmod(F.xxhash64(id_col, text_col), F.lit(1_000_000)) < F.lit(round(1_000_000 * share)))
     rows = drawn.select(_votes(text_col).alias("votes"), _features(text_col).alias("x")).collect()
-    x = np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float64).reshape(-1, CLASSES**3 + 2)
+    x = np.array([np.frombuffer(r.x, np.float32) for r in rows], np.float64).reshape(len(rows), -1)
     return fit_logistic(x, np.array([good[tuple(r.votes)] for r in rows]))
 
 
