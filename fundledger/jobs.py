@@ -338,7 +338,7 @@ def merge_posting_versions(spark: SparkSession, source: str) -> DataFrame:
 def _stream(spark: SparkSession, source: str, table: str) -> DataFrame:
     from fundledger.sources.ledger import stream_table
 
-    return stream_table(spark, source, table, files_per_batch=1)
+    return stream_table(spark, source, table)
 
 
 def _folders(spark: SparkSession, source: str, name: str):

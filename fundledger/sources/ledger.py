@@ -28,16 +28,22 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(source, name))
 
 
-def stream_table(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None, bytes_per_batch: int = 1 << 30
+) -> DataFrame:
     """Read one ledger table as a stream of files, with its declared schema.
 
     Every Parquet file that appears under the table's path becomes input of a
     later micro-batch, so the same call serves a landing folder that keeps
-    receiving extracts.
+    receiving extracts.  A micro-batch takes files up to ``bytes_per_batch``, so
+    a feed in many small files needs no more of them than one in a few large
+    ones; ``files_per_batch`` limits their number instead.
     """
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     base = table_path(source, name)
     return reader.parquet(base + "*")
 

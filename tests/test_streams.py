@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundledger import read_ledger
+from fundledger import jobs, read_ledger
 from fundledger.functions import measures as M
 from fundledger.plans import postings as P
+from fundledger.session import job_folder, local_path
 from fundledger.sources.ledger import stream_table
 from fundledger.streaming import feeds
 from tests.conftest import rows_of
@@ -41,6 +42,19 @@ def feed(spark, root, name):
     return stream_table(spark, root, name, files_per_batch=1)
 
 
+MANY_FILES = [
+    "stream_account_period_totals",
+]
+
+
+@pytest.mark.parametrize("job", MANY_FILES)
+def test_small_files_share_a_micro_batch(spark, landing, job):
+    getattr(jobs, job)(spark, landing)
+    checkpoints = f"{local_path(job_folder(spark, job, landing))}/_checkpoints"
+    for name in os.listdir(checkpoints):
+        assert [n for n in os.listdir(f"{checkpoints}/{name}/commits") if n.isdigit()] == ["0"]
+
+
 def test_account_period_totals(spark, landing):
     got = feeds.account_period_totals(feed(spark, landing, "gl_detail"), folders())
     p = read_ledger(spark, landing).postings
