@@ -46,6 +46,7 @@ MANY_FILES = [
     "stream_account_period_totals",
     "stream_dedupe_postings",
     "stream_fund_ytd_actuals",
+    "stream_late_posting_split",
 ]
 
 
