@@ -149,3 +149,28 @@ def upsert_by_key(
     w = Window.partitionBy(KEY_BUCKET, *keys).orderBy(*order, F.col("__new").desc())
     merged = both.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank", "__new")
     replace_partitions(merged, path, [KEY_BUCKET])
+
+
+def upsert_batch(
+    updates: DataFrame, path: str, batch: str, keys: Sequence[str], order: Sequence[Column] = (), buckets: int | None = None
+) -> None:
+    """Add ``updates`` to the table at ``path``, which :func:`latest_rows` reads: one row per key.
+
+    Each batch is kept beside earlier ones, so it costs what it holds, however
+    large the table has grown.  A batch applied again replaces its own rows.
+    ``buckets`` sets into how many parts by key a batch is written; Spark sizes them by default.
+    """
+    if buckets:
+        updates = updates.repartition(buckets, *keys)
+    latest = _latest(updates, keys, order).withColumn("batch", F.lit(batch))
+    replace_partitions(latest, path, ["batch"])
+
+
+def latest_rows(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+    """The table that :func:`upsert_batch` keeps at ``path``: each key's greatest row by ``order``."""
+    return _latest(read_or_empty(spark, path, schema).select(*schema.names), keys, order)
+
+
+def _latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("__rank", first).filter("__rank = 1").drop("__rank")

@@ -9,8 +9,9 @@ import tempfile
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from fundledger import jobs, read_ledger
+from fundledger import jobs, read_ledger, sinks
 from fundledger.functions import measures as M
 from fundledger.plans import postings as P
 from fundledger.session import job_folder, local_path
@@ -47,6 +48,7 @@ MANY_FILES = [
     "stream_dedupe_postings",
     "stream_fund_ytd_actuals",
     "stream_late_posting_split",
+    "stream_posting_upserts",
 ]
 
 
@@ -73,6 +75,19 @@ def test_posting_upserts_equal_latest_versions(spark, landing):
     assert rows_of(got) == rows_of(want)
 
 
+def test_upserts_leave_earlier_batches_as_they_are(spark):
+    path = tempfile.mkdtemp(prefix="fundledger-upserts-")
+    add = lambda rows, batch: sinks.upsert_batch(spark.createDataFrame(rows, "k int, v int"), path, batch, ["k"], [F.desc("v")])
+    files = lambda: {os.path.join(d, n) for d, _, names in os.walk(path) for n in names if n.endswith(".parquet")}
+    add([(1, 1), (1, 3), (2, 5)], "0")
+    first = files()
+    for _ in range(2):  # again, as after a failure
+        add([(1, 2), (2, 6), (3, 1)], "1")
+    assert first < files()
+    got = sinks.latest_rows(spark, path, T.StructType.fromDDL("k int, v int"), ["k"], [F.desc("v")])
+    assert sorted(map(tuple, got.collect())) == [(1, 3), (2, 6), (3, 1)]
+
+
 def test_dedupe_postings(spark, landing):
     got = feeds.dedupe_postings(feed(spark, landing, "gl_detail"), folders())
     raw = read_ledger(spark, landing).gl_detail
