@@ -49,6 +49,7 @@ MANY_FILES = [
     "stream_fund_ytd_actuals",
     "stream_late_posting_split",
     "stream_posting_upserts",
+    "stream_project_running_totals",
 ]
 
 
