@@ -50,6 +50,7 @@ MANY_FILES = [
     "stream_late_posting_split",
     "stream_posting_upserts",
     "stream_project_running_totals",
+    "stream_vendor_monthly_spend",
 ]
 
 
