@@ -45,6 +45,7 @@ def feed(spark, root, name):
 
 MANY_FILES = [
     "stream_account_period_totals",
+    "stream_budget_overrun_alerts",
     "stream_dedupe_postings",
     "stream_fund_ytd_actuals",
     "stream_late_posting_split",
