@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fundledger.operators.components import connected_components
+from fundledger.operators.joins import merge_join
 from fundledger.session import job_folder
 from fundledger.sinks import stored
 
@@ -191,7 +192,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             yield batch.loc[keep, ["a", "b"]]
 
     named = lambda side: texts.select(F.col("set").alias(side), F.col("text").alias(f"text_{side}"))
-    return pairs.join(named("b"), "b").join(named("a"), "a").mapInPandas(kept, "a bigint, b bigint")
+    return merge_join(merge_join(pairs, named("b"), "b"), named("a"), "a").mapInPandas(kept, "a bigint, b bigint")
 
 
 def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85) -> DataFrame:
@@ -214,35 +215,36 @@ def near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
     keys = left.select("set", "_i", "_x", F.posexplode("right").alias("_j", "_y"))
     entries = keys.select(F.xxhash64("_i", "_x", "_j", "_y").alias("key"), "set")
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
-    entries = stored(entries.join(shared, "key"), f"{folder}/entries")
+    entries = stored(merge_join(entries, shared, "key"), f"{folder}/entries")
     # The text that others were copied from shares the most entries with them, so it becomes their centre.
-    weighed = entries.join(entries.groupBy("set").agg(F.sum("members").alias("met")), "set")
+    weighed = merge_join(entries, entries.groupBy("set").agg(F.sum("members").alias("met")), "set")
     centre = weighed.groupBy("key").agg(F.max(F.struct("met", "set")).alias("centre")).select("key", F.col("centre.set").alias("centre"))
-    entries = stored(entries.select("key", "set").join(centre, "key"), f"{folder}/centres")
+    entries = stored(merge_join(entries.select("key", "set"), centre, "key"), f"{folder}/centres")
 
-    wanted = sets.join(entries.select("set").distinct(), "set", "left_semi")
-    texts = stored(docs.join(wanted.select("set", "id", "_h"), ["id", "_h"]).select("set", "text"), f"{folder}/texts")
+    wanted = merge_join(sets, entries.select("set").distinct(), "set", "left_semi")
+    texts = stored(merge_join(docs, wanted.select("set", "id", "_h"), ["id", "_h"]).select("set", "text"), f"{folder}/texts")
 
     sketches = wanted.select("set", F.struct("n", "low", "high", "parity").alias("sketch"))
     pairs = entries.filter("centre != set").select(F.col("centre").alias("a"), F.col("set").alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(sketches.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
+        pairs = merge_join(pairs, sketches.select(F.col("set").alias(side), F.col("sketch").alias(f"sketch_{side}")), side)
     pairs = stored(pairs.filter(_may_link("sketch_a", "sketch_b", percent)).select("a", "b"), f"{folder}/pairs-0")
     links = stored(_linked(pairs, texts, percent), f"{folder}/links-0")
     nodes = sets.select(F.col("set").alias("id"))
     groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-0")
 
-    rest = stored(_apart(entries, groups, sets.select("set", "parity"), texts, percent).join(_either_way(pairs), ["a", "b"], "left_anti"), f"{folder}/pairs-1")
+    apart = _apart(entries, groups, sets.select("set", "parity"), texts, percent)
+    rest = stored(merge_join(apart, _either_way(pairs), ["a", "b"], "left_anti"), f"{folder}/pairs-1")
     if not rest.isEmpty():
         links = links.unionByName(stored(_linked(rest, texts, percent), f"{folder}/links-1"))
         groups = stored(connected_components(nodes, links.toDF("src", "dst")), f"{folder}/groups-1")
 
-    named = sets.select("set", "digest", "n", F.col("id").alias("_first")).join(groups.withColumnRenamed("id", "set"), "set")
+    named = merge_join(sets.select("set", "digest", "n", F.col("id").alias("_first")), groups.withColumnRenamed("id", "set"), "set")
     smallest = named.groupBy("component").agg(F.min("_first").alias("component_id"))
-    named = named.join(smallest, "component").select("digest", "n", "component_id")
+    named = merge_join(named, smallest, "component").select("digest", "n", "component_id")
     alone = F.col("id").isNull() | F.col("component_id").isNull()
     component = F.when(alone, F.col("id")).otherwise(F.col("component_id"))
-    members = signed.select("id", "digest", "n").join(named, ["digest", "n"], "left").withColumn("component_id", component)
+    members = merge_join(signed.select("id", "digest", "n"), named, ["digest", "n"], "left").withColumn("component_id", component)
     return members.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
@@ -263,21 +265,21 @@ def _apart(entries: DataFrame, groups: DataFrame, parities: DataFrame, texts: Da
     where their positions and ``parities`` (set, parity) leave a link possible:
     copies of one text that differ too much are told apart before they are paired.
     """
-    known = entries.select("key", "set").join(groups.withColumnRenamed("id", "set"), "set")
+    known = merge_join(entries.select("key", "set"), groups.withColumnRenamed("id", "set"), "set")
     several = known.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("key")
-    mixed = known.join(several, "key").select("set", "component").distinct()
-    held = texts.join(mixed, "set").select("set", "component", _shingles("text").alias("own")).dropDuplicates(["set"])
+    mixed = merge_join(known, several, "key").select("set", "component").distinct()
+    held = merge_join(texts, mixed, "set").select("set", "component", _shingles("text").alias("own")).dropDuplicates(["set"])
     one = held.select("set", "component", F.size("own").alias("n"), F.explode("own").alias("shingle"))
     shared = one.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).filter("sets > 1")
     of_set = Window.partitionBy("set")
     alone = F.col("n") - F.count(F.lit(1)).over(of_set)  # shingles that no other set has come first
     rank = alone + F.row_number().over(of_set.orderBy("sets", "shingle"))
-    rare = one.join(shared, "shingle").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
-    rare = rare.join(parities, "set")
+    rare = merge_join(one, shared, "shingle").withColumn("rank", rank).filter(F.col("rank") <= F.col("n") - F.ceil(percent * F.col("n") / 100) + 1)
+    rare = merge_join(rare, parities, "set")
     a, b = rare.alias("a"), rare.alias("b")
     size = (F.col("a.n") < F.col("b.n")) | (F.col("a.n") == F.col("b.n")) & (F.col("a.set") < F.col("b.set"))
     met = (F.col("a.shingle") == F.col("b.shingle")) & size & (100 * F.col("a.n") >= percent * F.col("b.n")) & (F.col("a.component") != F.col("b.component"))
     # At the first shingle that two similar sets share, enough of both is still to come.
     ahead = 1 + F.least(F.col("a.n") - F.col("a.rank"), F.col("b.n") - F.col("b.rank"))
     met &= ((100 + percent) * ahead >= percent * (F.col("a.n") + F.col("b.n"))) & _few_differ("a", "b", percent)
-    return a.join(b, met).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()
+    return merge_join(a, b, met).select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct()

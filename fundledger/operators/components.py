@@ -16,6 +16,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundledger.operators.joins import merge_join
 from fundledger.session import job_folder
 from fundledger.sinks import stored
 
@@ -25,12 +26,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("high").alias("at"), F.col("low").alias("to"))
     )
     least = around.groupBy("at").agg(F.min("to").alias("low")).withColumn("low", F.least("at", "low"))
-    return around.filter("to > at").join(least, "at").select("low", F.col("to").alias("high")).distinct()
+    return merge_join(around.filter("to > at"), least, "at").select("low", F.col("to").alias("high")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    moved = edges.join(least, "high").select(F.col("least").alias("low"), F.col("low").alias("high"))
+    moved = merge_join(edges, least, "high").select(F.col("least").alias("low"), F.col("low").alias("high"))
     kept = least.select(F.col("least").alias("low"), "high")
     return moved.filter("low < high").unionByName(kept).distinct()
 
@@ -51,4 +52,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             break
         before, edges = state, _small_star(_large_star(edges))
     hung = edges.select(F.col("high").alias("id"), F.col("low").alias("component"))
-    return nodes.select("id").distinct().join(hung, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return merge_join(nodes.select("id").distinct(), hung, "id", "left").select("id", F.coalesce("component", "id").alias("component"))

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 from fundledger.llm import near_copies
+from fundledger.operators.components import connected_components
+from tests.test_plans import plan_text
 
 
 def brute_groups(texts, percent):
@@ -40,3 +42,11 @@ def test_sets_differ_in_at_least_as_many_shingles_as_parity_bits():
             bits = near_copies._parities(values) ^ near_copies._parities(values[: len(values) - changed])
             differ = sum(int(x).bit_count() for x in bits.view(np.uint64))
             assert differ <= changed and (differ > 0 or changed == 0)
+
+
+def test_no_table_is_collected_on_the_driver_for_a_join(spark):
+    docs = spark.createDataFrame([(i, f"a b c d e {i % 3}") for i in range(9)], "doc_id bigint, text string")
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")
+    groups = connected_components(edges.select(edges.src.alias("id")), edges)
+    for df in (near_copies.near_copies(docs), groups):
+        assert "SortMergeJoin" in plan_text(df) and "Broadcast" not in plan_text(df)
