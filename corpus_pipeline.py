@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fundledger.llm import exact_copies, near_copies, personal_data, quality
 from fundledger.llm.queries import packed_documents, table
+from fundledger.operators.joins import merge_join
 from fundledger.session import job_folder
 from fundledger.sinks import stored
 
@@ -31,7 +32,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id."""
     kept = near_copies.near_copies(docs, percent=80).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return merge_join(docs, kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

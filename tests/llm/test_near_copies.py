@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from fundledger.llm import near_copies
 from fundledger.operators.components import connected_components
 from tests.test_plans import plan_text
@@ -50,3 +51,10 @@ def test_no_table_is_collected_on_the_driver_for_a_join(spark):
     groups = connected_components(edges.select(edges.src.alias("id")), edges)
     for df in (near_copies.near_copies(docs), groups):
         assert "SortMergeJoin" in plan_text(df) and "Broadcast" not in plan_text(df)
+
+
+def test_dropping_near_copies_collects_no_table_on_the_driver(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (3, "g h i")], "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert "Broadcast" not in plan_text(kept)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
