@@ -140,9 +140,9 @@ def upsert_by_key(
     keys = list(keys)
     schema = updates.schema
     new = updates.withColumn(KEY_BUCKET, key_bucket(keys, buckets)).withColumn("__new", F.lit(1))
-    touched = new.select(KEY_BUCKET).distinct()
+    touched = [r[0] for r in new.select(KEY_BUCKET).distinct().collect()]
     stored = read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(KEY_BUCKET, T.IntegerType())]))
-    stored = stored.join(F.broadcast(touched), KEY_BUCKET, "left_semi").withColumn("__new", F.lit(0))
+    stored = stored.filter(F.col(KEY_BUCKET).isin(touched)).withColumn("__new", F.lit(0))
     # One task per bucket: the window needs no second shuffle and each bucket
     # is written as one file.
     both = stored.unionByName(new).repartition(KEY_BUCKET)

@@ -262,3 +262,20 @@ def test_late_postings_correct_alerts(spark, tiny):
     assert arrives((5, "05", 45)) == [(1, 105)]
     assert arrives((6, "04", -90)) == []
     assert arrives((7, "25", 40), (8, "25", -40)) == [(7, 106)]
+
+
+def test_running_totals_compute_a_micro_batch_once(spark, tmp_path):
+    spark.range(10).write.parquet(f"{tmp_path}/feed")
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    totals = spark.readStream.schema("id bigint").parquet(f"{tmp_path}/feed").groupBy("id").count()
+    totals = totals.select(counted("id").alias("id"), "count")
+    folders = feeds.StreamFolders(f"{tmp_path}/job")
+    feeds.upsert_aggregate(totals, ["id"], folders, "totals")
+    assert feeds.read_upserted(spark, folders, "totals", totals.schema).count() == 10
+    assert computed.value == 10
