@@ -8,6 +8,7 @@ from decimal import Decimal as D
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundledger import read_ledger, sinks
 from fundledger.plans import ingest as I
@@ -143,3 +144,12 @@ def test_incremental_statement_equals_full_statement(spark):
     got = rows_of(incremental_category_refresh(spark, ledger, root))
     assert got == rows_of(S.fund_category_statement(ledger))
     assert rows_of(incremental_category_refresh(spark, ledger, root)) == got
+
+
+def test_incremental_statement_follows_accounts_without_fund(spark):
+    # Made-up ledger: one account has no fund, and gets postings in two months.
+    account = ("104000001", "410000", "", "E", "40", None, 2018, 2019, D(100), D(1), D(2), D(3))
+    ledger = small_ledger(spark, gl_master=[account], gl_detail=[posting(1, 1, 1, 100), posting(2, 1, 3, 120)])
+    ledger = ledger.with_table("gl_detail", ledger.gl_detail.withColumns({"a_org": F.lit("104000001"), "a_object": F.lit("410000")}))
+    refreshed = incremental_category_refresh(spark, ledger, tempfile.mkdtemp(prefix="fundledger-incremental-"))
+    assert [r.report_rows for r in refreshed.collect()] == [2]
