@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     docs, labels = table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "labels")
     training = labels.filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.with_toxicity(docs, docs.join(training, "doc_id").select("text", "label"))
+    scored = toxicity.with_toxicity(docs, toxicity.labelled_texts(docs.filter(~held_out), training), once=True)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
 
 

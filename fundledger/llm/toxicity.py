@@ -214,16 +214,27 @@ def _severity(text: Column, lexicon: Lexicon) -> Column:
     return severity(text)
 
 
-def with_toxicity(df: DataFrame, labelled: DataFrame, text_col: str = "text", name: str = "toxicity") -> DataFrame:
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The texts of ``docs`` with the ``label`` that ``labels`` gives their id: each pair of both once.
+
+    Labels meet checksums of the texts.  The texts themselves are shuffled once,
+    to find copies, and stay where they are when their labels arrive.
+    """
+    texts = docs.filter("text is not null").select(id_col, "text", F.sha2(F.col("text").cast("binary"), 256).alias("_sha"))
+    given = texts.select(id_col, "_sha").join(labels.select(id_col, "label"), id_col).select("_sha", "label").distinct()
+    return texts.groupBy("_sha").agg(F.first("text").alias("text")).join(given, "_sha").select("text", "label")
+
+
+def with_toxicity(df: DataFrame, labelled: DataFrame, text_col: str = "text", name: str = "toxicity", once: bool = False) -> DataFrame:
     """``df`` with the column ``name``: how likely the text is toxic, 0 to 1.
 
     ``labelled`` has columns ``text`` and ``label`` (0 or 1).  All its rows are
-    used, copies of a text once; rows with nulls are left out.  Without toxic
-    examples every score is 0.
+    used, copies of a text once; rows with nulls are left out.  ``once`` tells that it
+    holds no copies, as :func:`labelled_texts` returns it.  Without toxic examples every score is 0.
     """
     rows = labelled.filter("text is not null and label in (0, 1)").select("text", F.col("label").cast("int").alias("label"))
     # Four passes follow: stored, the texts meet their labels once.
-    training = stored(rows.distinct(), job_folder(df.sparkSession, "toxicity"))
+    training = stored(rows if once else rows.distinct(), job_folder(df.sparkSession, "toxicity"))
     lexicon = learn_lexicon(training)
     seen = training.groupBy(_severity(F.col("text"), lexicon).alias("severity"), "label").agg(F.count(F.lit(1)).alias("n"))
     points = np.array([(r.severity, r.label, r.n) for r in seen.collect()], np.float64).reshape(-1, 3)

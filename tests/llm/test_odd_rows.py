@@ -1,5 +1,8 @@
 """Every operator on small made-up tables: nulls, repeats, empty tables, clashing names."""
 
+import contextlib
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +91,19 @@ def test_personal_data(spark, docs, none):
     assert personal_data.masked(docs, judge=judge).count() == len(ROWS) and personal_data.personal_spans(none, judge=judge).count() == 0
 
 
+def test_labelled_texts_are_shuffled_once(spark, docs):
+    labels = spark.createDataFrame([(1, 0), (3, 1), (6, 1), (6, 1), (7, 1), (9, 0), (9, 1), (None, 0), (99, 1)], "doc_id bigint, label int")
+    found = toxicity.labelled_texts(docs, labels)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        found.explain("formatted")
+    shuffles = [node for node in plan.getvalue().split("\n\n") if ") Exchange\n" in node]
+    # The first text of each checksum is called first in the plan.
+    assert sum("text#" in node or "first#" in node for node in shuffles) == 1
+    expected = [(LONG, 0), ("one two three", 1), ("ONE two three", 1), ("x" * 50_000, 0), ("x" * 50_000, 1)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_toxicity_finds_misspelled_words_and_spares_quotation(spark, docs, none):
     # "grobbel" is an invented insult.
     rows = [(f"you are a grobbel number {i}", 1) for i in range(20)] + [(f"the weather is fine on day {i}", 0) for i in range(80)]
