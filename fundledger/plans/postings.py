@@ -102,9 +102,18 @@ def late_postings_by_period(ledger: Ledger, after_days: int = LATE_AFTER_DAYS) -
     )
 
 
+def counted_rows(df: DataFrame, name: str) -> DataFrame:
+    """Each different row of ``df`` once (NULL equals NULL), with its number of copies in the column ``name``.
+
+    Few rows have copies, so they are shuffled before they are counted.  Counting them where
+    they are read would hold all rows of a file in one task's memory.
+    """
+    return df.repartition(*df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias(name))
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Rows that occur two or more times, compared on all columns (NULL equals NULL)."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return counted_rows(df, "copies").filter(F.col("copies") > 1)
 
 
 def duplicate_postings(ledger: Ledger) -> DataFrame:

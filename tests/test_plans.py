@@ -8,7 +8,7 @@ import io
 import pytest
 
 from fundledger import read_ledger
-from fundledger.plans import reports, summaries
+from fundledger.plans import postings, reports, summaries
 
 
 def plan_text(df) -> str:
@@ -55,3 +55,12 @@ def test_report_scans_read_only_needed_columns(ledger):
 def test_summaries_aggregate_postings_before_joining_accounts(ledger):
     text = plan_text(summaries.department_summary(ledger))
     assert "HashAggregate" in text and "partial_sum" in text
+
+
+def aggregates_before_shuffle(df) -> bool:
+    tree = plan_text(df).split("\n\n")[0]
+    return "HashAggregate" in tree[tree.rindex("Exchange") :]
+
+
+def test_duplicate_postings_are_shuffled_before_counting(ledger):
+    assert not aggregates_before_shuffle(postings.duplicate_postings(ledger))
