@@ -200,7 +200,7 @@ def audit_sample_postings(ledger: Ledger, fraction: float = 0.01, seed: int = 42
     stratum sampled at the same rate.
     """
     columns = ledger.gl_detail.columns
-    rows = ledger.gl_detail.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    rows = counted_rows(ledger.gl_detail, "_n")
     # Copies are numbered in blocks: one row may have more copies than an array holds.
     rows = rows.withColumn("_from", F.explode(F.sequence(F.lit(1).cast("long"), "_n", F.lit(COPIES_AT_ONCE))))
     rows = rows.withColumn("_copy", F.explode(F.sequence("_from", F.least("_n", F.col("_from") + (COPIES_AT_ONCE - 1)))))

@@ -64,3 +64,7 @@ def aggregates_before_shuffle(df) -> bool:
 
 def test_duplicate_postings_are_shuffled_before_counting(ledger):
     assert not aggregates_before_shuffle(postings.duplicate_postings(ledger))
+
+
+def test_audit_sample_is_shuffled_before_counting_copies(ledger):
+    assert not aggregates_before_shuffle(postings.audit_sample_postings(ledger))
