@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fundledger import sinks
 from fundledger.operators.pairing import PAIR_KEYS
+from fundledger.plans.postings import counted_rows
 from fundledger.schemas import CODE_COLUMNS
 from fundledger.sources.ledger import Ledger, trimmed
 
@@ -111,8 +112,7 @@ def _checks(table: str, df: DataFrame, checks: dict) -> DataFrame:
 
 def _repeated_rows(table: str, df: DataFrame) -> DataFrame:
     """Copies beyond the first of identical rows (total minus distinct rows)."""
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    return per_row.agg(
+    return counted_rows(df, "__n").agg(
         F.lit(table).alias("table_name"),
         F.lit("repeated_row").alias("check_name"),
         F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("long").alias("bad_rows"),

@@ -8,7 +8,7 @@ import io
 import pytest
 
 from fundledger import read_ledger
-from fundledger.plans import postings, reports, summaries
+from fundledger.plans import ingest, postings, reports, summaries
 
 
 def plan_text(df) -> str:
@@ -68,3 +68,7 @@ def test_duplicate_postings_are_shuffled_before_counting(ledger):
 
 def test_audit_sample_is_shuffled_before_counting_copies(ledger):
     assert not aggregates_before_shuffle(postings.audit_sample_postings(ledger))
+
+
+def test_quality_report_shuffles_postings_before_counting_copies(ledger):
+    assert not aggregates_before_shuffle(ingest._repeated_rows("gl_detail", ledger.gl_detail))
