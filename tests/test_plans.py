@@ -6,9 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from fundledger import read_ledger
+from fundledger import jobs, read_ledger
 from fundledger.plans import ingest, postings, reports, summaries
+from fundledger.schemas import TABLES
 
 
 def plan_text(df) -> str:
@@ -72,3 +74,14 @@ def test_audit_sample_is_shuffled_before_counting_copies(ledger):
 
 def test_quality_report_shuffles_postings_before_counting_copies(ledger):
     assert not aggregates_before_shuffle(ingest._repeated_rows("gl_detail", ledger.gl_detail))
+
+
+def test_enriched_postings_are_written_in_parts_of_their_own(spark, tmp_path):
+    for name, schema in TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    rows = [(n, 1, "100", "200000", 2018 + n % 2, 1, "GEN", None, None, None, None) for n in range(40)]
+    made_up = spark.createDataFrame(rows, TABLES["gl_detail"]).repartition(8)
+    made_up.write.mode("overwrite").parquet(f"{tmp_path}/gl_detail.parquet")
+    enriched = jobs.account_postings_enriched(spark, str(tmp_path)).withColumn("file", F.input_file_name())
+    files = enriched.groupBy("j_transact_year").agg(F.count_distinct("file"), F.count("*"))
+    assert sorted(map(tuple, files.collect())) == [(2018, 1, 20), (2019, 1, 20)]
