@@ -155,7 +155,7 @@ def orphan_postings(spark: SparkSession, source: str) -> DataFrame:
 
 def account_postings_enriched(spark: SparkSession, source: str) -> DataFrame:
     # A task sorts its rows by year to write them: it gets a part of bounded size, however large the files read are.
-    df = A.account_postings_enriched(read_ledger(spark, source)).hint("rebalance", "j_transact_year")
+    df = A.account_postings_enriched(read_ledger(spark, source)).hint("rebalance", "j_transact_year", "j_transact_period")
     return written(spark, source, "account_postings_enriched", df, ["j_transact_year"])
 
 
